@@ -117,13 +117,14 @@ def in_department(bills: DataFrame, names: DataFrame, department: str | None,
 
 def in_settlement_scope(bills: DataFrame, parties: DataFrame, internal: bool = False,
                         external: bool = False, account_system: int | None = None,
-                        multi_org: bool = True) -> DataFrame:
+                        multi_org: bool = True, keep_org: str | None = None) -> DataFrame:
     """Intercompany scope.
 
     Internal: the party maps to an organisation (not NULL, not 0) and the bill's accounting
     system is the chosen one or 0. External: the party's organisation and the bill's system are
     both 0. Both flags: either holds. Neither: no filter. Single-organisation mode sets both.
-    Unknown parties drop out whenever a flag is on.
+    Unknown parties drop out whenever a flag is on. ``keep_org`` names a column that keeps the
+    party's organisation.
     """
     if not multi_org:
         internal = external = True
@@ -141,7 +142,8 @@ def in_settlement_scope(bills: DataFrame, parties: DataFrame, internal: bool = F
     if external:
         conds.append((org == 0) & (system == 0))
     cond = conds[0] if len(conds) == 1 else (conds[0] | conds[1])
-    return joined.where(F.coalesce(cond, F.lit(False))).drop("_party_org")
+    kept = joined.where(F.coalesce(cond, F.lit(False)))
+    return kept.withColumnRenamed("_party_org", keep_org) if keep_org else kept.drop("_party_org")
 
 
 def permitted_parties(df: DataFrame, party_grants: DataFrame | None) -> DataFrame:
