@@ -33,10 +33,10 @@ def band_of(age: Column, bands) -> Column:
     The first band takes every age up to its bound, items not yet due included; an open last
     band takes the rest. With a closed last band older items get NULL, as does a NULL age.
     """
-    expr = None
+    expr = F.when(age.isNull(), F.lit(None).cast("int"))
     for i, band in enumerate(bands, start=1):
         cond = F.lit(True) if band.upper is None else age <= band.upper
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        expr = expr.when(cond, F.lit(i))
     return expr
 
 

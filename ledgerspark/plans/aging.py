@@ -162,3 +162,82 @@ def aging_summary_having(spark: SparkSession, source, as_of=None,
     report = aging_summary_report(spark, source, spec, "AR")
     return report.select(*A.SUMMARY_KEYS, "balance",
                          *[f"band{i}_balance" for i in range(1, len(spec.bands) + 1)])
+
+
+# DuckDB statements for the default receivables and payables reports (report date 2024-06-30,
+# age from the due date, bands 30/60/90/open at 0.01/0.02/0.03/0.05), over the extracts
+# registered as views. Tests compare the jobs with them.
+
+def _aged_sql(side: str) -> str:
+    from ledgerspark.plans.open_items import AR_OPEN_ITEMS_SQL, AP_OPEN_ITEMS_SQL
+    items = AR_OPEN_ITEMS_SQL if side == "AR" else AP_OPEN_ITEMS_SQL
+    return f"""
+SELECT *, CASE WHEN age_days <= 30 THEN 1 WHEN age_days <= 60 THEN 2 WHEN age_days <= 90 THEN 3
+               WHEN age_days IS NOT NULL THEN 4 END AS band
+FROM (SELECT *, CAST(date_diff('day', CAST(due_date AS DATE), DATE '2024-06-30') AS INTEGER)
+                  AS age_days
+      FROM ({items}) WHERE balance IS NOT NULL AND balance <> 0)
+"""
+
+
+AR_AGED_ITEMS_SQL = _aged_sql("AR")
+
+AGE_ITEMS_SQL = (f"SELECT side, kind, bill_id, line_id, balance, balance_base, age_days, band "
+                 f"FROM ({AR_AGED_ITEMS_SQL})")
+
+BAND_INTEREST_SQL = f"""
+SELECT kind, bill_id, line_id, band, balance, rate,
+       CAST(rate * balance AS DECIMAL(23,10)) AS interest
+FROM (SELECT *, CAST(CASE band WHEN 1 THEN 0.01 WHEN 2 THEN 0.02 WHEN 3 THEN 0.03
+                               WHEN 4 THEN 0.05 END AS DECIMAL(14,10)) AS rate
+      FROM ({AR_AGED_ITEMS_SQL}))
+"""
+
+AGING_DETAIL_WHERE_SQL = f"""
+SELECT kind, bill_id, line_id, balance,
+       CASE WHEN band = 1 THEN balance END AS band1_balance,
+       CASE WHEN band = 2 THEN balance END AS band2_balance,
+       CASE WHEN band = 3 THEN balance END AS band3_balance,
+       CASE WHEN band = 4 THEN balance END AS band4_balance
+FROM ({AR_AGED_ITEMS_SQL}) WHERE balance > 1000
+"""
+
+
+def _summary_sql(side: str) -> str:
+    bands = []
+    for i, rate in enumerate(("0.01", "0.02", "0.03", "0.05"), start=1):
+        bands.append(f"""
+       CAST(SUM(CASE WHEN band = {i} THEN balance END) AS DECIMAL(23,10)) AS band{i}_balance,
+       CAST(SUM(CASE WHEN band = {i} THEN balance_base END) AS DECIMAL(23,10))
+         AS band{i}_balance_base,
+       CAST({rate} AS DECIMAL(14,10)) AS band{i}_rate,
+       CAST(CAST({rate} AS DECIMAL(14,10))
+            * CAST(SUM(CASE WHEN band = {i} THEN balance END) AS DECIMAL(23,10))
+            AS DECIMAL(23,10)) AS band{i}_interest""")
+    return f"""
+SELECT pn.name AS party_name, cn.name AS currency_name, so.name AS settle_org_name,
+       po.name AS pay_org_name, COALESCE(c.places, 2) AS places,
+       CAST(SUM(a.balance) AS DECIMAL(23,10)) AS balance,
+       CAST(SUM(a.balance_base) AS DECIMAL(23,10)) AS balance_base,{','.join(bands)}
+FROM ({_aged_sql(side)}) a
+LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
+     AND pn.id = CAST(a.party_id AS VARCHAR)
+LEFT JOIN display_names cn ON cn.locale = 2052 AND cn.dimension = 'currency'
+     AND cn.id = CAST(a.currency_id AS VARCHAR)
+LEFT JOIN display_names so ON so.locale = 2052 AND so.dimension = 'org'
+     AND so.id = CAST(a.settle_org_id AS VARCHAR)
+LEFT JOIN display_names po ON po.locale = 2052 AND po.dimension = 'org'
+     AND po.id = CAST(a.pay_org_id AS VARCHAR)
+LEFT JOIN currencies c ON c.currency_id = a.currency_id
+GROUP BY ALL
+"""
+
+
+AR_AGING_SUMMARY_SQL = _summary_sql("AR")
+AP_AGING_SUMMARY_SQL = _summary_sql("AP")
+
+AGING_SUMMARY_HAVING_SQL = f"""
+SELECT party_name, currency_name, settle_org_name, pay_org_name, places, balance,
+       band1_balance, band2_balance, band3_balance, band4_balance
+FROM ({AR_AGING_SUMMARY_SQL}) WHERE balance > 100000
+"""

@@ -108,3 +108,53 @@ def permitted_receivables(bills: DataFrame, party_grants: DataFrame | None) -> D
     ar = unique_bills(bills).where(F.col("side") == "AR")
     return FL.permitted_parties(ar, party_grants).select("side", "kind", "bill_id")
 
+
+
+# DuckDB statements for the scope filters with their default parameters, over the extracts
+# registered as views. Tests compare the jobs with them.
+
+LIVE_BILLS_SQL = """
+SELECT DISTINCT side, kind, bill_id, doc_status FROM bills
+WHERE cancel_status = 'A' AND doc_status = 'C'
+"""
+
+BILLS_DATED_BY_SQL = """
+SELECT DISTINCT side, kind, bill_id, bill_date FROM bills
+WHERE bill_date < TIMESTAMP '2024-07-01'
+"""
+
+BILLS_IN_ORGS_SQL = """
+SELECT DISTINCT side, kind, bill_id, settle_org_id FROM bills
+WHERE settle_org_id IN (100001, 100003, 100012)
+  AND CAST(settle_org_id AS VARCHAR) IN (SELECT id FROM display_names WHERE dimension = 'org')
+"""
+
+BILLS_IN_PARTY_RANGE_SQL = """
+SELECT b.side, b.kind, b.bill_id, p.party_number
+FROM (SELECT DISTINCT side, kind, bill_id, party_type, party_id FROM bills) b
+LEFT JOIN (SELECT DISTINCT party_type, party_id, party_number FROM parties) p
+  ON p.party_type = b.party_type AND p.party_id = b.party_id
+WHERE b.kind = 'invoice'
+   OR (p.party_number >= 'CUST.00000100' AND p.party_number <= 'CUST.00000999')
+"""
+
+BILLS_IN_CURRENCY_SQL = """
+SELECT DISTINCT side, kind, bill_id, currency_id FROM bills WHERE currency_id = 2
+"""
+
+SETTLEMENT_SCOPE_INTERNAL_SQL = """
+SELECT b.side, b.kind, b.bill_id, p.internal_org_id
+FROM (SELECT DISTINCT side, kind, bill_id, party_type, party_id, account_system_id FROM bills) b
+JOIN (SELECT DISTINCT party_type, party_id, internal_org_id FROM parties) p
+  ON p.party_type = b.party_type AND p.party_id = b.party_id
+WHERE p.internal_org_id IS NOT NULL AND p.internal_org_id <> 0
+  AND b.account_system_id IN (1, 0)
+"""
+
+SETTLEMENT_SCOPE_EXTERNAL_SQL = """
+SELECT b.side, b.kind, b.bill_id
+FROM (SELECT DISTINCT side, kind, bill_id, party_type, party_id, account_system_id FROM bills) b
+JOIN (SELECT DISTINCT party_type, party_id, internal_org_id FROM parties) p
+  ON p.party_type = b.party_type AND p.party_id = b.party_id
+WHERE p.internal_org_id = 0 AND b.account_system_id = 0
+"""

@@ -49,3 +49,50 @@ def age_days_quantiles(spark: SparkSession, source, as_of=None) -> DataFrame:
 def approx_open_parties_by_org(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Approximate count of parties with outstanding items per side and organisation."""
     return AN.approx_open_parties(_outstanding(spark, source, as_of))
+
+
+# DuckDB statements for the views at the default report date, over the extracts registered as
+# views. Tests compare the jobs with them.
+
+def _outstanding_sql() -> str:
+    from ledgerspark.plans.open_items import OUTSTANDING_BOTH_SIDES_SQL
+    return OUTSTANDING_BOTH_SIDES_SQL
+
+
+OPEN_BALANCE_BY_CURRENCY_SQL = f"""
+SELECT side, currency_id, base_currency_id, COUNT(*) AS items,
+       CAST(SUM(balance) AS DECIMAL(23,10)) AS balance,
+       CAST(SUM(balance_base) AS DECIMAL(23,10)) AS balance_base
+FROM ({_outstanding_sql()}) GROUP BY side, currency_id, base_currency_id
+"""
+
+INTERCOMPANY_MISMATCH_SQL = f"""
+WITH p AS (SELECT DISTINCT party_type, party_id, internal_org_id FROM parties
+           WHERE internal_org_id IS NOT NULL AND internal_org_id <> 0),
+r AS (SELECT CASE WHEN i.side = 'AR' THEN i.settle_org_id ELSE p.internal_org_id END AS creditor,
+             CASE WHEN i.side = 'AR' THEN p.internal_org_id ELSE i.settle_org_id END AS debtor,
+             i.currency_id, i.side, i.balance
+      FROM ({_outstanding_sql()}) i
+      JOIN p ON p.party_type = i.party_type AND p.party_id = i.party_id)
+SELECT creditor AS creditor_org_id, debtor AS debtor_org_id, currency_id,
+       CAST(COALESCE(SUM(CASE WHEN side = 'AR' THEN balance END), 0) AS DECIMAL(23,10))
+         AS ar_balance,
+       CAST(COALESCE(SUM(CASE WHEN side = 'AP' THEN balance END), 0) AS DECIMAL(23,10))
+         AS ap_balance,
+       CAST(ar_balance - ap_balance AS DECIMAL(23,10)) AS difference
+FROM r GROUP BY creditor, debtor, currency_id
+"""
+
+
+def _overdue_sql() -> str:
+    from ledgerspark.plans.aging import AR_AGED_ITEMS_SQL
+    return f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY overdue DESC, party_type, party_id) AS INTEGER) AS rank,
+       party_type, party_id, overdue
+FROM (SELECT party_type, party_id, CAST(SUM(balance_base) AS DECIMAL(23,10)) AS overdue
+      FROM ({AR_AGED_ITEMS_SQL}) WHERE band = 4 GROUP BY party_type, party_id)
+QUALIFY rank <= 100
+"""
+
+
+OVERDUE_TOP_PARTIES_SQL = _overdue_sql()
