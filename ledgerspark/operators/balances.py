@@ -29,11 +29,23 @@ def unique_settlements(settlements: DataFrame) -> DataFrame:
     return settlements.dropDuplicates(["log_side", "match_id"])
 
 
+def distinct_matches_sum(settlements: DataFrame, keys, alias: str) -> DataFrame:
+    """Sum of ``amount`` per ``keys`` over settlement rows counted once per (log_side, match_id).
+
+    Copies of a row agree on ``keys``, so the rows are hash-partitioned by ``keys`` once and
+    both the removal of copies and the sum run inside those partitions: one shuffle instead of
+    one for the copies and another for the sum.
+    """
+    keys = list(keys)
+    spread = settlements.repartition(*keys)
+    distinct = spread.dropDuplicates(keys + ["log_side", "match_id"])
+    return distinct.groupBy(*keys).agg(_sum_money("amount", alias))
+
+
 def _matched_by_cut(settlements: DataFrame, kind: str, as_of: dt.date) -> DataFrame:
     cut = cut_literal(as_of)
-    picked = settlements.where((F.col("kind") == kind) & (F.col("report_date") < cut)
-                               & (F.col("source_date") < cut))
-    return unique_settlements(picked)
+    return settlements.where((F.col("kind") == kind) & (F.col("report_date") < cut)
+                             & (F.col("source_date") < cut))
 
 
 def settled_by_instalment(settlements: DataFrame, as_of: dt.date) -> DataFrame:
@@ -43,7 +55,7 @@ def settled_by_instalment(settlements: DataFrame, as_of: dt.date) -> DataFrame:
     Columns: side, bill_id, line_id, settled.
     """
     rows = _matched_by_cut(settlements, "invoice", as_of)
-    return rows.groupBy("side", "bill_id", "line_id").agg(_sum_money("amount", "settled"))
+    return distinct_matches_sum(rows, ["side", "bill_id", "line_id"], "settled")
 
 
 def settled_by_bill(settlements: DataFrame, as_of: dt.date) -> DataFrame:
@@ -52,7 +64,7 @@ def settled_by_bill(settlements: DataFrame, as_of: dt.date) -> DataFrame:
     Columns: side, bill_id, settled.
     """
     rows = _matched_by_cut(settlements, "other", as_of)
-    return rows.groupBy("side", "bill_id").agg(_sum_money("amount", "settled"))
+    return distinct_matches_sum(rows, ["side", "bill_id"], "settled")
 
 
 def settled_after_cut(settlements: DataFrame, as_of: dt.date) -> DataFrame:
@@ -64,8 +76,7 @@ def settled_after_cut(settlements: DataFrame, as_of: dt.date) -> DataFrame:
     picked = settlements.where(F.col("kind").isin("cash", "refund")
                                & (F.col("log_side") == F.col("side"))
                                & (F.col("report_date") >= cut_literal(as_of)))
-    return (unique_settlements(picked)
-            .groupBy("side", "kind", "bill_id").agg(_sum_money("amount", "settled_after")))
+    return distinct_matches_sum(picked, ["side", "kind", "bill_id"], "settled_after")
 
 
 def unique_bills(bills: DataFrame, kinds=None) -> DataFrame:
