@@ -26,12 +26,16 @@ def intercompany_mismatch(items: DataFrame, parties: DataFrame) -> DataFrame:
 
     Items of both sides whose party is an organisation of the group (internal_org_id set and
     not 0). AR items read creditor = settlement organisation, debtor = party's organisation;
-    AP items the other way round. One aggregation over both sides, no outer join.
+    AP items the other way round. Items are first summed per side, party, organisation and
+    currency (combined on the map side), so the join to parties sees one row per group rather
+    than every item of a busy party. One aggregation over both sides, no outer join.
     """
     orgs = (parties.dropDuplicates(["party_type", "party_id"])
             .where(F.col("internal_org_id").isNotNull() & (F.col("internal_org_id") != 0))
             .select("party_type", "party_id", "internal_org_id"))
-    rows = items.join(orgs, ["party_type", "party_id"], "inner")
+    per_party = (items.groupBy("side", "party_type", "party_id", "settle_org_id", "currency_id")
+                 .agg(money(F.sum("balance")).alias("balance")))
+    rows = per_party.join(orgs, ["party_type", "party_id"], "inner")
     is_ar = F.col("side") == "AR"
     creditor = F.when(is_ar, F.col("settle_org_id")).otherwise(F.col("internal_org_id"))
     debtor = F.when(is_ar, F.col("internal_org_id")).otherwise(F.col("settle_org_id"))

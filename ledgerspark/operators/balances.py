@@ -32,14 +32,16 @@ def unique_settlements(settlements: DataFrame) -> DataFrame:
 def distinct_matches_sum(settlements: DataFrame, keys, alias: str) -> DataFrame:
     """Sum of ``amount`` per ``keys`` over settlement rows counted once per (log_side, match_id).
 
-    Copies of a row agree on ``keys``, so the rows are hash-partitioned by ``keys`` once and
-    both the removal of copies and the sum run inside those partitions: one shuffle instead of
-    one for the copies and another for the sum.
+    Copies of a row agree on ``keys``, so grouping by ``keys`` plus the match key removes the
+    copies; that shuffle is spread by the match key, and copies combine on the map side. The
+    sum per ``keys`` is a second aggregation, also combined on the map side, so one bill
+    matched a great many times moves one partial row per task instead of all its matches
+    into one task.
     """
     keys = list(keys)
-    spread = settlements.repartition(*keys)
-    distinct = spread.dropDuplicates(keys + ["log_side", "match_id"])
-    return distinct.groupBy(*keys).agg(_sum_money("amount", alias))
+    once = (settlements.groupBy(*keys, "log_side", "match_id")
+            .agg(F.first("amount").alias("_amount")))
+    return once.groupBy(*keys).agg(_sum_money("_amount", alias))
 
 
 def _matched_by_cut(settlements: DataFrame, kind: str, as_of: dt.date) -> DataFrame:

@@ -51,13 +51,13 @@ def committed_by_lineage(current: DataFrame, contracts: DataFrame, line_links: D
             .select("contract_id", zero_if_null("committed").alias("committed")))
 
 
-def lineage_closure(line_links: DataFrame, origin_type: str = "contract",
-                    max_hops: int = 64) -> DataFrame:
+def lineage_closure(line_links: DataFrame, origin_type: str = "contract") -> DataFrame:
     """Every document line reachable from an ``origin_type`` line, through any number of hops.
 
     Breadth-first: each round joins the newly reached lines to the links and keeps the pairs
-    not seen before, so cycles end. The loop stops when a round adds nothing; every few rounds
-    the result is checkpointed to keep the plan short. Columns: line_type, line_id,
+    not seen before. There are finitely many (line, origin) pairs and each round adds only new
+    ones, so the loop ends, cycles included, when a round adds nothing; there is no limit on
+    the number of hops. Every few rounds the result is checkpointed to keep the plan short. Columns: line_type, line_id,
     origin_line_id, hops (the fewest hops from that origin).
     """
     from ledgerspark.session import shared_dir
@@ -72,9 +72,9 @@ def lineage_closure(line_links: DataFrame, origin_type: str = "contract",
                 .distinct()).checkpoint(eager=True)
     reached = frontier
     key = ["line_type", "line_id", "origin_line_id"]
-    for step in range(2, max_hops + 1):
-        if frontier.isEmpty():
-            break
+    step = 1
+    while not frontier.isEmpty():
+        step += 1
         nxt = (frontier.select(F.col("line_type").alias("_st"), F.col("line_id").alias("_sid"),
                                "origin_line_id")
                .join(edges, ["_st", "_sid"])
