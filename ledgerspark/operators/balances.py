@@ -81,6 +81,27 @@ def settled_after_cut(settlements: DataFrame, as_of: dt.date) -> DataFrame:
     return distinct_matches_sum(picked, ["side", "kind", "bill_id"], "settled_after")
 
 
+def dated_match_sums(settlements: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every dated match sum open items need, from one pass over the settlement log.
+
+    Per item (side, kind, bill_id, line_id): for invoice instalments and sundry bills, matches
+    of both logs whose report and source dates precede the cut (the sundry bill's line_id is
+    NULL and its lines count together); for cash and refund bills (line_id NULL), matches their
+    own ledger's log recorded at or after the cut. Each match counts once.
+    Columns: side, kind, bill_id, line_id, matched.
+    """
+    cut = cut_literal(as_of)
+    debt = (F.col("kind").isin("invoice", "other") & (F.col("report_date") < cut)
+            & (F.col("source_date") < cut))
+    cash = (F.col("kind").isin("cash", "refund") & (F.col("log_side") == F.col("side"))
+            & (F.col("report_date") >= cut))
+    rows = settlements.where(debt | cash).select(
+        "side", "kind", "bill_id",
+        F.when(F.col("kind") == "invoice", F.col("line_id")).alias("line_id"),
+        "log_side", "match_id", "amount")
+    return distinct_matches_sum(rows, ["side", "kind", "bill_id", "line_id"], "matched")
+
+
 def unique_bills(bills: DataFrame, kinds=None) -> DataFrame:
     """Bills once per (side, kind, bill_id), optionally of some kinds only."""
     if kinds is not None:

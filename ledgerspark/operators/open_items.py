@@ -10,9 +10,9 @@
 Pending and earmarked cash count only when unapproved bills are admitted. Base balances are
 rounded half-up to 10 places once; the bill's own rate is used and nothing is revalued.
 
-Each builder joins one kind of bill to its pre-aggregated sums. The sums are unique per key,
-so the joins never multiply rows, and the bill side is deduplicated on the key it joins on,
-letting Spark reuse one hash partitioning for the dedup and the join.
+One pipeline builds all kinds: bills are read and freed of copies once, every dated sum is
+aggregated before it is joined, and the sums are unique per item key, so no join multiplies
+rows and a party holding a large share of the bills never concentrates in one task.
 """
 
 from __future__ import annotations
@@ -97,74 +97,142 @@ def _on_sides(side):
     return F.col("side").isin(_sides(side))
 
 
-def _qualifying(bills: DataFrame, side: str, kind: str, as_of: dt.date,
-                include_unapproved: bool) -> DataFrame:
-    picked = bills.where((_on_sides(side)) & (F.col("kind") == kind))
-    picked = dated_by(live_bills(picked, include_unapproved), as_of)
-    return picked
+def _pending_sums(ledger, side, as_of: dt.date, kinds) -> DataFrame:
+    """Cash earmarked while unapproved, per item key (side, kind, bill_id, line_id).
 
+    Instalments and sundry bills take the links of bills dated by the cut and approved after
+    it or not at all; cash and refund bills take everything they earmarked while unapproved.
+    The linking bills are judged against the whole ledger, never the report's scope.
+    """
+    links = ledger.cash_links.where(_on_sides(side))
+    bills = ledger.bills.where(_on_sides(side))
+    none = F.lit(None).cast("bigint")
+    parts = []
+    if "invoice" in kinds:
+        parts.append(B.pending_applied_instalment(links, bills, as_of).select(
+            "side", F.lit("invoice").alias("kind"), F.col("target_bill_id").alias("bill_id"),
+            F.col("target_line_id").alias("line_id"), "pending"))
+    if "other" in kinds:
+        parts.append(B.pending_applied_bill(links, bills, as_of).select(
+            "side", F.lit("other").alias("kind"), F.col("target_bill_id").alias("bill_id"),
+            none.alias("line_id"), "pending"))
+    cash_kinds = [k for k in kinds if k in ("cash", "refund")]
+    if cash_kinds:
+        parts.append(B.earmarked_cash(links.where(F.col("cash_kind").isin(cash_kinds)),
+                                      bills.where(F.col("kind").isin(cash_kinds)))
+                     .select("side", "kind", "bill_id", none.alias("line_id"),
+                             F.col("earmarked").alias("pending")))
+    return reduce(DataFrame.unionByName, parts)
 
-def _finish(df: DataFrame, kind: str) -> DataFrame:
-    return (df.withColumn("kind", F.lit(kind))
-            .withColumn("kind_rank", F.lit(KIND_RANK[kind]))
-            .select(WIDE_COLUMNS))
 
+def _join_by_item(items: DataFrame, sums: DataFrame, value: str) -> DataFrame:
+    """Left-joins one value per item key; a NULL line id matches a NULL line id."""
+    s = sums.select(F.col("side").alias("_k_side"), F.col("kind").alias("_k_kind"),
+                    F.col("bill_id").alias("_k_bill"), F.col("line_id").alias("_k_line"), value)
+    cond = ((items["side"] == s["_k_side"]) & (items["kind"] == s["_k_kind"])
+            & (items["bill_id"] == s["_k_bill"]) & items["line_id"].eqNullSafe(s["_k_line"]))
+    return items.join(s, cond, "left").drop("_k_side", "_k_kind", "_k_bill", "_k_line")
 
-def open_instalments(ledger, side: str, as_of: dt.date, include_unapproved: bool = False,
-                     bills: DataFrame | None = None) -> DataFrame:
-    """Each invoice instalment of ``side`` with what was still owed on it at the cut.
+
+def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
+               kinds=("invoice", "other", "cash", "refund"),
+               bills: DataFrame | None = None) -> DataFrame:
+    """Open items of one or both ledger sides at the cut, for the requested kinds.
+
+    One pipeline for all kinds: the qualifying bills are read and freed of copies once, the
+    settlement log is summed once (:func:`dated_match_sums`), and each further input is one
+    join keyed by item, so a report reads each extract once however many kinds it covers.
+    Invoices expand into their instalments (plan-less invoices drop out); receipts and
+    refunds must pass the ledger start rule and have a line that counts for parties.
 
     ``bills`` is the (possibly scoped) bill table; pending cash is always judged against the
-    whole ledger.
+    whole ledger. Nothing is merged across kinds, so a bill id may occur under two kinds.
     """
+    kinds = [k for k in KIND_RANK if k in kinds]
+    cash_kinds = [k for k in kinds if k in ("cash", "refund")]
     bills = ledger.bills if bills is None else bills
-    heads = (_qualifying(bills, side, "invoice", as_of, include_unapproved)
-             .select("side", "bill_id", *HEADER)
-             .dropDuplicates(["side", "bill_id"]))
-    lines = (ledger.instalments.where(_on_sides(side))
-             .select("side", "bill_id", "line_id", "due_date", "amount", "amount_base"))
-    items = lines.join(heads, ["side", "bill_id"], "inner")
-    settled = B.settled_by_instalment(ledger.settlements.where(_on_sides(side)), as_of)
-    items = items.join(settled, ["side", "bill_id", "line_id"], "left")
-    taken = zero_if_null("settled")
+    kind = F.col("kind")
+    heads = bills.where(_on_sides(side) & kind.isin(kinds))
+    heads = dated_by(live_bills(heads, include_unapproved), as_of)
+    items = (heads.select("side", "kind", "bill_id", "due_date", "amount", "amount_base",
+                          "is_opening", *[c for c in HEADER if c != "due_date"])
+             .dropDuplicates(["side", "kind", "bill_id"]))
+
+    is_invoice = kind == "invoice"
+    if "invoice" in kinds:
+        lines = ledger.instalments.where(_on_sides(side)).select(
+            "side", F.lit("invoice").alias("kind"), "bill_id", "line_id",
+            F.col("due_date").alias("_line_due"), F.col("amount").alias("_line_amount"),
+            F.col("amount_base").alias("_line_base"))
+        only_invoices = kinds == ["invoice"]
+        items = items.join(lines, ["side", "kind", "bill_id"],
+                           "inner" if only_invoices else "left")
+        if not only_invoices:
+            items = items.where(~is_invoice | F.col("line_id").isNotNull())
+        items = items.select(
+            *[c for c in items.columns if c not in ("due_date", "amount", "amount_base")
+              and not c.startswith("_line")],
+            F.when(is_invoice, F.col("_line_due")).otherwise(F.col("due_date")).alias("due_date"),
+            F.when(is_invoice, F.col("_line_amount")).otherwise(F.col("amount")).alias("amount"),
+            F.when(is_invoice, F.col("_line_base")).otherwise(F.col("amount_base"))
+            .alias("amount_base"))
+    else:
+        items = items.withColumn("line_id", F.lit(None).cast("bigint"))
+
+    is_cash = kind.isin(cash_kinds) if cash_kinds else F.lit(False)
+    if cash_kinds:
+        starts = (org_start_dates(ledger.org_settings.where(F.col("category").isin(_sides(side))))
+                  .where(F.col("valid"))
+                  .select(F.col("org_id").alias("_st_org"), F.col("category").alias("_st_side"),
+                          "start_date"))
+        items = items.join(starts, (items["pay_org_id"] == starts["_st_org"])
+                           & (items["side"] == starts["_st_side"]) & is_cash, "left")
+        inside = ((~F.col("is_opening") & (F.col("bill_date") >= F.col("start_date")))
+                  | (F.col("is_opening") & (F.col("bill_date") <= F.col("start_date"))))
+        items = items.where(~is_cash | F.coalesce(inside, F.lit(False)))
+        lines = ledger.cash_lines.where(_on_sides(side) & kind.isin(cash_kinds))
+        unapplied = B.unapplied_cash(lines, ledger.purposes).withColumn("_lines", F.lit(True))
+        items = items.join(unapplied, ["side", "kind", "bill_id"], "left")
+        items = items.where(~is_cash | F.col("_lines").isNotNull())
+    else:
+        items = items.withColumn("unapplied", F.lit(None).cast("decimal(23,10)"))
+
+    logs = ledger.settlements.where(_on_sides(side) & kind.isin(kinds))
+    items = _join_by_item(items, B.dated_match_sums(logs, as_of), "matched")
+    matched = zero_if_null("matched")
     if include_unapproved:
-        pending = (B.pending_applied_instalment(
-            ledger.cash_links.where(_on_sides(side)),
-            ledger.bills.where(_on_sides(side)), as_of)
-            .withColumnRenamed("target_bill_id", "bill_id")
-            .withColumnRenamed("target_line_id", "line_id"))
-        items = items.join(pending, ["side", "bill_id", "line_id"], "left")
-        taken = money(taken + zero_if_null("pending"))
-    items = (items.withColumn("balance", money(F.col("amount") - taken))
-             .withColumn("balance_base",
-                         minus_times_rate_rounded("amount_base", taken, "fx_rate")))
-    return _finish(items, "invoice")
-
-
-def open_other(ledger, side: str, as_of: dt.date, include_unapproved: bool = False,
+        items = _join_by_item(items, _pending_sums(ledger, side, as_of, kinds), "pending")
+        taken = money(matched + zero_if_null("pending"))
+        cash_total = F.col("unapplied") + matched - zero_if_null("pending")
+    else:
+        taken = matched
+        cash_total = F.col("unapplied") + matched
+    cash_balance = money(F.when(kind == "cash", -cash_total).otherwise(cash_total))
+    balance = F.when(is_cash, cash_balance).otherwise(money(F.col("amount") - taken))
+    balance_base = F.when(is_cash, times_rate_rounded(cash_balance, "fx_rate")).otherwise(
+        minus_times_rate_rounded("amount_base", taken, "fx_rate"))
+    rank = reduce(lambda acc, k: acc.when(kind == k, F.lit(KIND_RANK[k])),
+                  kinds[1:], F.when(kind == kinds[0], F.lit(KIND_RANK[kinds[0]])))
+    due = F.when(is_cash, F.col("bill_date")).otherwise(F.col("due_date"))
+    out = items.select(*[c for c in items.columns if c != "due_date"], due.alias("due_date"),
+                       rank.alias("kind_rank"), balance.alias("balance"),
+                       balance_base.alias("balance_base"))
+    return out.select(WIDE_COLUMNS)
+
+
+def open_instalments(ledger, side, as_of: dt.date, include_unapproved: bool = False,
+                     bills: DataFrame | None = None) -> DataFrame:
+    """Each invoice instalment of ``side`` with what was still owed on it at the cut."""
+    return open_items(ledger, side, as_of, include_unapproved, ("invoice",), bills)
+
+
+def open_other(ledger, side, as_of: dt.date, include_unapproved: bool = False,
                bills: DataFrame | None = None) -> DataFrame:
     """Each sundry bill of ``side`` with its balance at the cut; due date is the bill's own."""
-    bills = ledger.bills if bills is None else bills
-    heads = (_qualifying(bills, side, "other", as_of, include_unapproved)
-             .select("side", "bill_id", "due_date", "amount", "amount_base", *HEADER)
-             .dropDuplicates(["side", "bill_id"]))
-    settled = B.settled_by_bill(ledger.settlements.where(_on_sides(side)), as_of)
-    items = heads.join(settled, ["side", "bill_id"], "left")
-    taken = zero_if_null("settled")
-    if include_unapproved:
-        pending = (B.pending_applied_bill(ledger.cash_links.where(_on_sides(side)),
-                                          ledger.bills.where(_on_sides(side)), as_of)
-                   .withColumnRenamed("target_bill_id", "bill_id"))
-        items = items.join(pending, ["side", "bill_id"], "left")
-        taken = money(taken + zero_if_null("pending"))
-    items = (items.withColumn("line_id", F.lit(None).cast("bigint"))
-             .withColumn("balance", money(F.col("amount") - taken))
-             .withColumn("balance_base",
-                         minus_times_rate_rounded("amount_base", taken, "fx_rate")))
-    return _finish(items, "other")
-
-
-def open_cash(ledger, side: str, kind: str, as_of: dt.date, include_unapproved: bool = False,
+    return open_items(ledger, side, as_of, include_unapproved, ("other",), bills)
+
+
+def open_cash(ledger, side, kind: str, as_of: dt.date, include_unapproved: bool = False,
               bills: DataFrame | None = None) -> DataFrame:
     """Each cash (negative) or refund (positive) bill of ``side`` with its unmatched part.
 
@@ -174,50 +242,10 @@ def open_cash(ledger, side: str, kind: str, as_of: dt.date, include_unapproved:
     """
     if kind not in ("cash", "refund"):
         raise ValueError("kind is 'cash' or 'refund'")
-    bills = ledger.bills if bills is None else bills
-    heads = _qualifying(bills, side, kind, as_of, include_unapproved)
-    heads = (ledger_start_window(heads, ledger.org_settings.where(F.col("category").isin(_sides(side))))
-             .select("side", "kind", "bill_id", *HEADER)
-             .dropDuplicates(["side", "kind", "bill_id"]))
-    lines = ledger.cash_lines.where((_on_sides(side)) & (F.col("kind") == kind))
-    unapplied = B.unapplied_cash(lines, ledger.purposes)
-    items = heads.join(unapplied, ["side", "kind", "bill_id"], "inner")
-    logs = ledger.settlements.where((_on_sides(side)) & (F.col("kind") == kind))
-    items = items.join(B.settled_after_cut(logs, as_of), ["side", "kind", "bill_id"], "left")
-    total = F.col("unapplied") + zero_if_null("settled_after")
-    if include_unapproved:
-        earmarked = B.earmarked_cash(
-            ledger.cash_links.where((_on_sides(side)) & (F.col("cash_kind") == kind)),
-            ledger.bills.where((_on_sides(side)) & (F.col("kind") == kind)))
-        items = items.join(earmarked, ["side", "kind", "bill_id"], "left")
-        total = total - zero_if_null("earmarked")
-    signed = -total if kind == "cash" else total
-    items = (items.withColumn("line_id", F.lit(None).cast("bigint"))
-             .withColumn("due_date", F.col("bill_date"))
-             .withColumn("balance", money(signed))
-             .withColumn("balance_base", times_rate_rounded("balance", "fx_rate")))
-    return _finish(items, kind)
-
-
-def open_items(ledger, side: str, as_of: dt.date, include_unapproved: bool = False,
-               kinds=("invoice", "other", "cash", "refund"),
-               bills: DataFrame | None = None) -> DataFrame:
-    """All open items of one ledger side at the cut: the union of the per-kind builders.
-
-    Nothing is merged, so a bill id may occur under two kinds.
-    """
-    parts = []
-    for kind in kinds:
-        if kind == "invoice":
-            parts.append(open_instalments(ledger, side, as_of, include_unapproved, bills))
-        elif kind == "other":
-            parts.append(open_other(ledger, side, as_of, include_unapproved, bills))
-        else:
-            parts.append(open_cash(ledger, side, kind, as_of, include_unapproved, bills))
-    return reduce(DataFrame.unionByName, parts)
+    return open_items(ledger, side, as_of, include_unapproved, (kind,), bills)
 
 
 def open_items_both_sides(ledger, as_of: dt.date, include_unapproved: bool = False,
                           bills: DataFrame | None = None) -> DataFrame:
-    """Open items of both ledgers, built in one pass per kind."""
+    """Open items of both ledgers, built in one pass."""
     return open_items(ledger, ("AR", "AP"), as_of, include_unapproved, bills=bills)

@@ -126,20 +126,25 @@ def ingest_counts(flagged: DataFrame, name: str) -> DataFrame:
 def ingest_ledger(ledger, target: str, tables=INGEST_TABLES) -> DataFrame:
     """Writes clean and quarantined rows of each extract under ``target`` and returns counts.
 
-    ``<target>/clean/<table>`` holds kept rows in the declared schema;
-    ``<target>/quarantine/<table>`` holds quarantined rows with their ``reason``. Each table's
-    distinct rows are checkpointed once and both outputs and the counts read from that, so a
-    rerun overwrites everything with the same result.
+    ``<target>/clean/<table>.parquet`` holds kept rows in the declared schema, so
+    ``<target>/clean`` opens as a ledger folder for these tables;
+    ``<target>/quarantine/<table>.parquet`` holds quarantined rows with their ``reason``.
+    Tables with a ledger side are partitioned by it, so a report of one side reads only its
+    files. Each table's distinct rows are checkpointed once and both outputs and the counts
+    read from that, so a rerun overwrites everything with the same result.
     """
     from ledgerspark.session import shared_dir
     shared_dir(ledger.spark)
     counts = []
     for name in tables:
         cols = [f.name for f in SCHEMAS[name].fields]
+        by = ["side"] if "side" in cols else []
         flagged = ingest_table(ledger, name).checkpoint(eager=True)
-        flagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite") \
-            .parquet(os.path.join(target, "clean", name))
-        flagged.where(F.col("reason").isNotNull()).select(*cols, "reason").write \
-            .mode("overwrite").parquet(os.path.join(target, "quarantine", name))
+        clean = flagged.where(F.col("reason").isNull()).select(*cols)
+        clean.write.mode("overwrite").partitionBy(*by) \
+            .parquet(os.path.join(target, "clean", f"{name}.parquet"))
+        quarantined = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
+        quarantined.write.mode("overwrite").partitionBy(*by) \
+            .parquet(os.path.join(target, "quarantine", f"{name}.parquet"))
         counts.append(ingest_counts(flagged, name))
     return reduce(DataFrame.unionByName, counts)

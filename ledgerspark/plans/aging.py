@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import aging as A
 from ledgerspark.operators import enrich as E
 from ledgerspark.plans.common import as_date, job_target, ledger_of, publish
-from ledgerspark.spec import DEFAULT_BANDS, AgingSpec
+from ledgerspark.spec import DEFAULT_BANDS, AgingSpec, Band
 
 # Columns of the detail report, before the four columns of each band.
 DETAIL_COLUMNS = ["kind", "bill_id", "line_id", "bill_no", "bill_type_name", "bill_date",
@@ -164,13 +166,55 @@ def aging_summary_having(spark: SparkSession, source, as_of=None,
                          *[f"band{i}_balance" for i in range(1, len(spec.bands) + 1)])
 
 
+def aging_summary_unapproved(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
+    """Receivables summary with unapproved bills admitted.
+
+    Bills that are not drafts count, debts are reduced by cash earmarked for them by bills not
+    yet approved at the report date, and unapproved receipts and refunds by what they earmarked.
+    """
+    spec = _spec(as_of, include_unapproved=True, **kw)
+    return aging_summary_report(spark, source, spec, "AR")
+
+
+def ap_aging_subtotals(spark: SparkSession, source, as_of=None, by=("party_name",),
+                       **kw) -> DataFrame:
+    """Payables summary rows (level 0), a subtotal per party (1) and a grand total (2).
+
+    Balances are summed; payables totals leave interest out, and rates are never summed.
+    """
+    spec = _spec(as_of, **kw)
+    report = aging_summary_report(spark, source, spec, "AP")
+    return A.with_totals(report, A.SUMMARY_KEYS, by=by, interest=False, bands=spec.bands)
+
+
+# A caller's scheme: 45, 120 and 365 days with rising rates, the last band closed, so items
+# older than a year count in the balance but in no band.
+CUSTOM_BANDS = (Band("0-45", 45, Decimal("0.01")), Band("46-120", 120, Decimal("0.02")),
+                Band("121-365", 365, Decimal("0.04")))
+
+
+def aging_detail_custom_bands(spark: SparkSession, source, as_of=None, bands=CUSTOM_BANDS,
+                              basis: str = "bill", **kw) -> DataFrame:
+    """Receivables detail aged from the bill date under a caller's band scheme.
+
+    With a closed last band, an item older than its bound has band NULL and every band column
+    NULL, yet keeps its balance.
+    """
+    spec = _spec(as_of, basis=basis, bands=bands, **kw)
+    detail = A.aging_detail(ledger_of(spark, source), spec, "AR")
+    n = len(spec.bands)
+    return detail.select("kind", "bill_id", "line_id", "age_days", "band", "balance",
+                         *[f"band{i}_balance" for i in range(1, n + 1)],
+                         *[f"band{i}_interest" for i in range(1, n + 1)])
+
+
 # DuckDB statements for the default receivables and payables reports (report date 2024-06-30,
 # age from the due date, bands 30/60/90/open at 0.01/0.02/0.03/0.05), over the extracts
 # registered as views. Tests compare the jobs with them.
 
-def _aged_sql(side: str) -> str:
-    from ledgerspark.plans.open_items import AR_OPEN_ITEMS_SQL, AP_OPEN_ITEMS_SQL
-    items = AR_OPEN_ITEMS_SQL if side == "AR" else AP_OPEN_ITEMS_SQL
+def _aged_sql(side: str, unapproved: bool = False) -> str:
+    from ledgerspark.plans.open_items import _open_items_sql
+    items = _open_items_sql(side, unapproved)
     return f"""
 SELECT *, CASE WHEN age_days <= 30 THEN 1 WHEN age_days <= 60 THEN 2 WHEN age_days <= 90 THEN 3
                WHEN age_days IS NOT NULL THEN 4 END AS band
@@ -203,7 +247,7 @@ FROM ({AR_AGED_ITEMS_SQL}) WHERE balance > 1000
 """
 
 
-def _summary_sql(side: str) -> str:
+def _summary_sql(side: str, unapproved: bool = False) -> str:
     bands = []
     for i, rate in enumerate(("0.01", "0.02", "0.03", "0.05"), start=1):
         bands.append(f"""
@@ -219,7 +263,7 @@ SELECT pn.name AS party_name, cn.name AS currency_name, so.name AS settle_org_na
        po.name AS pay_org_name, COALESCE(c.places, 2) AS places,
        CAST(SUM(a.balance) AS DECIMAL(23,10)) AS balance,
        CAST(SUM(a.balance_base) AS DECIMAL(23,10)) AS balance_base,{','.join(bands)}
-FROM ({_aged_sql(side)}) a
+FROM ({_aged_sql(side, unapproved)}) a
 LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
      AND pn.id = CAST(a.party_id AS VARCHAR)
 LEFT JOIN display_names cn ON cn.locale = 2052 AND cn.dimension = 'currency'
@@ -241,3 +285,49 @@ SELECT party_name, currency_name, settle_org_name, pay_org_name, places, balance
        band1_balance, band2_balance, band3_balance, band4_balance
 FROM ({AR_AGING_SUMMARY_SQL}) WHERE balance > 100000
 """
+
+AGING_SUMMARY_UNAPPROVED_SQL = _summary_sql("AR", unapproved=True)
+
+AP_AGING_SUBTOTALS_SQL = f"""
+SELECT CAST(CASE WHEN GROUPING(currency_name, settle_org_name, pay_org_name, places) = 0 THEN 0
+                 WHEN GROUPING(party_name) = 0 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       party_name, currency_name, settle_org_name, pay_org_name, places,
+       CAST(SUM(balance) AS DECIMAL(23,10)) AS balance,
+       CAST(SUM(balance_base) AS DECIMAL(23,10)) AS balance_base,
+       CAST(SUM(band1_balance) AS DECIMAL(23,10)) AS band1_balance,
+       CAST(SUM(band2_balance) AS DECIMAL(23,10)) AS band2_balance,
+       CAST(SUM(band3_balance) AS DECIMAL(23,10)) AS band3_balance,
+       CAST(SUM(band4_balance) AS DECIMAL(23,10)) AS band4_balance
+FROM ({AP_AGING_SUMMARY_SQL})
+GROUP BY GROUPING SETS ((party_name, currency_name, settle_org_name, pay_org_name, places),
+                        (party_name), ())
+HAVING COUNT(*) > 0
+"""
+
+def _open_items_sql_for(side: str) -> str:
+    from ledgerspark.plans.open_items import _open_items_sql
+    return _open_items_sql(side)
+
+
+AGING_DETAIL_CUSTOM_BANDS_SQL = f"""
+WITH aged AS (
+  SELECT kind, bill_id, line_id, balance,
+         CAST(date_diff('day', CAST(bill_date AS DATE), DATE '2024-06-30') AS INTEGER)
+           AS age_days
+  FROM ({_open_items_sql_for("AR")}) WHERE balance IS NOT NULL AND balance <> 0),
+banded AS (
+  SELECT *, CASE WHEN age_days <= 45 THEN 1 WHEN age_days <= 120 THEN 2
+                 WHEN age_days <= 365 THEN 3 END AS band
+  FROM aged)
+SELECT kind, bill_id, line_id, age_days, band, balance,
+       CASE WHEN band = 1 THEN balance END AS band1_balance,
+       CASE WHEN band = 2 THEN balance END AS band2_balance,
+       CASE WHEN band = 3 THEN balance END AS band3_balance,
+       CAST(CAST(0.01 AS DECIMAL(14,10)) * CASE WHEN band = 1 THEN balance END
+            AS DECIMAL(23,10)) AS band1_interest,
+       CAST(CAST(0.02 AS DECIMAL(14,10)) * CASE WHEN band = 2 THEN balance END
+            AS DECIMAL(23,10)) AS band2_interest,
+       CAST(CAST(0.04 AS DECIMAL(14,10)) * CASE WHEN band = 3 THEN balance END
+            AS DECIMAL(23,10)) AS band3_interest
+FROM banded
+"""

@@ -91,13 +91,33 @@ def outstanding_items(spark: SparkSession, source, side: str = "AR", as_of=None,
 
 
 # DuckDB statements for the open items of one side at the default report date (cut
-# 2024-07-01 00:00, approved bills only), over the extracts registered as views.
-
-def _open_items_sql(side: str) -> str:
+# 2024-07-01 00:00), over the extracts registered as views: approved bills only, or with
+# unapproved bills admitted and their pending and earmarked cash netted.
+
+def _open_items_sql(side: str, unapproved: bool = False) -> str:
+    from ledgerspark.plans.rollforward import (EARMARKED_CASH_SQL, PENDING_APPLIED_BILL_SQL,
+                                               PENDING_APPLIED_INSTALMENT_SQL)
+    status = "doc_status <> 'Z'" if unapproved else "doc_status = 'C'"
+    if unapproved:
+        pend = (f"p_line AS ({PENDING_APPLIED_INSTALMENT_SQL}),\n"
+                f"p_bill AS ({PENDING_APPLIED_BILL_SQL}),\n"
+                f"earm AS ({EARMARKED_CASH_SQL}),")
+        inv_join = ("LEFT JOIN p_line p ON p.side = i.side AND p.target_bill_id = i.bill_id "
+                    "AND p.target_line_id = i.line_id")
+        oth_join = "LEFT JOIN p_bill p ON p.side = l.side AND p.target_bill_id = l.bill_id"
+        csh_join = ("LEFT JOIN earm e ON e.side = l.side AND e.kind = l.kind "
+                    "AND e.bill_id = l.bill_id")
+        taken = "(COALESCE(s.settled, 0) + COALESCE(p.pending, 0))"
+        earmarked = " - COALESCE(e.earmarked, 0)"
+    else:
+        pend, inv_join, oth_join, csh_join = "", "", "", ""
+        taken = "COALESCE(s.settled, 0)"
+        earmarked = ""
     return f"""
 WITH b AS (SELECT DISTINCT * FROM bills),
 st AS (SELECT DISTINCT * FROM settlements),
-live AS (SELECT * FROM b WHERE side = '{side}' AND cancel_status = 'A' AND doc_status = 'C'
+{pend}
+live AS (SELECT * FROM b WHERE side = '{side}' AND cancel_status = 'A' AND {status}
          AND bill_date < TIMESTAMP '2024-07-01'),
 s_line AS (SELECT side, bill_id, line_id, CAST(SUM(amount) AS DECIMAL(23,10)) AS settled
            FROM st WHERE kind = 'invoice' AND report_date < TIMESTAMP '2024-07-01'
@@ -121,29 +141,32 @@ inv AS (
   SELECT l.side, 'invoice' AS kind, 1 AS kind_rank, l.bill_id, i.line_id, l.bill_no, l.bill_date,
          i.due_date, l.party_type, l.party_id, l.currency_id, l.base_currency_id,
          l.settle_org_id, l.pay_org_id,
-         CAST(i.amount - COALESCE(s.settled, 0) AS DECIMAL(23,10)) AS balance,
-         CAST(ROUND(i.amount_base - COALESCE(s.settled, 0) * l.fx_rate, 10) AS DECIMAL(23,10))
+         CAST(i.amount - {taken} AS DECIMAL(23,10)) AS balance,
+         CAST(ROUND(i.amount_base - {taken} * l.fx_rate, 10) AS DECIMAL(23,10))
            AS balance_base
   FROM live l JOIN instalments i ON i.side = l.side AND i.bill_id = l.bill_id
   LEFT JOIN s_line s ON s.side = i.side AND s.bill_id = i.bill_id AND s.line_id = i.line_id
+  {inv_join}
   WHERE l.kind = 'invoice'),
 oth AS (
   SELECT l.side, 'other' AS kind, 2 AS kind_rank, l.bill_id, CAST(NULL AS BIGINT) AS line_id,
          l.bill_no, l.bill_date, l.due_date, l.party_type, l.party_id, l.currency_id,
          l.base_currency_id, l.settle_org_id, l.pay_org_id,
-         CAST(l.amount - COALESCE(s.settled, 0) AS DECIMAL(23,10)) AS balance,
-         CAST(ROUND(l.amount_base - COALESCE(s.settled, 0) * l.fx_rate, 10) AS DECIMAL(23,10))
+         CAST(l.amount - {taken} AS DECIMAL(23,10)) AS balance,
+         CAST(ROUND(l.amount_base - {taken} * l.fx_rate, 10) AS DECIMAL(23,10))
            AS balance_base
   FROM live l LEFT JOIN s_bill s ON s.side = l.side AND s.bill_id = l.bill_id
+  {oth_join}
   WHERE l.kind = 'other'),
 csh0 AS (
   SELECT l.*, CASE WHEN l.kind = 'cash' THEN 3 ELSE 4 END AS kind_rank,
          CAST(CASE WHEN l.kind = 'cash' THEN -1 ELSE 1 END
-              * (u.u + COALESCE(a.settled_after, 0)) AS DECIMAL(23,10)) AS bal
+              * (u.u + COALESCE(a.settled_after, 0){earmarked}) AS DECIMAL(23,10)) AS bal
   FROM live l
   JOIN starts sd ON sd.org_id = l.pay_org_id AND sd.category = l.side
   JOIN unap u ON u.side = l.side AND u.kind = l.kind AND u.bill_id = l.bill_id
   LEFT JOIN s_after a ON a.side = l.side AND a.kind = l.kind AND a.bill_id = l.bill_id
+  {csh_join}
   WHERE l.kind IN ('cash', 'refund') AND sd.start_date IS NOT NULL
     AND ((NOT l.is_opening AND l.bill_date >= sd.start_date)
          OR (l.is_opening AND l.bill_date <= sd.start_date))),
@@ -159,6 +182,8 @@ SELECT * FROM inv UNION ALL SELECT * FROM oth UNION ALL SELECT * FROM csh
 
 AR_OPEN_ITEMS_SQL = _open_items_sql("AR")
 AP_OPEN_ITEMS_SQL = _open_items_sql("AP")
+AR_OPEN_ITEMS_UNAPPROVED_SQL = _open_items_sql("AR", unapproved=True)
+AP_OPEN_ITEMS_UNAPPROVED_SQL = _open_items_sql("AP", unapproved=True)
 
 _DEBT_SQL_COLUMNS = ("bill_id, bill_no, bill_date, due_date, party_type, party_id, currency_id, "
                      "balance, balance_base")
@@ -179,6 +204,9 @@ OPEN_SUPPLIER_REFUNDS_SQL = f"SELECT {_DEBT_SQL_COLUMNS} FROM ({AP_OPEN_ITEMS_SQ
 _ITEM_SQL_COLUMNS = ("side, kind, kind_rank, bill_id, line_id, bill_no, bill_date, due_date, "
                      "party_type, party_id, currency_id, balance, balance_base")
 OPEN_ITEMS_LEDGER_SQL = f"SELECT {_ITEM_SQL_COLUMNS} FROM ({AR_OPEN_ITEMS_SQL})"
+OPEN_ITEMS_LEDGER_UNAPPROVED_SQL = {
+    side: f"SELECT {_ITEM_SQL_COLUMNS} FROM ({sql})"
+    for side, sql in (("AR", AR_OPEN_ITEMS_UNAPPROVED_SQL), ("AP", AP_OPEN_ITEMS_UNAPPROVED_SQL))}
 OUTSTANDING_ITEMS_SQL = (f"SELECT {_ITEM_SQL_COLUMNS} FROM ({AR_OPEN_ITEMS_SQL}) "
                          "WHERE balance IS NOT NULL AND balance <> 0")
 

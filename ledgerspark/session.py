@@ -7,11 +7,13 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: runtime re-planning with skew splitting, broadcast only below
-# a size Spark has measured or estimated, naive timestamps compared as written.
+# Settings every job relies on: runtime re-planning with skew splitting, shuffle partitions
+# coalesced to the advisory size (64 MB by default) rather than kept many and small, broadcast
+# only below a size Spark has measured or estimated, naive timestamps compared as written.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",

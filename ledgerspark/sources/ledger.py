@@ -30,16 +30,38 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name) for f in declared.fields])
 
 
+# Extracts whose stored schema was checked, by (path, format), with the modification time and
+# length they had then. Inferring a schema reads file footers on the driver; an unchanged
+# extract is read with its declared schema instead.
+_CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
+
+
+def _signature(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    status = fs.getFileStatus(hadoop_path)
+    return status.getModificationTime(), status.getLen()
+
+
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract ``<folder>/<name>.<fmt>`` and check it against its declared schema.
 
-    Parquet and ORC carry their own types, which are checked; text formats are read with the
-    declared schema directly.
+    Parquet and ORC carry their own types, which are checked the first time an extract is read
+    and again whenever its modification time or length changes; text formats are read with
+    the declared schema directly.
     """
     path = os.path.join(folder, f"{name}.{fmt}")
     if fmt in ("parquet", "orc"):
-        df = spark.read.format(fmt).load(path)
-        return check_schema(name, df)
+        signature = _signature(spark, path)
+        if signature is not None and _CHECKED.get((path, fmt)) == signature:
+            return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+        df = check_schema(name, spark.read.format(fmt).load(path))
+        if signature is not None:
+            _CHECKED[(path, fmt)] = signature
+        return df
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

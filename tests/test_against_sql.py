@@ -47,6 +47,11 @@ CASES = {
     "ar_aging_summary": (aging.ar_aging_summary, aging.AR_AGING_SUMMARY_SQL),
     "ap_aging_summary": (aging.ap_aging_summary, aging.AP_AGING_SUMMARY_SQL),
     "aging_summary_having": (aging.aging_summary_having, aging.AGING_SUMMARY_HAVING_SQL),
+    "aging_summary_unapproved": (aging.aging_summary_unapproved,
+                                 aging.AGING_SUMMARY_UNAPPROVED_SQL),
+    "ap_aging_subtotals": (aging.ap_aging_subtotals, aging.AP_AGING_SUBTOTALS_SQL),
+    "aging_detail_custom_bands": (aging.aging_detail_custom_bands,
+                                  aging.AGING_DETAIL_CUSTOM_BANDS_SQL),
     "open_balance_by_currency": (views.open_balance_by_currency,
                                  views.OPEN_BALANCE_BY_CURRENCY_SQL),
     "intercompany_mismatch": (views.intercompany_mismatch, views.INTERCOMPANY_MISMATCH_SQL),
@@ -85,3 +90,12 @@ def test_job_matches_sql(spark, scratch, ledger, name):
     folder = data_dir(ledger)
     df = job(spark, folder, target=scratch) if name in WRITERS else job(spark, folder)
     assert_same_rows(df, folder, sql)
+
+
+@pytest.mark.parametrize("ledger", ["odd", "sf0.01"])
+@pytest.mark.parametrize("side", ["AR", "AP"])
+def test_open_items_with_unapproved_bills(spark, ledger, side):
+    """Admitting unapproved bills nets pending cash off debts and earmarked cash off receipts."""
+    folder = data_dir(ledger)
+    df = open_items.open_items_ledger(spark, folder, side=side, include_unapproved=True)
+    assert_same_rows(df, folder, open_items.OPEN_ITEMS_LEDGER_UNAPPROVED_SQL[side])

@@ -168,12 +168,17 @@ def test_ingest_writes_clean_and_quarantine_and_reruns_the_same(spark, scratch):
     folder = data_dir("odd")
     ledger = Ledger.from_folder(spark, folder)
     first = {r.table_name: r for r in Q.ingest_ledger(ledger, scratch).collect()}
-    clean = spark.read.parquet(f"{scratch}/clean/bills")
-    assert clean.columns == [f.name for f in SCHEMAS["bills"].fields]
-    assert clean.count() == first["bills"].kept
-    quarantined = spark.read.parquet(f"{scratch}/quarantine/settlements")
+    # The clean tables open as a ledger folder, checked against the declared schemas.
+    clean = Ledger.from_folder(spark, f"{scratch}/clean")
+    for name in Q.INGEST_TABLES:
+        table = clean.table(name)
+        assert table.columns == [f.name for f in SCHEMAS[name].fields]
+        assert table.count() == first[name].kept
+        assert table.distinct().count() == first[name].kept
+    quarantined = spark.read.parquet(f"{scratch}/quarantine/settlements.parquet")
     assert quarantined.count() == first["settlements"].quarantined
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     again = {r.table_name: r for r in Q.ingest_ledger(ledger, scratch).collect()}
     assert again == first
-    assert spark.read.parquet(f"{scratch}/clean/bills").count() == first["bills"].kept
+    assert Ledger.from_folder(spark, f"{scratch}/clean").table("bills").count() \
+        == first["bills"].kept
