@@ -46,8 +46,10 @@ def hours_crossed(start, end) -> Column:
 
 
 def parse_setting_date(text) -> Column:
-    """Read a setting as ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` after trimming; else NULL."""
-    value = F.trim(F.col(text) if isinstance(text, str) else text)
+    """Read a setting as ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` once surrounding white space
+    (spaces, tabs, line breaks) is trimmed; any other text gives NULL."""
+    raw = F.col(text) if isinstance(text, str) else text
+    value = F.regexp_replace(raw, r"^\s+|\s+$", "")
     full = F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
     day = F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))
     # Both patterns must match the whole text; a shorter form such as 2019/7/1 stays NULL.

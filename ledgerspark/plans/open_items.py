@@ -96,7 +96,8 @@ def outstanding_items(spark: SparkSession, source, side: str = "AR", as_of=None,
 
 def _open_items_sql(side: str, unapproved: bool = False) -> str:
     from ledgerspark.plans.rollforward import (EARMARKED_CASH_SQL, PENDING_APPLIED_BILL_SQL,
-                                               PENDING_APPLIED_INSTALMENT_SQL)
+                                               PENDING_APPLIED_INSTALMENT_SQL,
+                                               START_DATE_SHAPE_SQL, TRIMMED_SETTING_SQL)
     status = "doc_status <> 'Z'" if unapproved else "doc_status = 'C'"
     if unapproved:
         pend = (f"p_line AS ({PENDING_APPLIED_INSTALMENT_SQL}),\n"
@@ -132,9 +133,8 @@ unap AS (SELECT side, kind, bill_id, CAST(SUM(amount - written_off) AS DECIMAL(2
          FROM cash_lines WHERE purpose_id IN (SELECT purpose_id FROM purposes WHERE party_managed)
          GROUP BY side, kind, bill_id),
 starts AS (SELECT org_id, category,
-                  CASE WHEN regexp_full_match(trim(setting_value),
-                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
-                       THEN TRY_CAST(trim(setting_value) AS TIMESTAMP) END AS start_date
+                  CASE WHEN regexp_full_match({TRIMMED_SETTING_SQL}, {START_DATE_SHAPE_SQL})
+                       THEN TRY_CAST({TRIMMED_SETTING_SQL} AS TIMESTAMP) END AS start_date
            FROM org_settings WHERE setting_key = category || 'StartDate'
            AND category IN ('AR', 'AP')),
 inv AS (

@@ -136,11 +136,15 @@ JOIN cash_links l ON l.side = b.side AND l.cash_kind = b.kind AND l.cash_bill_id
 GROUP BY b.side, b.kind, b.bill_id
 """
 
-ORG_START_DATES_SQL = """
+# A setting's text with surrounding white space removed, and the two shapes a start date may
+# take, in DuckDB's SQL.
+TRIMMED_SETTING_SQL = r"regexp_replace(setting_value, '^\s+|\s+$', '', 'g')"
+START_DATE_SHAPE_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?'"
+
+ORG_START_DATES_SQL = f"""
 SELECT org_id, category, setting_value,
-       CASE WHEN regexp_full_match(trim(setting_value),
-                                   '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
-            THEN TRY_CAST(trim(setting_value) AS TIMESTAMP) END AS start_date,
+       CASE WHEN regexp_full_match({TRIMMED_SETTING_SQL}, {START_DATE_SHAPE_SQL})
+            THEN TRY_CAST({TRIMMED_SETTING_SQL} AS TIMESTAMP) END AS start_date,
        start_date IS NOT NULL AS valid
 FROM org_settings
 WHERE (setting_key = 'ARStartDate' AND category = 'AR')
