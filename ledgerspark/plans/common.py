@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.session import job_dir
 from ledgerspark.sources.ledger import Ledger, load_ledger
+from ledgerspark.sources.sinks import write_report
 from ledgerspark.sources.tables import source_tag
 
 # Report date the jobs use when the caller gives none.
@@ -47,5 +48,4 @@ def publish(df: DataFrame, spark: SparkSession, name: str, target: str | None =
     """
     base = target or job_dir(spark, name)
     path = os.path.join(base, partition) if partition else base
-    df.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    return write_report(df, path, fmt=fmt)

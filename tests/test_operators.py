@@ -16,6 +16,7 @@ from ledgerspark.operators import filters as FL
 from ledgerspark.operators import quality as Q
 from ledgerspark.sources.ledger import Ledger, SchemaMismatch, check_schema, read_extract
 from ledgerspark.sources.schemas import SCHEMAS
+from ledgerspark.sources.sinks import write_report
 from ledgerspark.spec import Band, validate_bands
 from tests.conftest import data_dir
 
@@ -182,3 +183,22 @@ def test_ingest_writes_clean_and_quarantine_and_reruns_the_same(spark, scratch):
     assert again == first
     assert Ledger.from_folder(spark, f"{scratch}/clean").table("bills").count() \
         == first["bills"].kept
+
+
+def test_write_report_round_trips_to_folders_and_tables(spark, scratch):
+    rows = [(1, "AR", Decimal("1.5000000000"), "2024-06-30"),
+            (2, "AP", None, "2024-06-30"),
+            (3, "AR", Decimal("-2.2500000000"), "2024-07-31")]
+    df = spark.createDataFrame(rows, "id bigint, side string, balance decimal(23,10), "
+                                     "as_of string")
+    folder = write_report(df, f"{scratch}/report")
+    assert sorted(folder.collect()) == sorted(df.collect())
+    table = write_report(df, "report_round_trip", as_table=True)
+    assert sorted(table.collect()) == sorted(df.collect())
+    # Rewriting one report date replaces that partition only.
+    write_report(df, f"{scratch}/dated", partition_by=["as_of"])
+    again = df.where(F.col("as_of") == "2024-07-31").withColumn(
+        "balance", F.lit(Decimal("9.0000000000")).cast("decimal(23,10)"))
+    stored = write_report(again, f"{scratch}/dated", partition_by=["as_of"])
+    got = sorted((r.id, r.balance) for r in stored.collect())
+    assert got == [(1, Decimal("1.5000000000")), (2, None), (3, Decimal("9.0000000000"))]
