@@ -331,3 +331,40 @@ SELECT kind, bill_id, line_id, age_days, band, balance,
             AS DECIMAL(23,10)) AS band3_interest
 FROM banded
 """
+
+
+def _detail_sql(side: str) -> str:
+    bands = []
+    for i, rate in enumerate(("0.01", "0.02", "0.03", "0.05"), start=1):
+        bands.append(f"""
+       CASE WHEN a.band = {i} THEN a.balance END AS band{i}_balance,
+       CASE WHEN a.band = {i} THEN a.balance_base END AS band{i}_balance_base,
+       CAST({rate} AS DECIMAL(14,10)) AS band{i}_rate,
+       CAST(CAST({rate} AS DECIMAL(14,10)) * CASE WHEN a.band = {i} THEN a.balance END
+            AS DECIMAL(23,10)) AS band{i}_interest""")
+    pay_org = "po.name" if side == "AR" else "COALESCE(po.name, ' ')"
+    return f"""
+SELECT a.kind, a.bill_id, a.line_id, a.bill_no, bt.name AS bill_type_name, a.bill_date,
+       a.due_date, pn.name AS party_name, cn.name AS currency_name,
+       COALESCE(c.places, 2) AS places, so.name AS settle_org_name, {pay_org} AS pay_org_name,
+       CASE WHEN a.kind = 'other' THEN ' ' ELSE COALESCE(dn.name, ' ') END AS dept_name,
+       a.age_days, a.balance, a.balance_base,{','.join(bands)}
+FROM ({_aged_sql(side)}) a
+LEFT JOIN display_names bt ON bt.locale = 2052 AND bt.dimension = 'bill_type'
+     AND bt.id = a.bill_type_id
+LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
+     AND pn.id = CAST(a.party_id AS VARCHAR)
+LEFT JOIN display_names cn ON cn.locale = 2052 AND cn.dimension = 'currency'
+     AND cn.id = CAST(a.currency_id AS VARCHAR)
+LEFT JOIN currencies c ON c.currency_id = a.currency_id
+LEFT JOIN display_names so ON so.locale = 2052 AND so.dimension = 'org'
+     AND so.id = CAST(a.settle_org_id AS VARCHAR)
+LEFT JOIN display_names po ON po.locale = 2052 AND po.dimension = 'org'
+     AND po.id = CAST(a.pay_org_id AS VARCHAR)
+LEFT JOIN display_names dn ON dn.locale = 2052 AND dn.dimension = 'department'
+     AND dn.id = CAST(a.dept_id AS VARCHAR)
+"""
+
+
+AR_AGING_DETAIL_SQL = _detail_sql("AR")
+AP_AGING_DETAIL_SQL = _detail_sql("AP")

@@ -140,7 +140,7 @@ starts AS (SELECT org_id, category,
 inv AS (
   SELECT l.side, 'invoice' AS kind, 1 AS kind_rank, l.bill_id, i.line_id, l.bill_no, l.bill_date,
          i.due_date, l.party_type, l.party_id, l.currency_id, l.base_currency_id,
-         l.settle_org_id, l.pay_org_id,
+         l.settle_org_id, l.pay_org_id, l.bill_type_id, l.dept_id,
          CAST(i.amount - {taken} AS DECIMAL(23,10)) AS balance,
          CAST(ROUND(i.amount_base - {taken} * l.fx_rate, 10) AS DECIMAL(23,10))
            AS balance_base
@@ -151,7 +151,7 @@ inv AS (
 oth AS (
   SELECT l.side, 'other' AS kind, 2 AS kind_rank, l.bill_id, CAST(NULL AS BIGINT) AS line_id,
          l.bill_no, l.bill_date, l.due_date, l.party_type, l.party_id, l.currency_id,
-         l.base_currency_id, l.settle_org_id, l.pay_org_id,
+         l.base_currency_id, l.settle_org_id, l.pay_org_id, l.bill_type_id, l.dept_id,
          CAST(l.amount - {taken} AS DECIMAL(23,10)) AS balance,
          CAST(ROUND(l.amount_base - {taken} * l.fx_rate, 10) AS DECIMAL(23,10))
            AS balance_base
@@ -173,7 +173,7 @@ csh0 AS (
 csh AS (
   SELECT side, kind, kind_rank, bill_id, CAST(NULL AS BIGINT) AS line_id, bill_no, bill_date,
          bill_date AS due_date, party_type, party_id, currency_id, base_currency_id,
-         settle_org_id, pay_org_id, bal AS balance,
+         settle_org_id, pay_org_id, bill_type_id, dept_id, bal AS balance,
          CAST(ROUND(bal * fx_rate, 10) AS DECIMAL(23,10)) AS balance_base
   FROM csh0)
 SELECT * FROM inv UNION ALL SELECT * FROM oth UNION ALL SELECT * FROM csh

@@ -46,6 +46,8 @@ CASES = {
     "aging_detail_where": (aging.aging_detail_where, aging.AGING_DETAIL_WHERE_SQL),
     "ar_aging_summary": (aging.ar_aging_summary, aging.AR_AGING_SUMMARY_SQL),
     "ap_aging_summary": (aging.ap_aging_summary, aging.AP_AGING_SUMMARY_SQL),
+    "ar_aging_detail": (aging.ar_aging_detail, aging.AR_AGING_DETAIL_SQL),
+    "ap_aging_detail": (aging.ap_aging_detail, aging.AP_AGING_DETAIL_SQL),
     "aging_summary_having": (aging.aging_summary_having, aging.AGING_SUMMARY_HAVING_SQL),
     "aging_summary_unapproved": (aging.aging_summary_unapproved,
                                  aging.AGING_SUMMARY_UNAPPROVED_SQL),
@@ -80,7 +82,7 @@ CASES = {
 }
 
 WRITERS = {"deliveries_current_merge", "delivery_credit_check", "ledger_ingest",
-           "ar_aging_summary", "ap_aging_summary"}
+           "ar_aging_summary", "ap_aging_summary", "ar_aging_detail", "ap_aging_detail"}
 
 
 @pytest.mark.parametrize("ledger", ["odd", "sf0.01"])
