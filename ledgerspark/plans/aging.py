@@ -333,7 +333,7 @@ FROM banded
 """
 
 
-def _detail_sql(side: str) -> str:
+def _detail_sql(side: str, extra: str = "") -> str:
     bands = []
     for i, rate in enumerate(("0.01", "0.02", "0.03", "0.05"), start=1):
         bands.append(f"""
@@ -348,7 +348,7 @@ SELECT a.kind, a.bill_id, a.line_id, a.bill_no, bt.name AS bill_type_name, a.bil
        a.due_date, pn.name AS party_name, cn.name AS currency_name,
        COALESCE(c.places, 2) AS places, so.name AS settle_org_name, {pay_org} AS pay_org_name,
        CASE WHEN a.kind = 'other' THEN ' ' ELSE COALESCE(dn.name, ' ') END AS dept_name,
-       a.age_days, a.balance, a.balance_base,{','.join(bands)}
+       a.age_days, a.balance, a.balance_base,{','.join(bands)}{extra}
 FROM ({_aged_sql(side)}) a
 LEFT JOIN display_names bt ON bt.locale = 2052 AND bt.dimension = 'bill_type'
      AND bt.id = a.bill_type_id
@@ -368,3 +368,90 @@ LEFT JOIN display_names dn ON dn.locale = 2052 AND dn.dimension = 'department'
 
 AR_AGING_DETAIL_SQL = _detail_sql("AR")
 AP_AGING_DETAIL_SQL = _detail_sql("AP")
+
+
+def _band_measures(parts) -> str:
+    return ",\n".join(f"       CAST(SUM(band{i}_{p}) AS DECIMAL(23,10)) AS band{i}_{p}"
+                       for i in range(1, 5) for p in parts)
+
+
+AGING_SUBTOTALS_SQL = f"""
+SELECT CAST(CASE WHEN GROUPING(currency_name, settle_org_name, pay_org_name, places) = 0 THEN 0
+                 WHEN GROUPING(party_name) = 0 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       party_name, currency_name, settle_org_name, pay_org_name, places,
+       CAST(SUM(balance) AS DECIMAL(23,10)) AS balance,
+       CAST(SUM(balance_base) AS DECIMAL(23,10)) AS balance_base,
+{_band_measures(("balance", "interest"))}
+FROM ({AR_AGING_SUMMARY_SQL})
+GROUP BY GROUPING SETS ((party_name, currency_name, settle_org_name, pay_org_name, places),
+                        (party_name), ())
+HAVING COUNT(*) > 0
+"""
+
+
+def _base_currency_summary_sql() -> str:
+    bands = ",\n".join(
+        f"       CAST(SUM(CASE WHEN a.band = {i} THEN a.balance END) AS DECIMAL(23,10))"
+        f" AS band{i}_balance" for i in range(1, 5))
+    return f"""
+SELECT pn.name AS party_name, cn.name AS currency_name, bn.name AS base_currency_name,
+       so.name AS settle_org_name, po.name AS pay_org_name, COALESCE(c.places, 2) AS places,
+       COALESCE(bc.places, 2) AS base_places,
+       CAST(SUM(a.balance) AS DECIMAL(23,10)) AS balance,
+       CAST(SUM(a.balance_base) AS DECIMAL(23,10)) AS balance_base,
+{bands}
+FROM ({AR_AGED_ITEMS_SQL}) a
+LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
+     AND pn.id = CAST(a.party_id AS VARCHAR)
+LEFT JOIN display_names cn ON cn.locale = 2052 AND cn.dimension = 'currency'
+     AND cn.id = CAST(a.currency_id AS VARCHAR)
+LEFT JOIN display_names bn ON bn.locale = 2052 AND bn.dimension = 'currency'
+     AND bn.id = CAST(a.base_currency_id AS VARCHAR)
+LEFT JOIN display_names so ON so.locale = 2052 AND so.dimension = 'org'
+     AND so.id = CAST(a.settle_org_id AS VARCHAR)
+LEFT JOIN display_names po ON po.locale = 2052 AND po.dimension = 'org'
+     AND po.id = CAST(a.pay_org_id AS VARCHAR)
+LEFT JOIN currencies c ON c.currency_id = a.currency_id
+LEFT JOIN currencies bc ON bc.currency_id = a.base_currency_id
+GROUP BY ALL
+"""
+
+
+AGING_SUMMARY_BASE_CURRENCY_SQL = _base_currency_summary_sql()
+
+NUMBERED_DETAIL_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY pn.name ASC NULLS FIRST, a.bill_date ASC NULLS FIRST,
+                                        a.kind_rank, a.bill_id, a.line_id ASC NULLS FIRST)
+            AS BIGINT) AS seq,
+       a.kind, a.bill_id, a.line_id, pn.name AS party_name, a.bill_date, a.balance
+FROM ({AR_AGED_ITEMS_SQL}) a
+LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
+     AND pn.id = CAST(a.party_id AS VARCHAR)
+"""
+
+
+def _rounded(column: str, places: str) -> str:
+    """A money column rounded half away from zero to a per-row number of places (0 to 10)."""
+    cases = " ".join(f"WHEN {n} THEN ROUND({column}, {n})" for n in range(11))
+    return f"CAST(CASE {places} {cases} ELSE {column} END AS DECIMAL(23,10))"
+
+
+def _rounding_sql() -> str:
+    cols = [_rounded("d.balance", "d.places") + " AS balance",
+            _rounded("d.balance_base", "COALESCE(bc.places, 2)") + " AS balance_base"]
+    for i in range(1, 5):
+        cols += [_rounded(f"d.band{i}_balance", "d.places") + f" AS band{i}_balance",
+                 _rounded(f"d.band{i}_balance_base", "COALESCE(bc.places, 2)")
+                 + f" AS band{i}_balance_base",
+                 f"d.band{i}_rate",
+                 _rounded(f"d.band{i}_interest", "d.places") + f" AS band{i}_interest"]
+    body = ",\n       ".join(cols)
+    return f"""
+SELECT d.kind, d.bill_id, d.line_id, d.places, COALESCE(bc.places, 2) AS base_places,
+       {body}
+FROM ({_detail_sql("AR", extra=", a.base_currency_id")}) d
+LEFT JOIN currencies bc ON bc.currency_id = d.base_currency_id
+"""
+
+
+AGING_ROUNDING_SQL = _rounding_sql()

@@ -158,3 +158,14 @@ JOIN (SELECT DISTINCT party_type, party_id, internal_org_id FROM parties) p
   ON p.party_type = b.party_type AND p.party_id = b.party_id
 WHERE p.internal_org_id = 0 AND b.account_system_id = 0
 """
+
+BILLS_IN_DEPARTMENT_SQL = """
+WITH wanted AS (SELECT COALESCE((SELECT name FROM display_names
+                                 WHERE dimension = 'department' AND id = '100005'
+                                   AND locale = 2052), ' ') AS name),
+b AS (SELECT DISTINCT side, kind, bill_id, dept_id FROM bills WHERE side = 'AR')
+SELECT b.side, b.kind, b.bill_id, b.dept_id
+FROM b LEFT JOIN display_names n ON n.dimension = 'department' AND n.locale = 2052
+                               AND n.id = CAST(b.dept_id AS VARCHAR)
+WHERE COALESCE(n.name, ' ') = (SELECT name FROM wanted)
+"""

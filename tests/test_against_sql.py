@@ -52,6 +52,12 @@ CASES = {
     "aging_summary_unapproved": (aging.aging_summary_unapproved,
                                  aging.AGING_SUMMARY_UNAPPROVED_SQL),
     "ap_aging_subtotals": (aging.ap_aging_subtotals, aging.AP_AGING_SUBTOTALS_SQL),
+    "aging_subtotals": (aging.aging_subtotals, aging.AGING_SUBTOTALS_SQL),
+    "aging_summary_base_currency": (aging.aging_summary_base_currency,
+                                    aging.AGING_SUMMARY_BASE_CURRENCY_SQL),
+    "numbered_detail": (aging.numbered_detail, aging.NUMBERED_DETAIL_SQL),
+    "aging_rounding": (aging.aging_rounding, aging.AGING_ROUNDING_SQL),
+    "bills_in_department": (scope.bills_in_department, scope.BILLS_IN_DEPARTMENT_SQL),
     "aging_detail_custom_bands": (aging.aging_detail_custom_bands,
                                   aging.AGING_DETAIL_CUSTOM_BANDS_SQL),
     "open_balance_by_currency": (views.open_balance_by_currency,
