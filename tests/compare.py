@@ -23,6 +23,10 @@ def duckdb_rows(folder: str, sql: str):
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, Decimal):
