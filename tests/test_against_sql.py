@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerspark.plans import aging, credit, enrichment, open_items, quality, rollforward, scope
-from ledgerspark.plans import views
+from ledgerspark.plans import history, views
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -42,6 +42,8 @@ CASES = {
     "open_items_ledger": (open_items.open_items_ledger, open_items.OPEN_ITEMS_LEDGER_SQL),
     "outstanding_items": (open_items.outstanding_items, open_items.OUTSTANDING_ITEMS_SQL),
     "age_items": (aging.age_items, aging.AGE_ITEMS_SQL),
+    "aging_month_end_history": (history.aging_month_end_history,
+                                history.AGING_MONTH_END_HISTORY_SQL),
     "band_interest": (aging.band_interest, aging.BAND_INTEREST_SQL),
     "aging_detail_where": (aging.aging_detail_where, aging.AGING_DETAIL_WHERE_SQL),
     "ar_aging_summary": (aging.ar_aging_summary, aging.AR_AGING_SUMMARY_SQL),
@@ -88,7 +90,8 @@ CASES = {
 }
 
 WRITERS = {"deliveries_current_merge", "delivery_credit_check", "ledger_ingest",
-           "ar_aging_summary", "ap_aging_summary", "ar_aging_detail", "ap_aging_detail"}
+           "ar_aging_summary", "ap_aging_summary", "ar_aging_detail", "ap_aging_detail",
+           "aging_month_end_history"}
 
 
 @pytest.mark.parametrize("ledger", ["odd", "sf0.01"])
