@@ -1,17 +1,41 @@
 """Display names, party numbers and currency places.
 
 Names are looked up by dimension, id as text and locale, exactly and with no fallback to
-another locale. The dimension tables are small next to the facts; Spark broadcasts them when
-its size estimate allows and falls back to a shuffle join otherwise, with runtime skew splitting
-for a party that holds a large share of the rows.
+another locale. The rows of each dimension are counted first (one job per names table): a
+lookup under the broadcast bound is broadcast, so the facts are not shuffled by a coarse key
+such as an organisation; a larger one (party names can grow with the data) is a shuffle join,
+with runtime skew splitting for a party that holds a large share of the rows.
 """
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.balances import unique_bills
+from ledgerspark.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+
+# Rows per (locale, dimension) of a names table, counted once per table and locale.
+_SIZES: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def dimension_sizes(names: DataFrame, locale: int) -> dict:
+    """Rows per dimension at ``locale``, counted in one job; one row per dimension returns.
+
+    Lookups are broadcast by these counts, so a report never shuffles its items by an
+    organisation, currency or department id, whatever Spark estimates for a filtered table.
+    """
+    cached = _SIZES.setdefault(names, {})
+    if locale not in cached:
+        rows = names.where(F.col("locale") == locale).groupBy("dimension").count().collect()
+        cached[locale] = {r["dimension"]: r["count"] for r in rows}
+    return cached[locale]
+
+
+def _sized(lookup: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
 
 
 def names_of(names: DataFrame, dimension: str, locale: int, id_alias: str,
@@ -25,7 +49,8 @@ def with_name(df: DataFrame, names: DataFrame, dimension: str, id_col: str, out:
               locale: int, as_text: bool = True) -> DataFrame:
     """Left-join one display name onto ``df`` by ``id_col``; missing names are NULL."""
     key = f"_{out}_id"
-    lookup = names_of(names, dimension, locale, key, out)
+    lookup = _sized(names_of(names, dimension, locale, key, out),
+                    dimension_sizes(names, locale).get(dimension, 0))
     left_key = df[id_col].cast("string") if as_text else df[id_col]
     return df.join(lookup, left_key == lookup[key], "left").drop(key)
 
@@ -46,6 +71,7 @@ def with_party(df: DataFrame, parties: DataFrame, names: DataFrame, locale: int
         pn = (names.where(F.col("locale") == locale)
               .select(F.col("dimension").alias("_pn_type"), F.col("id").alias("_pn_id"),
                       F.col("name").alias("party_name")))
+        pn = _sized(pn, sum(dimension_sizes(names, locale).values()))
         out = (out.join(pn, (out["party_type"] == pn["_pn_type"])
                         & (out["party_id"].cast("string") == pn["_pn_id"]), "left")
                .drop("_pn_type", "_pn_id"))
@@ -83,6 +109,7 @@ def with_currency(df: DataFrame, currencies: DataFrame, names: DataFrame,
     """Adds names and decimal places of the bill and base currencies; places default to 2."""
     out = with_name(df, names, "currency", "currency_id", "currency_name", locale)
     out = with_name(out, names, "currency", "base_currency_id", "base_currency_name", locale)
+    currencies = broadcast_if_small(currencies)
     places = currencies.select(F.col("currency_id").alias("_cur"), F.col("places").alias("_pl"))
     base = currencies.select(F.col("currency_id").alias("_bcur"),
                              F.col("places").alias("_bpl"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import cut_literal
+from ledgerspark.operators.sizing import broadcast_if_small
 
 
 def live_bills(bills: DataFrame, include_unapproved: bool = False) -> DataFrame:
@@ -108,8 +109,9 @@ def in_department(bills: DataFrame, names: DataFrame, department: str | None,
     """
     if department is None:
         return bills
-    dept = (names.where((F.col("dimension") == "department") & (F.col("locale") == locale))
-            .select(F.col("id").alias("_dept_text"), F.col("name").alias("_dept_name")))
+    dept = broadcast_if_small(
+        names.where((F.col("dimension") == "department") & (F.col("locale") == locale))
+        .select(F.col("id").alias("_dept_text"), F.col("name").alias("_dept_name")))
     joined = bills.join(dept, bills["dept_id"].cast("string") == dept["_dept_text"], "left")
     return (joined.where(F.coalesce(F.col("_dept_name"), F.lit(" ")) == department)
             .drop("_dept_text", "_dept_name"))

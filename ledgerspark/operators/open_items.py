@@ -28,6 +28,7 @@ from ledgerspark.functions.money import (minus_times_rate_rounded, money, times_
                                          zero_if_null)
 from ledgerspark.operators import balances as B
 from ledgerspark.operators.filters import dated_by, live_bills
+from ledgerspark.operators.sizing import broadcast_if_small
 from ledgerspark.spec import KIND_RANK
 
 # Header columns every open item carries from its bill, for names, scope and grouping.
@@ -60,11 +61,14 @@ def ledger_start_window(bills: DataFrame, org_settings: DataFrame) -> DataFrame:
     """Cash and refund bills inside their paying organisation's ledger start rule.
 
     Ordinary bills must be dated on or after the start, opening bills on or before it. No
-    readable start, or no paying organisation, drops the bill. Adds ``start_date``.
+    readable start, or no paying organisation, drops the bill. Adds ``start_date``. The start
+    dates (one row per organisation and ledger) are broadcast when small, so bills are never
+    shuffled by organisation.
     """
-    starts = (org_start_dates(org_settings).where(F.col("valid"))
-              .select(F.col("org_id").alias("_start_org"), F.col("category").alias("_start_side"),
-                      "start_date"))
+    starts = broadcast_if_small(
+        org_start_dates(org_settings).where(F.col("valid"))
+        .select(F.col("org_id").alias("_start_org"), F.col("category").alias("_start_side"),
+                "start_date"))
     cash = bills.where(F.col("kind").isin("cash", "refund"))
     joined = cash.join(starts, (cash["pay_org_id"] == starts["_start_org"])
                        & (cash["side"] == starts["_start_side"]), "inner")
@@ -158,10 +162,37 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
                           "is_opening", *[c for c in HEADER if c != "due_date"])
              .dropDuplicates(["side", "kind", "bill_id"]))
 
+    # Bill-level inputs are joined first, on the key the bills were freed of copies by, so
+    # they reuse that partitioning; instalments follow on the same key.
+    is_cash = kind.isin(cash_kinds) if cash_kinds else F.lit(False)
+    if cash_kinds:
+        starts = (org_start_dates(ledger.org_settings.where(F.col("category").isin(_sides(side))))
+                  .where(F.col("valid"))
+                  .select(F.col("org_id").alias("_st_org"), F.col("category").alias("_st_side"),
+                          "start_date"))
+        # One row per organisation and ledger: broadcast when small, so the bills are never
+        # shuffled by organisation.
+        starts = broadcast_if_small(starts)
+        items = items.join(starts, (items["pay_org_id"] == starts["_st_org"])
+                           & (items["side"] == starts["_st_side"]) & is_cash, "left")
+        inside = ((~F.col("is_opening") & (F.col("bill_date") >= F.col("start_date")))
+                  | (F.col("is_opening") & (F.col("bill_date") <= F.col("start_date"))))
+        items = items.where(~is_cash | F.coalesce(inside, F.lit(False)))
+        lines = ledger.cash_lines.where(_on_sides(side) & kind.isin(cash_kinds))
+        unapplied = B.unapplied_cash(lines, ledger.purposes).withColumn("_lines", F.lit(True))
+        items = items.join(unapplied, ["side", "kind", "bill_id"], "left")
+        items = items.where(~is_cash | F.col("_lines").isNotNull())
+    else:
+        items = items.withColumn("unapplied", F.lit(None).cast("decimal(23,10)"))
+
     is_invoice = kind == "invoice"
     if "invoice" in kinds:
+        # Every plan line belongs to an invoice. The kind is written as an expression of the
+        # line rather than a constant so that it stays a join key and the join keeps the bills'
+        # partitioning by (side, kind, bill_id).
+        line_kind = F.when(F.col("line_id").isNotNull(), F.lit("invoice"))
         lines = ledger.instalments.where(_on_sides(side)).select(
-            "side", F.lit("invoice").alias("kind"), "bill_id", "line_id",
+            "side", line_kind.alias("kind"), "bill_id", "line_id",
             F.col("due_date").alias("_line_due"), F.col("amount").alias("_line_amount"),
             F.col("amount_base").alias("_line_base"))
         only_invoices = kinds == ["invoice"]
@@ -179,24 +210,6 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
     else:
         items = items.withColumn("line_id", F.lit(None).cast("bigint"))
 
-    is_cash = kind.isin(cash_kinds) if cash_kinds else F.lit(False)
-    if cash_kinds:
-        starts = (org_start_dates(ledger.org_settings.where(F.col("category").isin(_sides(side))))
-                  .where(F.col("valid"))
-                  .select(F.col("org_id").alias("_st_org"), F.col("category").alias("_st_side"),
-                          "start_date"))
-        items = items.join(starts, (items["pay_org_id"] == starts["_st_org"])
-                           & (items["side"] == starts["_st_side"]) & is_cash, "left")
-        inside = ((~F.col("is_opening") & (F.col("bill_date") >= F.col("start_date")))
-                  | (F.col("is_opening") & (F.col("bill_date") <= F.col("start_date"))))
-        items = items.where(~is_cash | F.coalesce(inside, F.lit(False)))
-        lines = ledger.cash_lines.where(_on_sides(side) & kind.isin(cash_kinds))
-        unapplied = B.unapplied_cash(lines, ledger.purposes).withColumn("_lines", F.lit(True))
-        items = items.join(unapplied, ["side", "kind", "bill_id"], "left")
-        items = items.where(~is_cash | F.col("_lines").isNotNull())
-    else:
-        items = items.withColumn("unapplied", F.lit(None).cast("decimal(23,10)"))
-
     logs = ledger.settlements.where(_on_sides(side) & kind.isin(kinds))
     items = _join_by_item(items, B.dated_match_sums(logs, as_of), "matched")
     matched = zero_if_null("matched")

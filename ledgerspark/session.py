@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # A join may keep a side's hash partitioning on a subset of its keys (the other side is
+    # re-shuffled to match): open items are partitioned by bill once, and the per-item sums
+    # (keyed by bill and line) are moved to them instead of moving the items again.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
