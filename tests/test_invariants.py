@@ -165,3 +165,27 @@ def test_mirrored_ledgers_agree(spark, ledger):
     receivable = A.aging_summary(Ledger.from_frames(spark, frames), SPEC, "AR").collect()
     payable = A.aging_summary(Ledger.from_frames(spark, _mirror(frames)), SPEC, "AP").collect()
     assert receivable and as_bag(receivable) == as_bag(payable)
+
+
+def test_items_are_never_shuffled_by_a_coarse_key(spark):
+    """With broadcasts left to Spark's estimates switched off, as for tables too large to
+    estimate as small, the detail report still moves no rows by organisation, currency,
+    department, group, agent or bill type, and moves the bills once."""
+    ledger = load_ledger(spark, data_dir("sf0.01"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(A.aging_detail(ledger, SPEC, "AR"))
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    coarse = ("org_id", "currency_id", "dept_id", "group_id", "agent_id", "bill_type_id",
+              "_st_org", "_name_id", "_cur", "_bcur")
+    assert keys and not [k for k in keys if any(c in k for c in coarse)], keys
+    # Keyed by bill: the bills once (the dedup), the cash lines and the instalments.
+    by_bill = [k for k in keys
+               if re.sub(r"#\d+L?", "", k).rsplit(",", 1)[0] == "side, kind, bill_id"]
+    assert len(by_bill) == 3, keys
