@@ -187,6 +187,28 @@ def ap_aging_subtotals(spark: SparkSession, source, as_of=None, by=("party_name"
     return A.with_totals(report, A.SUMMARY_KEYS, by=by, interest=False, bands=spec.bands)
 
 
+# The scope of the scoped summary: three settlement organisations, party numbers from
+# CUST.00000100 to CUST.00000999 (no party type, so invoices skip the range), outside parties.
+SCOPE_ORGS = (100001, 100003, 100012)
+SCOPE_PARTIES = ("CUST.00000100", "CUST.00000999")
+
+
+def aging_summary_scoped(spark: SparkSession, source, as_of=None, settle_orgs=SCOPE_ORGS,
+                         party_from=SCOPE_PARTIES[0], party_to=SCOPE_PARTIES[1],
+                         external: bool = True, **kw) -> DataFrame:
+    """Receivables summary over the bills of a scope: listed settlement organisations that
+    exist, a range of party numbers, and outside parties without an accounting system.
+
+    The scope selects the report's bills; matches and pending cash still come from the whole
+    ledger, so a receipt outside the scope still settles an invoice inside it.
+    """
+    spec = _spec(as_of, settle_orgs=tuple(settle_orgs), party_from=party_from,
+                 party_to=party_to, external=external, **kw)
+    report = aging_summary_report(spark, source, spec, "AR")
+    return report.select(*A.SUMMARY_KEYS, "balance", "balance_base",
+                         *[f"band{i}_balance" for i in range(1, len(spec.bands) + 1)])
+
+
 # A caller's scheme: 45, 120 and 365 days with rising rates, the last band closed, so items
 # older than a year count in the balance but in no band.
 CUSTOM_BANDS = (Band("0-45", 45, Decimal("0.01")), Band("46-120", 120, Decimal("0.02")),
@@ -212,9 +234,9 @@ def aging_detail_custom_bands(spark: SparkSession, source, as_of=None, bands=CUS
 # age from the due date, bands 30/60/90/open at 0.01/0.02/0.03/0.05), over the extracts
 # registered as views. Tests compare the jobs with them.
 
-def _aged_sql(side: str, unapproved: bool = False) -> str:
+def _aged_sql(side: str, unapproved: bool = False, scope: str = "") -> str:
     from ledgerspark.plans.open_items import _open_items_sql
-    items = _open_items_sql(side, unapproved)
+    items = _open_items_sql(side, unapproved, scope)
     return f"""
 SELECT *, CASE WHEN age_days <= 30 THEN 1 WHEN age_days <= 60 THEN 2 WHEN age_days <= 90 THEN 3
                WHEN age_days IS NOT NULL THEN 4 END AS band
@@ -247,7 +269,7 @@ FROM ({AR_AGED_ITEMS_SQL}) WHERE balance > 1000
 """
 
 
-def _summary_sql(side: str, unapproved: bool = False) -> str:
+def _summary_sql(side: str, unapproved: bool = False, scope: str = "") -> str:
     bands = []
     for i, rate in enumerate(("0.01", "0.02", "0.03", "0.05"), start=1):
         bands.append(f"""
@@ -263,7 +285,7 @@ SELECT pn.name AS party_name, cn.name AS currency_name, so.name AS settle_org_na
        po.name AS pay_org_name, COALESCE(c.places, 2) AS places,
        CAST(SUM(a.balance) AS DECIMAL(23,10)) AS balance,
        CAST(SUM(a.balance_base) AS DECIMAL(23,10)) AS balance_base,{','.join(bands)}
-FROM ({_aged_sql(side, unapproved)}) a
+FROM ({_aged_sql(side, unapproved, scope)}) a
 LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
      AND pn.id = CAST(a.party_id AS VARCHAR)
 LEFT JOIN display_names cn ON cn.locale = 2052 AND cn.dimension = 'currency'
@@ -455,3 +477,21 @@ LEFT JOIN currencies bc ON bc.currency_id = d.base_currency_id
 
 
 AGING_ROUNDING_SQL = _rounding_sql()
+
+
+_SCOPE_SQL = f"""
+AND settle_org_id IN {SCOPE_ORGS}
+AND CAST(settle_org_id AS VARCHAR) IN (SELECT id FROM display_names WHERE dimension = 'org')
+AND (kind = 'invoice' OR EXISTS (
+      SELECT 1 FROM parties p WHERE p.party_type = b.party_type AND p.party_id = b.party_id
+      AND p.party_number >= '{SCOPE_PARTIES[0]}' AND p.party_number <= '{SCOPE_PARTIES[1]}'))
+AND account_system_id = 0
+AND EXISTS (SELECT 1 FROM parties p WHERE p.party_type = b.party_type
+            AND p.party_id = b.party_id AND p.internal_org_id = 0)
+"""
+
+AGING_SUMMARY_SCOPED_SQL = f"""
+SELECT party_name, currency_name, settle_org_name, pay_org_name, places, balance, balance_base,
+       band1_balance, band2_balance, band3_balance, band4_balance
+FROM ({_summary_sql("AR", scope=_SCOPE_SQL)})
+"""

@@ -94,7 +94,7 @@ def outstanding_items(spark: SparkSession, source, side: str = "AR", as_of=None,
 # 2024-07-01 00:00), over the extracts registered as views: approved bills only, or with
 # unapproved bills admitted and their pending and earmarked cash netted.
 
-def _open_items_sql(side: str, unapproved: bool = False) -> str:
+def _open_items_sql(side: str, unapproved: bool = False, scope: str = "") -> str:
     from ledgerspark.plans.rollforward import (EARMARKED_CASH_SQL, PENDING_APPLIED_BILL_SQL,
                                                PENDING_APPLIED_INSTALMENT_SQL,
                                                START_DATE_SHAPE_SQL, TRIMMED_SETTING_SQL)
@@ -119,7 +119,7 @@ WITH b AS (SELECT DISTINCT * FROM bills),
 st AS (SELECT DISTINCT * FROM settlements),
 {pend}
 live AS (SELECT * FROM b WHERE side = '{side}' AND cancel_status = 'A' AND {status}
-         AND bill_date < TIMESTAMP '2024-07-01'),
+         AND bill_date < TIMESTAMP '2024-07-01' {scope}),
 s_line AS (SELECT side, bill_id, line_id, CAST(SUM(amount) AS DECIMAL(23,10)) AS settled
            FROM st WHERE kind = 'invoice' AND report_date < TIMESTAMP '2024-07-01'
            AND source_date < TIMESTAMP '2024-07-01' GROUP BY side, bill_id, line_id),

@@ -55,6 +55,7 @@ CASES = {
                                  aging.AGING_SUMMARY_UNAPPROVED_SQL),
     "ap_aging_subtotals": (aging.ap_aging_subtotals, aging.AP_AGING_SUBTOTALS_SQL),
     "aging_subtotals": (aging.aging_subtotals, aging.AGING_SUBTOTALS_SQL),
+    "aging_summary_scoped": (aging.aging_summary_scoped, aging.AGING_SUMMARY_SCOPED_SQL),
     "aging_summary_base_currency": (aging.aging_summary_base_currency,
                                     aging.AGING_SUMMARY_BASE_CURRENCY_SQL),
     "numbered_detail": (aging.numbered_detail, aging.NUMBERED_DETAIL_SQL),
