@@ -153,6 +153,8 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
     whole ledger. Nothing is merged across kinds, so a bill id may occur under two kinds.
     """
     kinds = [k for k in KIND_RANK if k in kinds]
+    if not kinds:
+        raise ValueError(f"kinds must name at least one of {list(KIND_RANK)}")
     cash_kinds = [k for k in kinds if k in ("cash", "refund")]
     bills = ledger.bills if bills is None else bills
     kind = F.col("kind")

@@ -128,14 +128,10 @@ def aging_rounding(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
                           "balance_base", *A.band_names(spec.bands))
 
 
-def numbered_detail(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
-    """Receivables detail in report order (party name, bill date, kind, bill, line), numbered.
-
-    Strings order by code point, NULLs first.
-    """
+def _numbered(spark, source, side: str, as_of, keep_rank: bool, **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
     ledger = ledger_of(spark, source)
-    items = A.aged_items(ledger, "AR", spec)
+    items = A.aged_items(ledger, side, spec)
     items = A._apply_where(items, spec.where)
     named = E.with_party(items, ledger.parties, ledger.display_names, spec.locale,
                          number=False)
@@ -144,8 +140,22 @@ def numbered_detail(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in
              ("party_name", "bill_date", "kind_rank", "bill_id", "line_id")]
     numbered = A.number_rows(rows, order)
-    return numbered.select("seq", "kind", "bill_id", "line_id", "party_name", "bill_date",
-                           "balance")
+    shown = ["seq", "kind"] + (["kind_rank"] if keep_rank else [])
+    return numbered.select(*shown, "bill_id", "line_id", "party_name", "bill_date", "balance")
+
+
+def numbered_detail(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
+    """Receivables detail in report order (party name, bill date, kind, bill, line), numbered.
+
+    Strings order by code point, NULLs first.
+    """
+    return _numbered(spark, source, "AR", as_of, keep_rank=False, **kw)
+
+
+def ap_numbered_detail(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
+    """Payables detail in the same report order, numbered; the payables report also shows
+    each item's kind rank (invoice 1, sundry 2, payment 3, refund 4)."""
+    return _numbered(spark, source, "AP", as_of, keep_rank=True, **kw)
 
 
 def aging_detail_where(spark: SparkSession, source, as_of=None,
@@ -441,17 +451,23 @@ GROUP BY ALL
 
 AGING_SUMMARY_BASE_CURRENCY_SQL = _base_currency_summary_sql()
 
-NUMBERED_DETAIL_SQL = f"""
+def _numbered_sql(side: str, keep_rank: bool) -> str:
+    rank = "a.kind_rank, " if keep_rank else ""
+    return f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY pn.name ASC NULLS FIRST, a.bill_date ASC NULLS FIRST,
                                         a.kind_rank, a.bill_id, a.line_id ASC NULLS FIRST)
             AS BIGINT) AS seq,
-       a.kind, a.bill_id, a.line_id, pn.name AS party_name, a.bill_date, a.balance
-FROM ({AR_AGED_ITEMS_SQL}) a
+       a.kind, {rank}a.bill_id, a.line_id, pn.name AS party_name, a.bill_date, a.balance
+FROM ({_aged_sql(side)}) a
 LEFT JOIN display_names pn ON pn.locale = 2052 AND pn.dimension = a.party_type
      AND pn.id = CAST(a.party_id AS VARCHAR)
 """
 
 
+NUMBERED_DETAIL_SQL = _numbered_sql("AR", keep_rank=False)
+AP_NUMBERED_DETAIL_SQL = _numbered_sql("AP", keep_rank=True)
+
+
 def _rounded(column: str, places: str) -> str:
     """A money column rounded half away from zero to a per-row number of places (0 to 10)."""
     cases = " ".join(f"WHEN {n} THEN ROUND({column}, {n})" for n in range(11))

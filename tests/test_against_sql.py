@@ -59,6 +59,7 @@ CASES = {
     "aging_summary_base_currency": (aging.aging_summary_base_currency,
                                     aging.AGING_SUMMARY_BASE_CURRENCY_SQL),
     "numbered_detail": (aging.numbered_detail, aging.NUMBERED_DETAIL_SQL),
+    "ap_numbered_detail": (aging.ap_numbered_detail, aging.AP_NUMBERED_DETAIL_SQL),
     "aging_rounding": (aging.aging_rounding, aging.AGING_ROUNDING_SQL),
     "bills_in_department": (scope.bills_in_department, scope.BILLS_IN_DEPARTMENT_SQL),
     "aging_detail_custom_bands": (aging.aging_detail_custom_bands,
