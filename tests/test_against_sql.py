@@ -112,3 +112,35 @@ def test_open_items_with_unapproved_bills(spark, ledger, side):
     folder = data_dir(ledger)
     df = open_items.open_items_ledger(spark, folder, side=side, include_unapproved=True)
     assert_same_rows(df, folder, open_items.OPEN_ITEMS_LEDGER_UNAPPROVED_SQL[side])
+
+
+FILTERS = ["live_bills", "bills_dated_by", "bills_in_orgs", "bills_in_party_range",
+           "bills_in_currency", "bills_in_department", "settlement_scope_internal",
+           "settlement_scope_external"]
+
+
+def test_checks_are_not_vacuous(spark, scratch):
+    """Every compared job returns rows on the regular sample, and every bill filter keeps some
+    bills and drops others, so agreeing with the SQL says something."""
+    folder = data_dir("sf0.01")
+    bills = spark.read.parquet(f"{folder}/bills.parquet").select("side", "kind", "bill_id")
+    all_bills = bills.distinct().count()
+    empty = []
+    for name, (job, _) in sorted(CASES.items()):
+        df = (job(spark, folder, target=f"{scratch}/{name}") if name in WRITERS
+              else job(spark, folder))
+        rows = df.count()
+        if rows == 0:
+            empty.append(name)
+        if name in FILTERS:
+            assert 0 < rows < all_bills, (name, rows, all_bills)
+    # The alert's default window (24 to 72 hours before 2024-12-31 12:00) holds no bill in
+    # this sample; the larger sample is compared below.
+    assert empty in ([], ["stale_document_alert"]), empty
+
+
+def test_stale_alert_where_the_window_holds_bills(spark):
+    folder = data_dir("sf0.1")
+    df = quality.stale_document_alert(spark, folder)
+    assert df.count() > 0
+    assert_same_rows(df, folder, quality.STALE_DOCUMENT_ALERT_SQL)
