@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.balances import unique_bills
 from ledgerspark.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+from ledgerspark.sources.ledger import origin_of
 
-# Rows per (locale, dimension) of a names table, counted once per table and locale.
+# Rows per (locale, dimension) of a names table, counted once per table and locale; for an
+# extract read from a file, once per unchanged file.
 _SIZES: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+_SIZES_BY_ORIGIN: dict[tuple, dict] = {}
 
 
 def dimension_sizes(names: DataFrame, locale: int) -> dict:
@@ -27,7 +30,9 @@ def dimension_sizes(names: DataFrame, locale: int) -> dict:
     Lookups are broadcast by these counts, so a report never shuffles its items by an
     organisation, currency or department id, whatever Spark estimates for a filtered table.
     """
-    cached = _SIZES.setdefault(names, {})
+    origin = origin_of(names)
+    cached = (_SIZES_BY_ORIGIN.setdefault(origin, {}) if origin is not None
+              else _SIZES.setdefault(names, {}))
     if locale not in cached:
         rows = names.where(F.col("locale") == locale).groupBy("dimension").count().collect()
         cached[locale] = {r["dimension"]: r["count"] for r in rows}

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.sources.ledger import origin_of
+
 # Rows below which a lookup side is broadcast to every task instead of shuffled.
 BROADCAST_ROWS = 100_000
 
+# Whether an unchanged extract file (by its origin) is under a bound, once counted.
+_SMALL: dict[tuple, bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The count is one small job over the lookup side. Beyond the bound the join stays a shuffle
+    The count is one small job over the lookup side, made once per unchanged extract file when
+    ``df`` is one as read. Beyond the bound the join stays a shuffle
     join, which adaptive execution can still split when a key is skewed. Broadcasting a small
     side keyed by something as coarse as an organisation keeps the large side from being
     shuffled by that key, where a few keys would hold most rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    origin = origin_of(df)
+    key = (origin, max_rows)
+    if origin is not None and key in _SMALL:
+        small = _SMALL[key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if origin is not None:
+            _SMALL[key] = small
+    return F.broadcast(df) if small else df

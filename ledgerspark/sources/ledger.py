@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 # extract is read with its declared schema instead.
 _CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
 
+# The (path, format, modification time, length) each extract frame was read from, so facts
+# about an unchanged extract (such as row counts) can be reused across reads.
+_ORIGIN: "weakref.WeakKeyDictionary[DataFrame, tuple]" = weakref.WeakKeyDictionary()
+
+
+def origin_of(df: DataFrame):
+    """Where ``df`` was read from as an extract, with that file's signature; else None."""
+    return _ORIGIN.get(df)
+
 
 def _signature(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -57,10 +67,13 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parque
     if fmt in ("parquet", "orc"):
         signature = _signature(spark, path)
         if signature is not None and _CHECKED.get((path, fmt)) == signature:
-            return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
-        df = check_schema(name, spark.read.format(fmt).load(path))
+            df = spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
+        else:
+            df = check_schema(name, spark.read.format(fmt).load(path))
+            if signature is not None:
+                _CHECKED[(path, fmt)] = signature
         if signature is not None:
-            _CHECKED[(path, fmt)] = signature
+            _ORIGIN[df] = (path, fmt) + tuple(signature)
         return df
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
