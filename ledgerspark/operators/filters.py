@@ -111,7 +111,8 @@ def in_department(bills: DataFrame, names: DataFrame, department: str | None,
         return bills
     dept = broadcast_if_small(
         names.where((F.col("dimension") == "department") & (F.col("locale") == locale))
-        .select(F.col("id").alias("_dept_text"), F.col("name").alias("_dept_name")))
+        .select(F.col("id").alias("_dept_text"), F.col("name").alias("_dept_name")),
+        derived_from=(("department names", locale), names))
     joined = bills.join(dept, bills["dept_id"].cast("string") == dept["_dept_text"], "left")
     return (joined.where(F.coalesce(F.col("_dept_name"), F.lit(" ")) == department)
             .drop("_dept_text", "_dept_name"))

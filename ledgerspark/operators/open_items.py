@@ -68,7 +68,8 @@ def ledger_start_window(bills: DataFrame, org_settings: DataFrame) -> DataFrame:
     starts = broadcast_if_small(
         org_start_dates(org_settings).where(F.col("valid"))
         .select(F.col("org_id").alias("_start_org"), F.col("category").alias("_start_side"),
-                "start_date"))
+                "start_date"),
+        derived_from=(("start dates",), org_settings))
     cash = bills.where(F.col("kind").isin("cash", "refund"))
     joined = cash.join(starts, (cash["pay_org_id"] == starts["_start_org"])
                        & (cash["side"] == starts["_start_side"]), "inner")
@@ -174,7 +175,8 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
                           "start_date"))
         # One row per organisation and ledger: broadcast when small, so the bills are never
         # shuffled by organisation.
-        starts = broadcast_if_small(starts)
+        starts = broadcast_if_small(
+            starts, derived_from=(("start dates", tuple(_sides(side))), ledger.org_settings))
         items = items.join(starts, (items["pay_org_id"] == starts["_st_org"])
                            & (items["side"] == starts["_st_side"]) & is_cash, "left")
         inside = ((~F.col("is_opening") & (F.col("bill_date") >= F.col("start_date")))

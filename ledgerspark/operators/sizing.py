@@ -14,7 +14,30 @@ BROADCAST_ROWS = 100_000
 _SMALL: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, derived_from=None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    Counted once per unchanged extract file when ``df`` is an extract as read, or when it is
+    derived by a fixed rule from the extract ``derived_from`` (the rule's name is part of the
+    key, as ``(rule, extract frame)``).
+    """
+    if derived_from is not None:
+        rule, source = derived_from
+        origin = origin_of(source)
+        origin = None if origin is None else (rule,) + origin
+    else:
+        origin = origin_of(df)
+    key = (origin, max_rows)
+    if origin is not None and key in _SMALL:
+        return _SMALL[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if origin is not None:
+        _SMALL[key] = small
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+                       derived_from=None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
     The count is one small job over the lookup side, made once per unchanged extract file when
@@ -23,12 +46,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     side keyed by something as coarse as an organisation keeps the large side from being
     shuffled by that key, where a few keys would hold most rows.
     """
-    origin = origin_of(df)
-    key = (origin, max_rows)
-    if origin is not None and key in _SMALL:
-        small = _SMALL[key]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if origin is not None:
-            _SMALL[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, max_rows, derived_from) else df
