@@ -8,10 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A naive timestamp as a timestamp_ntz literal, exactly as written.
+
+    Built from text: a Python datetime literal would pass through the Python process's and the
+    session's time zones and move by their difference.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cut_literal(as_of: dt.date) -> Column:
     """Midnight after ``as_of`` as a timestamp_ntz literal; the whole last day lies before it."""
-    cut = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return F.lit(cut).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
 
 
 def before_cut(col, as_of: dt.date) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import hours_crossed
+from ledgerspark.functions.dates import hours_crossed, ntz_literal
 
 
 def stale_documents(docs: DataFrame, now: dt.datetime | None = None, min_hours: int = 24,
@@ -18,7 +18,7 @@ def stale_documents(docs: DataFrame, now: dt.datetime | None = None, min_hours:
     session's local time). The caller's ``where`` (a Column or SQL text) is combined by AND.
     A NULL modification time never matches. Adds ``hours``.
     """
-    now_col = (F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz"))
+    now_col = F.localtimestamp() if now is None else ntz_literal(now)
     out = docs.withColumn("hours", hours_crossed(F.col(modified), now_col))
     cond = F.col("hours").between(min_hours, max_hours)
     if where is not None:

@@ -202,3 +202,30 @@ def test_write_report_round_trips_to_folders_and_tables(spark, scratch):
     stored = write_report(again, f"{scratch}/dated", partition_by=["as_of"])
     got = sorted((r.id, r.balance) for r in stored.collect())
     assert got == [(1, Decimal("1.5000000000")), (2, None), (3, Decimal("9.0000000000"))]
+
+
+def test_report_cut_does_not_move_with_the_process_time_zone(tmp_path):
+    """The cut and the alert clock are naive timestamps; they stay as written when the Python
+    process runs in another zone than the session."""
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    script = tmp_path / "cut.py"
+    script.write_text(textwrap.dedent("""
+        import datetime as dt
+        from pyspark.sql import SparkSession
+        from ledgerspark.functions.dates import cut_literal, ntz_literal
+        spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+                 .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+        row = spark.range(1).select(cut_literal(dt.date(2024, 6, 30)).alias("cut"),
+                                    ntz_literal(dt.datetime(2024, 12, 31, 12)).alias("now")).first()
+        print(row.cut.isoformat(), row.now.isoformat())
+        spark.stop()
+    """))
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, TZ="America/New_York", PYTHONPATH=root)
+    out = subprocess.run([sys.executable, str(script)], env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert "2024-07-01T00:00:00 2024-12-31T12:00:00" in out.stdout, out.stderr[-2000:]
