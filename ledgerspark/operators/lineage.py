@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import money, zero_if_null
+from ledgerspark.operators.sizing import is_small
 
 
 def _hop(links: DataFrame, source_type: str, target_type: str, src: str, dst: str) -> DataFrame:
@@ -101,6 +102,9 @@ def contract_order_stamp(orders: DataFrame, sources: DataFrame,
              .select("conversion_id", F.col("_first.contract_id").alias("contract_id")))
     record = contracts.select(
         "contract_id", F.struct("contract_no", "cap", "credit_flag").alias("contract"))
+    # Many orders may come from one contract: broadcast the records when the contracts are few.
+    if is_small(contracts):
+        record = F.broadcast(record)
     stamped = orders.select("conversion_id", "order_id").join(first, "conversion_id", "left")
     return (stamped.join(record, "contract_id", "left")
             .select("conversion_id", "order_id", "contract_id", "contract"))
