@@ -34,8 +34,9 @@ def stale_document_alert(spark: SparkSession, source, now: dt.datetime | None =
 
     ``where`` is the caller's extra condition (SQL text or a Column), combined by AND.
     """
-    bills = unique_bills(ledger_of(spark, source).bills)
-    stale = D.stale_documents(bills, now, min_hours, max_hours, where)
+    # The window is applied to the raw bills and only the matches are freed of copies.
+    stale = unique_bills(D.stale_documents(ledger_of(spark, source).bills, now, min_hours,
+                                           max_hours, where))
     return stale.select("side", "kind", "bill_id", "bill_no", "doc_status", "modified_at",
                         "hours")
 

@@ -11,26 +11,30 @@ from ledgerspark.plans.common import as_date, ledger_of
 
 
 def _bills(spark, source) -> DataFrame:
-    return unique_bills(ledger_of(spark, source).bills)
+    return ledger_of(spark, source).bills
+
+
+# Each job filters the raw bills first and frees only the survivors of copies: copies agree in
+# every column, so the result is the same, and only the kept bills are shuffled.
 
 
 def live_bills(spark: SparkSession, source, include_unapproved: bool = False) -> DataFrame:
     """Bills not cancelled and approved (or merely not drafts with unapproved bills)."""
-    return (FL.live_bills(_bills(spark, source), include_unapproved)
+    return (unique_bills(FL.live_bills(_bills(spark, source), include_unapproved))
             .select("side", "kind", "bill_id", "doc_status"))
 
 
 def bills_dated_by(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Bills dated on or before ``as_of``, the whole day included."""
-    return (FL.dated_by(_bills(spark, source), as_date(as_of))
+    return (unique_bills(FL.dated_by(_bills(spark, source), as_date(as_of)))
             .select("side", "kind", "bill_id", "bill_date"))
 
 
 def bills_in_orgs(spark: SparkSession, source, settle_orgs=(100001, 100003, 100012)) -> DataFrame:
     """Bills of listed settlement organisations that exist; an empty list keeps all bills."""
     ledger = ledger_of(spark, source)
-    kept = FL.in_orgs(unique_bills(ledger.bills), ledger.display_names, settle_orgs)
-    return kept.select("side", "kind", "bill_id", "settle_org_id")
+    kept = FL.in_orgs(ledger.bills, ledger.display_names, settle_orgs)
+    return unique_bills(kept).select("side", "kind", "bill_id", "settle_org_id")
 
 
 def bills_in_affiliation(bills: DataFrame, affiliations: DataFrame, org_grants: DataFrame,
@@ -39,9 +43,8 @@ def bills_in_affiliation(bills: DataFrame, affiliations: DataFrame, org_grants:
 
     ``affiliations`` has (affiliation_id, root_org_id, org_id); ``org_grants`` has (org_id).
     """
-    kept = FL.in_affiliation(unique_bills(bills), affiliations, org_grants, affiliation_id,
-                             root_org)
-    return kept.select("side", "kind", "bill_id", "settle_org_id")
+    kept = FL.in_affiliation(bills, affiliations, org_grants, affiliation_id, root_org)
+    return unique_bills(kept).select("side", "kind", "bill_id", "settle_org_id")
 
 
 def bills_in_party_range(spark: SparkSession, source, party_type: str | None = None,
@@ -49,14 +52,14 @@ def bills_in_party_range(spark: SparkSession, source, party_type: str | None = N
                          hi: str | None = "CUST.00000999") -> DataFrame:
     """Bills by party type and an inclusive range of party numbers, each optional."""
     ledger = ledger_of(spark, source)
-    numbered = FL.with_party_number(unique_bills(ledger.bills), ledger.parties)
-    return (FL.in_party_range(numbered, party_type, lo, hi)
+    numbered = FL.with_party_number(ledger.bills, ledger.parties)
+    return (unique_bills(FL.in_party_range(numbered, party_type, lo, hi))
             .select("side", "kind", "bill_id", "party_number"))
 
 
 def bills_in_currency(spark: SparkSession, source, currency_id: int | None = 2) -> DataFrame:
     """Bills in one currency; ``None`` keeps all."""
-    return (FL.in_currency(_bills(spark, source), currency_id)
+    return (unique_bills(FL.in_currency(_bills(spark, source), currency_id))
             .select("side", "kind", "bill_id", "currency_id"))
 
 
@@ -80,24 +83,24 @@ def bills_in_department(spark: SparkSession, source, department: str | None = No
         department = department_name(spark, ledger, dept_id, locale)
         if department is None:
             department = " "
-    bills = unique_bills(ledger.bills).where(F.col("side") == "AR")
-    return (FL.in_department(bills, ledger.display_names, department, locale)
+    bills = ledger.bills.where(F.col("side") == "AR")
+    return (unique_bills(FL.in_department(bills, ledger.display_names, department, locale))
             .select("side", "kind", "bill_id", "dept_id"))
 
 
 def settlement_scope_internal(spark: SparkSession, source, account_system: int = 1) -> DataFrame:
     """Bills with an intercompany party inside the chosen accounting system (or none)."""
     ledger = ledger_of(spark, source)
-    kept = FL.in_settlement_scope(unique_bills(ledger.bills), ledger.parties, internal=True,
+    kept = FL.in_settlement_scope(ledger.bills, ledger.parties, internal=True,
                                   account_system=account_system, keep_org="internal_org_id")
-    return kept.select("side", "kind", "bill_id", "internal_org_id")
+    return unique_bills(kept).select("side", "kind", "bill_id", "internal_org_id")
 
 
 def settlement_scope_external(spark: SparkSession, source) -> DataFrame:
     """Bills with an outside party and no accounting system."""
     ledger = ledger_of(spark, source)
-    kept = FL.in_settlement_scope(unique_bills(ledger.bills), ledger.parties, external=True)
-    return kept.select("side", "kind", "bill_id")
+    kept = FL.in_settlement_scope(ledger.bills, ledger.parties, external=True)
+    return unique_bills(kept).select("side", "kind", "bill_id")
 
 
 def permitted_receivables(bills: DataFrame, party_grants: DataFrame | None) -> DataFrame:
@@ -105,8 +108,8 @@ def permitted_receivables(bills: DataFrame, party_grants: DataFrame | None) -> D
 
     ``None`` means no access rules: every receivable bill passes.
     """
-    ar = unique_bills(bills).where(F.col("side") == "AR")
-    return FL.permitted_parties(ar, party_grants).select("side", "kind", "bill_id")
+    ar = bills.where(F.col("side") == "AR")
+    return unique_bills(FL.permitted_parties(ar, party_grants)).select("side", "kind", "bill_id")
 
 
 
