@@ -58,8 +58,8 @@ def lineage_closure(line_links: DataFrame, origin_type: str = "contract") -> Dat
     Breadth-first: each round joins the newly reached lines to the links and keeps the pairs
     not seen before. There are finitely many (line, origin) pairs and each round adds only new
     ones, so the loop ends, cycles included, when a round adds nothing; there is no limit on
-    the number of hops. Every few rounds the result is checkpointed to keep the plan short. Columns: line_type, line_id,
-    origin_line_id, hops (the fewest hops from that origin).
+    the number of hops. Every few rounds the result is checkpointed to keep the plan short.
+    Columns: line_type, line_id, origin_line_id, hops (the fewest hops from that origin).
     """
     from ledgerspark.session import shared_dir
     shared_dir(line_links.sparkSession)
