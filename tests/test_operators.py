@@ -229,3 +229,23 @@ def test_report_cut_does_not_move_with_the_process_time_zone(tmp_path):
     out = subprocess.run([sys.executable, str(script)], env=env, capture_output=True, text=True,
                          timeout=300)
     assert "2024-07-01T00:00:00 2024-12-31T12:00:00" in out.stdout, out.stderr[-2000:]
+
+
+def test_lookups_are_broadcast_only_under_their_counted_size(spark):
+    from ledgerspark.operators.sizing import broadcast_if_small, is_small
+
+    lookup = spark.range(10).withColumnRenamed("id", "key")
+    facts = spark.range(1000).withColumn("key", F.col("id") % 10)
+    assert is_small(lookup, max_rows=10) and not is_small(lookup, max_rows=9)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = facts.join(broadcast_if_small(lookup, max_rows=10), "key")
+        large = facts.join(broadcast_if_small(lookup, max_rows=9), "key")
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
+    assert small.count() == large.count() == 1000
