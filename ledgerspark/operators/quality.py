@@ -23,8 +23,17 @@ def _orphans(rows: DataFrame, keys: DataFrame, left_on, right_on) -> DataFrame:
     return rows.join(keys, cond, "left_anti")
 
 
-def _count_row(df: DataFrame, table: str, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+def _orphan_count(rows: DataFrame, keys: DataFrame, left_on, right_on, table: str,
+                  column: str) -> DataFrame:
+    """Rows of ``rows`` whose reference ``left_on`` matches no ``right_on`` in ``keys``, counted.
+
+    Rows are first counted per reference, combined on the map side, so a reference shared by a
+    great many rows is one row in the anti join, not a skewed join partition.
+    """
+    per_ref = rows.groupBy(*left_on).agg(F.count(F.lit(1)).alias("_n"))
+    missing = _orphans(per_ref, keys, left_on, right_on)
+    total = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
+    return missing.agg(total.alias("orphan_rows")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "orphan_rows")
 
 
@@ -37,28 +46,24 @@ def ledger_orphans(ledger) -> DataFrame:
     all_keys = _bill_keys(bills)
     invoices = _bill_keys(bills, ["invoice"], with_kind=False)
     checks = [
-        _count_row(_orphans(ledger.instalments.distinct(), invoices, ["side", "bill_id"],
-                            ["side", "bill_id"]), "instalments", "bill_id"),
-        _count_row(_orphans(ledger.cash_lines.distinct(), all_keys,
-                            ["side", "kind", "bill_id"], ["side", "kind", "bill_id"]),
-                   "cash_lines", "bill_id"),
-        _count_row(_orphans(ledger.unique("settlements"), all_keys,
-                            ["side", "kind", "bill_id"], ["side", "kind", "bill_id"]),
-                   "settlements", "bill_id"),
-        _count_row(_orphans(ledger.cash_links.distinct(), all_keys,
-                            ["side", "cash_kind", "cash_bill_id"], ["side", "kind", "bill_id"]),
-                   "cash_links", "cash_bill_id"),
-        _count_row(_orphans(ledger.cash_links.distinct(), all_keys,
-                            ["side", "target_kind", "target_bill_id"],
-                            ["side", "kind", "bill_id"]),
-                   "cash_links", "target_bill_id"),
-        _count_row(_orphans(bills, ledger.parties.select("party_type", "party_id").distinct(),
-                            ["party_type", "party_id"], ["party_type", "party_id"]),
-                   "bills", "party_id"),
-        _count_row(_orphans(ledger.unique("deliveries").where(F.col("contract_id").isNotNull()),
-                            ledger.contracts.select("contract_id").distinct(),
-                            ["contract_id"], ["contract_id"]),
-                   "deliveries", "contract_id"),
+        _orphan_count(ledger.instalments.distinct(), invoices, ["side", "bill_id"],
+                      ["side", "bill_id"], "instalments", "bill_id"),
+        _orphan_count(ledger.cash_lines.distinct(), all_keys, ["side", "kind", "bill_id"],
+                      ["side", "kind", "bill_id"], "cash_lines", "bill_id"),
+        _orphan_count(ledger.unique("settlements"), all_keys, ["side", "kind", "bill_id"],
+                      ["side", "kind", "bill_id"], "settlements", "bill_id"),
+        _orphan_count(ledger.cash_links.distinct(), all_keys,
+                      ["side", "cash_kind", "cash_bill_id"], ["side", "kind", "bill_id"],
+                      "cash_links", "cash_bill_id"),
+        _orphan_count(ledger.cash_links.distinct(), all_keys,
+                      ["side", "target_kind", "target_bill_id"], ["side", "kind", "bill_id"],
+                      "cash_links", "target_bill_id"),
+        _orphan_count(bills, ledger.parties.select("party_type", "party_id").distinct(),
+                      ["party_type", "party_id"], ["party_type", "party_id"], "bills",
+                      "party_id"),
+        _orphan_count(ledger.unique("deliveries").where(F.col("contract_id").isNotNull()),
+                      ledger.contracts.select("contract_id").distinct(), ["contract_id"],
+                      ["contract_id"], "deliveries", "contract_id"),
     ]
     return reduce(DataFrame.unionByName, checks)
 
