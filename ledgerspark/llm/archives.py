@@ -64,8 +64,8 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, id_col: st
                                F.sha1(text_bytes("html")).alias("digest"))
                    .where(F.col("size") >= min_payload))
     first = F.min(F.struct(F.col("page_id").isNull().alias("none"), "page_id", "row_id", "url"))
-    originals = (heads.groupBy("digest").agg(first.alias("first"), F.count("*").alias("times"))
-                 .where("times > 1"))
+    originals = stored(heads.groupBy("digest").agg(first.alias("first"), F.count("*").alias("times"))
+                       .where("times > 1"))
     revisits = (heads.join(originals, "digest").where("row_id <> first.row_id")
                 .select("row_id", F.col("first.row_id").alias("original"),
                         F.col("first.url").alias("original_url")))

@@ -47,7 +47,12 @@ def prepare(spark: SparkSession) -> None:
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, which a lost executor
-    does not take along."""
+    does not take along.
+
+    Sums are stored before they are joined back to the rows they were made of: adaptive
+    execution can then split a key that very many rows share, which it cannot while the sums
+    are part of the join's own stage.
+    """
     prepare(df.sparkSession)
     return df.checkpoint(eager=True)
 

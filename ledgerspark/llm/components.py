@@ -10,7 +10,7 @@ from ledgerspark.llm.common import stored
 
 def _attached(links: DataFrame) -> DataFrame:
     """``links`` (node, other) with ``low``, the smallest of the node and its neighbours."""
-    lows = links.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+    lows = stored(links.groupBy("node").agg(F.least("node", F.min("other")).alias("low")))
     return links.join(lows, "node")
 
 

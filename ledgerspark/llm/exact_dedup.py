@@ -67,9 +67,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = _identities(rows, block_bytes)
     hashed = stored(rows.select("row_id", "doc_id", F.sha2("text", 256).alias("text_sha256")))
     members = stored(hashed.select("row_id", "doc_id").join(named, "row_id"))
-    groups = (members.groupBy("level", "name")
-              .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("best"))
-              .where("group_size > 1"))
+    groups = stored(members.groupBy("level", "name")
+                    .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_id")).alias("best"))
+                    .where("group_size > 1"))
     copies = members.join(groups, ["level", "name"]).select("row_id", "group_size", "best")
     return (hashed.join(copies, "row_id", "left")
             .select("row_id", "doc_id",

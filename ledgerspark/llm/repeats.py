@@ -125,7 +125,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
 
     found = rows.select("row_id", "text").mapInArrow(
         anchored, "row_id long, anchor long, content long, start long, length long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+                   .select("anchor"))
     found = stored(found.join(again, "anchor", "left_semi"))
 
     # One of each set of equal segments is read from the text it lies in.
