@@ -26,10 +26,11 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 def _named(parts: DataFrame, keys: list[str]) -> DataFrame:
     """(row_id, n, place, name) of the documents all of whose parts occur more than once.
 
-    Names count the repeated parts in sorted order, so equal parts, and only those, share one.
+    Grouping leaves each repeated part in one partition once; sorted there, the parts are
+    numbered, so equal parts, and only those, share a name.
     """
     repeated = parts.groupBy(*keys).agg(F.count("*").alias("times")).where("times > 1")
-    names = stored(repeated.select(*keys).orderBy(*keys)
+    names = stored(repeated.select(*keys).sortWithinPartitions(*keys)
                    .withColumn("name", F.monotonically_increasing_id()))
     found = stored(parts.join(names, keys).select("row_id", "n", "place", "name"))
     whole = found.groupBy("row_id").agg(F.count("*").alias("named"), F.first("n").alias("n"))
