@@ -16,8 +16,8 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words and stems remembered per worker process; a memory is emptied when full.
-MAX_WORDS = 400_000
-MAX_STEMS = 900_000
+MAX_WORDS = 700_000
+MAX_STEMS = 1_500_000
 # Characters of text whose words are held apart at a time.
 CHUNK_CHARS = 1 << 20
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
