@@ -43,8 +43,8 @@ def sainte_lague(votes, seats: int) -> np.ndarray:
             high = middle
         if high - low <= 1e-15 * high:
             break
-    out = given(low)
-    for _ in range(int(seats - out.sum())):  # fewer than there are parties: quotients that tie
+    out = given(low * (1 - 1e-12))  # just short of quotients that tie
+    for _ in range(int(seats - out.sum())):  # few: those ties
         out[int(np.argmax(votes / (2 * out + 1)))] += 1
     return out
 
