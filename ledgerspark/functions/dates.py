@@ -58,8 +58,6 @@ def parse_setting_date(text) -> Column:
     (spaces, tabs, line breaks) is trimmed; any other text gives NULL."""
     raw = F.col(text) if isinstance(text, str) else text
     value = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    full = F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
-    day = F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))
-    # Both patterns must match the whole text; a shorter form such as 2019/7/1 stays NULL.
+    # The whole text must have one of the two shapes: a shorter one such as 2019/7/1 stays NULL.
     shaped = value.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
-    return F.when(shaped, F.coalesce(full, day).cast("timestamp_ntz"))
+    return F.when(shaped, value.try_cast("timestamp_ntz"))

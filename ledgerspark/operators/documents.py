@@ -18,8 +18,14 @@ def stale_documents(docs: DataFrame, now: dt.datetime | None = None, min_hours:
     session's local time). The caller's ``where`` (a Column or SQL text) is combined by AND.
     A NULL modification time never matches. Adds ``hours``.
     """
-    now_col = F.localtimestamp() if now is None else ntz_literal(now)
-    out = docs.withColumn("hours", hours_crossed(F.col(modified), now_col))
+    if now is None:
+        now = docs.sparkSession.sql("SELECT CAST(localtimestamp() AS STRING)").first()[0]
+        now = dt.datetime.fromisoformat(now)
+    hour = now.replace(minute=0, second=0, microsecond=0)
+    # The same range as two bounds on the stored column, which a scan can skip files by.
+    cond = ((F.col(modified) >= ntz_literal(hour - dt.timedelta(hours=max_hours)))
+            & (F.col(modified) < ntz_literal(hour - dt.timedelta(hours=min_hours - 1))))
+    out = docs.where(cond).withColumn("hours", hours_crossed(F.col(modified), ntz_literal(now)))
     cond = F.col("hours").between(min_hours, max_hours)
     if where is not None:
         cond = cond & (F.expr(where) if isinstance(where, str) else where)

@@ -163,7 +163,8 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
     heads = dated_by(live_bills(heads, include_unapproved), as_of)
     items = (heads.select("side", "kind", "bill_id", "due_date", "amount", "amount_base",
                           "is_opening", *[c for c in HEADER if c != "due_date"])
-             .dropDuplicates(["side", "kind", "bill_id"]))
+             # Copies agree in every column: a distinct row is hashed, not sorted like a first row.
+             .repartition("side", "kind", "bill_id").distinct())
 
     # Bill-level inputs are joined first, on the key the bills were freed of copies by, so
     # they reuse that partitioning; instalments follow on the same key.

@@ -134,7 +134,7 @@ def ingest_ledger(ledger, target: str, tables=INGEST_TABLES) -> DataFrame:
     ``<target>/clean/<table>.parquet`` holds kept rows in the declared schema, so
     ``<target>/clean`` opens as a ledger folder for these tables;
     ``<target>/quarantine/<table>.parquet`` holds quarantined rows with their ``reason``.
-    Tables with a ledger side are partitioned by it, so a report of one side reads only its
+    Clean tables with a ledger side are partitioned by it, so a report of one side reads only its
     files. Each table's distinct rows are checkpointed once and both outputs and the counts
     read from that, so a rerun overwrites everything with the same result.
     """
@@ -146,10 +146,11 @@ def ingest_ledger(ledger, target: str, tables=INGEST_TABLES) -> DataFrame:
         by = ["side"] if "side" in cols else []
         flagged = ingest_table(ledger, name).checkpoint(eager=True)
         clean = flagged.where(F.col("reason").isNull()).select(*cols)
-        clean.write.mode("overwrite").partitionBy(*by) \
+        clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by) \
             .parquet(os.path.join(target, "clean", f"{name}.parquet"))
         quarantined = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
-        quarantined.write.mode("overwrite").partitionBy(*by) \
-            .parquet(os.path.join(target, "quarantine", f"{name}.parquet"))
+        # Not partitioned, so that a table without rows still has a file with its columns.
+        quarantined.write.mode("overwrite").parquet(
+            os.path.join(target, "quarantine", f"{name}.parquet"))
         counts.append(ingest_counts(flagged, name))
     return reduce(DataFrame.unionByName, counts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import aging as A
 from ledgerspark.operators import enrich as E
-from ledgerspark.plans.common import as_date, job_target, ledger_of, publish
+from ledgerspark.plans.common import as_date, ledger_of, publish
 from ledgerspark.spec import DEFAULT_BANDS, AgingSpec, Band
 
 # Columns of the detail report, before the four columns of each band.
@@ -58,7 +58,7 @@ def _summary_job(spark, source, side, as_of, target, **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
     report = aging_summary_report(spark, source, spec, side)
     name = f"{side.lower()}_aging_summary"
-    return publish(report, spark, name, target or job_target(spark, name, source),
+    return publish(report, spark, name, target,
                    partition=f"as_of={spec.as_of.isoformat()}")
 
 
@@ -66,7 +66,7 @@ def _detail_job(spark, source, side, as_of, target, **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
     report = aging_detail_report(spark, source, spec, side)
     name = f"{side.lower()}_aging_detail"
-    return publish(report, spark, name, target or job_target(spark, name, source),
+    return publish(report, spark, name, target,
                    partition=f"as_of={spec.as_of.isoformat()}")
 
 

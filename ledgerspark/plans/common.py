@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,10 @@ def publish(df: DataFrame, spark: SparkSession, name: str, target: str | None =
     """Writes ``df`` as a table and returns the table read back.
 
     ``partition`` names a sub-folder such as ``as_of=2024-06-30``: a rerun for the same
-    partition replaces only it. Reading the written files back gives callers a short plan
-    with no dependence on the inputs.
+    partition of a given ``target`` replaces only it. Without a target each run gets a folder
+    of its own, so runs with other parameters and results still in use stay whole. Reading the
+    written files back gives callers a short plan with no dependence on the inputs.
     """
-    base = target or job_dir(spark, name)
+    base = target or job_dir(spark, os.path.join(name, f"run-{uuid.uuid4().hex}"))
     path = os.path.join(base, partition) if partition else base
     return write_report(df, path, fmt=fmt)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +54,27 @@ def _signature(spark: SparkSession, path: str):
     if not fs.exists(hadoop_path):
         return None
     status = fs.getFileStatus(hadoop_path)
+    if status.isDirectory():  # its own time and length say nothing about the files below it
+        return None
     return status.getModificationTime(), status.getLen()
 
 
+def _read_merged(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """The extract with the types of all its files; files that disagree are a mismatch."""
+    try:
+        return spark.read.option("mergeSchema", "true").format(fmt).load(path)
+    except Exception as exc:
+        if "CANNOT_MERGE" in str(exc) or "merging schema" in str(exc):
+            raise SchemaMismatch(f"{path}: files differ in their types: {exc}") from exc
+        raise
+
+
 def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract ``<folder>/<name>.<fmt>`` and check it against its declared schema.
 
-    Parquet and ORC carry their own types, which are checked the first time an extract is read
-    and again whenever its modification time or length changes; text formats are read with
-    the declared schema directly.
+    Parquet and ORC carry their own types. Those of a single file are checked the first time it
+    is read and again whenever its modification time or length changes, those of a folder each
+    time. Text formats are read with the declared schema directly.
     """
     path = os.path.join(folder, f"{name}.{fmt}")
     if fmt in ("parquet", "orc"):
@@ -69,7 +82,7 @@ def read_extract(spark: SparkSession, folder: str, name: str, fmt: str = "parque
         if signature is not None and _CHECKED.get((path, fmt)) == signature:
             df = spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
         else:
-            df = check_schema(name, spark.read.format(fmt).load(path))
+            df = check_schema(name, _read_merged(spark, path, fmt))
             if signature is not None:
                 _CHECKED[(path, fmt)] = signature
         if signature is not None:
@@ -91,6 +104,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, loader):
         self.spark = spark
         self._loader = loader
+        self.tag = uuid.uuid4().hex  # names the tables built from this ledger
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
