@@ -30,7 +30,7 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, derived_from=None) -
     key = (origin, max_rows)
     if origin is not None and key in _SMALL:
         return _SMALL[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     if origin is not None:
         _SMALL[key] = small
     return small

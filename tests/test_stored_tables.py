@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import parse_setting_date
+from ledgerspark.operators import credit
 from ledgerspark.operators.documents import stale_documents
 from ledgerspark.operators.quality import ingest_ledger
 from ledgerspark.plans import aging
 from ledgerspark.sources.ledger import Ledger, SchemaMismatch, load_ledger, read_extract
-from ledgerspark.sources.tables import source_tag
+from ledgerspark.sources.tables import current_generation, newest_wins, read_keyed, source_tag, upsert
 from tests.conftest import data_dir
 
 
@@ -63,3 +64,46 @@ def test_alert_bounds_reach_the_scan(spark):
     bills = spark.read.parquet(os.path.join(data_dir("sf0.001"), "bills.parquet"))
     plan = stale_documents(bills, now=dt.datetime(2024, 12, 31, 12))._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(modified_at" in plan and "LessThan(modified_at" in plan
+
+
+def test_a_stopped_write_loses_nothing_and_small_batches_stay_small(spark, tmp_path):
+    target, newest = str(tmp_path / "table"), newest_wins(["id"], "version")
+    rows = lambda low, high, version: spark.range(low, high).select("id", F.lit(version).alias("version"))
+    state = lambda: {r.id: r.version for r in read_keyed(spark, target, newest).collect()}
+    upsert(spark, rows(0, 1000, 1), target, newest)
+    first = current_generation(spark, target)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("added=0/*")}
+    for _ in range(2):  # the second time as a replay
+        upsert(spark, rows(0, 2, 2), target, newest)
+        assert state() == {i: 2 if i < 2 else 1 for i in range(1000)}
+    assert before == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("added=0/*")}
+
+    # A new generation that stopped before it was complete is not read.
+    rows(0, 5, 9).write.parquet(f"{target}/generation-00000002-stopped/added=0")
+    (tmp_path / "table/generation-00000002-stopped/added=0/_SUCCESS").unlink()
+    assert current_generation(spark, target) == first and len(state()) == 1000
+
+    upsert(spark, rows(2, 900, 3), target, newest, fold_bytes=0)
+    upsert(spark, rows(2, 900, 3), target, newest, fold_bytes=0)
+    assert current_generation(spark, target) != first
+    assert state() == {i: 2 if i < 2 else 3 if i < 900 else 1 for i in range(1000)}
+
+
+def test_a_busy_contract_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(credit, "is_small", lambda lookup: False)
+    contracts = spark.range(100).selectExpr(
+        "id contract_id", "concat('C', id) contract_no", "cast(10 as decimal(23,10)) cap", "'1' credit_flag")
+    deliveries = spark.range(8000).selectExpr(
+        "id delivery_id", "if(id % 2 = 0, 7, id % 100) contract_id", "'A' doc_status",
+        "cast(id % 20 as decimal(23,10)) amount", "timestamp_ntz'2024-01-01' modified_at")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        checked = credit.delivery_credit_check(deliveries, contracts)
+        tasks = checked.groupBy(F.spark_partition_id()).count().collect()
+        assert checked.where("passed").count() == sum(i % 20 <= 10 for i in range(8000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r["count"] for r in tasks) < 8000 * 0.35
