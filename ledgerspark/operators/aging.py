@@ -18,6 +18,8 @@ from ledgerspark.functions.money import money, round_half_up_to_places
 from ledgerspark.operators import enrich as E
 from ledgerspark.operators import filters as FL
 from ledgerspark.operators.open_items import open_items
+from ledgerspark.operators.sizing import broadcast_if_small
+from ledgerspark.session import shared_dir
 from ledgerspark.spec import AgingSpec, Band, validate_bands
 
 RATE_TYPE = "decimal(14,10)"
@@ -92,12 +94,17 @@ def scoped_bills(ledger, spec: AgingSpec, side) -> DataFrame:
     if spec.party_type is not None or spec.party_from is not None or spec.party_to is not None:
         bills = FL.in_party_range(FL.with_party_number(bills, ledger.parties), spec.party_type,
                                   spec.party_from, spec.party_to).drop("party_number")
+    if spec.affiliation is not None:
+        bills = FL.in_affiliation(bills, ledger.affiliations, spec.org_grants, *spec.affiliation)
+    else:
+        bills = FL.in_granted_orgs(bills, spec.org_grants)
+    bills = FL.permitted_parties(bills, spec.party_grants)
     bills = FL.in_currency(bills, spec.currency_id)
     if spec.department is not None and side == "AR":
         bills = FL.in_department(bills, ledger.display_names, spec.department, spec.locale)
-    if spec.internal or spec.external:
+    if spec.internal or spec.external or not spec.multi_org:
         bills = FL.in_settlement_scope(bills, ledger.parties, spec.internal, spec.external,
-                                       spec.account_system)
+                                       spec.account_system, spec.multi_org)
     return bills
 
 
@@ -138,8 +145,8 @@ def aging_detail(ledger, spec: AgingSpec, side: str = "AR") -> DataFrame:
     named = E.with_currency(named, ledger.currencies, ledger.display_names, spec.locale)
     named = E.with_bill_names(named, ledger.display_names, spec.locale)
     base = named.select("side", "kind", "kind_rank", "bill_id", "line_id", "bill_no",
-                        "bill_date", "due_date", "party_type", "party_id", *DETAIL_NAMES,
-                        "age_days", "band", "balance", "balance_base")
+                        "bill_date", "due_date", "party_type", "party_id", "settle_org_id",
+                        *DETAIL_NAMES, "age_days", "band", "balance", "balance_base")
     return band_columns(base, spec.bands)
 
 
@@ -257,29 +264,40 @@ def round_to_currency(report: DataFrame, bands, places: str = "places",
     return out
 
 
-def number_rows(df: DataFrame, order_by, seq: str = "seq") -> DataFrame:
+def number_rows(df: DataFrame, order_by, seq: str = "seq", by=(),
+                totals: dict[str, str] | None = None) -> DataFrame:
     """Numbers rows 1, 2, 3 ... in the given order, without moving all rows to one task.
 
-    The rows are range-partitioned and sorted, tagged with their position inside their
-    partition, and checkpointed to the session's checkpoint folder so the order is fixed. The
-    per-partition counts (one row per partition) give each partition's offset. ``order_by`` must
-    be a total order for the numbering to be repeatable.
+    With ``by``, each group of these columns (never NULL) is numbered for itself, and however
+    many rows one group has, they are spread over tasks. ``totals`` (new column: money column)
+    adds running sums in the same order.
+
+    The rows are range-partitioned and sorted, tagged with their position, and checkpointed to
+    the session's checkpoint folder so the order is fixed. One row per partition and group gives
+    what lies before it. ``order_by`` must be a total order for the numbering to be repeatable.
     """
-    from ledgerspark.session import shared_dir
+    by, totals = list(by), totals or {}
     shared_dir(df.sparkSession)
-    tagged = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    fixed = tagged.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    with_part = fixed.withColumn("_part", part).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
-    counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, safe to number on one task and broadcast.
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = with_part.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    out = numbered.withColumn(seq, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-    return out.drop("_mid", "_part", "_pos", "_offset")
+    fixed = (df.orderBy(*by, *order_by).withColumn("_mid", F.monotonically_increasing_id())
+             .checkpoint(eager=True).withColumn("_part", F.shiftright("_mid", 33)))
+    sums = {f"_before_{new}": F.sum(old) for new, old in totals.items()}
+    parts = fixed.groupBy("_part", *by).agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_before"),
+        *[total.alias(name) for name, total in sums.items()])
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", *by, "_first", *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ["_before", *sums]])
+    # Without groups there is one row per partition, safe to broadcast uncounted.
+    offsets = broadcast_if_small(offsets) if by else F.broadcast(offsets)
+    here = (Window.partitionBy("_part", *by).orderBy("_mid")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for new, old in totals.items():
+        fixed = fixed.withColumn(new, F.coalesce(F.sum(old).over(here), F.lit(0)))
+    out = fixed.join(offsets, ["_part", *by])
+    for new in totals:
+        out = out.withColumn(new, money(F.col(new) + F.col(f"_before_{new}")))
+    place = F.col("_before") + F.col("_mid") - F.col("_first") + 1
+    return out.withColumn(seq, place.cast("bigint")).drop("_mid", "_part", "_first", "_before", *sums)
 
 
 def union_all(frames) -> DataFrame:

@@ -51,17 +51,27 @@ def in_orgs(bills: DataFrame, names: DataFrame, ids, column: str = "settle_org_i
     return listed.join(known, listed[column].cast("string") == known["_org_text"], "left_semi")
 
 
-def in_affiliation(bills: DataFrame, affiliations: DataFrame, org_grants: DataFrame,
+def in_granted_orgs(bills: DataFrame, org_grants: DataFrame | None,
+                    column: str = "settle_org_id") -> DataFrame:
+    """Bills of organisations the caller is granted; None means no access rules."""
+    if org_grants is None:
+        return bills
+    allowed = broadcast_if_small(org_grants.select(F.col("org_id").alias("_granted")).distinct())
+    return bills.join(allowed, bills[column] == allowed["_granted"], "left_semi")
+
+
+def in_affiliation(bills: DataFrame, affiliations: DataFrame, org_grants: DataFrame | None,
                    affiliation_id: int, root_org: int, column: str = "settle_org_id") -> DataFrame:
     """Bills of organisations under one affiliation root that the caller is also granted.
 
     ``affiliations`` has (affiliation_id, root_org_id, org_id) and ``org_grants`` (org_id). An
-    unknown affiliation or an empty intersection keeps nothing.
+    unknown affiliation or an empty intersection keeps nothing; None means no access rules.
     """
     members = (affiliations.where((F.col("affiliation_id") == affiliation_id)
                                   & (F.col("root_org_id") == root_org))
                .select("org_id"))
-    allowed = members.intersect(org_grants.select("org_id"))
+    allowed = members if org_grants is None else members.intersect(org_grants.select("org_id"))
+    allowed = broadcast_if_small(allowed)
     return bills.join(allowed, bills[column] == allowed["org_id"], "left_semi")
 
 

@@ -52,13 +52,15 @@ def committed_by_lineage(current: DataFrame, contracts: DataFrame, line_links: D
             .select("contract_id", zero_if_null("committed").alias("committed")))
 
 
-def lineage_closure(line_links: DataFrame, origin_type: str = "contract") -> DataFrame:
+def lineage_closure(line_links: DataFrame, origin_type: str = "contract",
+                    origins: DataFrame | None = None) -> DataFrame:
     """Every document line reachable from an ``origin_type`` line, through any number of hops.
 
     Breadth-first: each round joins the newly reached lines to the links and keeps the pairs
     not seen before. There are finitely many (line, origin) pairs and each round adds only new
     ones, so the loop ends, cycles included, when a round adds nothing; there is no limit on
-    the number of hops. Every few rounds the result is checkpointed to keep the plan short.
+    the number of hops. ``origins`` (line_id, origin_line_id) gives origin lines another id, such
+    as their document's, and leaves out lines it lacks. Every few rounds the result is checkpointed to keep the plan short.
     Columns: line_type, line_id, origin_line_id, hops (the fewest hops from that origin).
     """
     from ledgerspark.session import shared_dir
@@ -67,9 +69,12 @@ def lineage_closure(line_links: DataFrame, origin_type: str = "contract") -> Dat
         F.col("source_type").alias("_st"), F.col("source_line_id").alias("_sid"),
         F.col("target_type").alias("line_type"), F.col("target_line_id").alias("line_id")
     ).distinct()
-    frontier = (edges.where(F.col("_st") == origin_type)
-                .select("line_type", "line_id", F.col("_sid").alias("origin_line_id"),
-                        F.lit(1).alias("hops"))
+    starts = edges.where(F.col("_st") == origin_type)
+    if origins is None:
+        starts = starts.withColumn("origin_line_id", F.col("_sid"))
+    else:
+        starts = starts.join(origins.withColumnRenamed("line_id", "_sid"), "_sid")
+    frontier = (starts.select("line_type", "line_id", "origin_line_id", F.lit(1).alias("hops"))
                 .distinct()).checkpoint(eager=True)
     reached = frontier
     key = ["line_type", "line_id", "origin_line_id"]
@@ -108,3 +113,29 @@ def contract_order_stamp(orders: DataFrame, sources: DataFrame,
     stamped = orders.select("conversion_id", "order_id").join(first, "conversion_id", "left")
     return (stamped.join(record, "contract_id", "left")
             .select("conversion_id", "order_id", "contract_id", "contract"))
+
+
+def contract_audit(current: DataFrame, line_links: DataFrame) -> DataFrame:
+    """Each current delivery's stamped contract against the contracts its lines came from.
+
+    ``outcome``: ``none`` (no stamp, none traced), ``unstamped`` (only traced), ``untraced``
+    (only stamped), ``agrees``, ``several`` (the stamped one and others) or ``differs``.
+    Columns: delivery_id, contract_id, traced_contracts, outcome.
+    """
+    contracts = (line_links.where("source_type = 'contract' and contract_id is not null")
+                 .select(F.col("source_line_id").alias("line_id"),
+                         F.col("contract_id").alias("origin_line_id")).distinct())
+    lines = (line_links.where("target_type = 'delivery' and delivery_id is not null")
+             .select(F.col("target_line_id").alias("line_id"), "delivery_id").distinct())
+    traced = (lineage_closure(line_links, origins=contracts).where("line_type = 'delivery'")
+              .join(lines, "line_id").select("delivery_id", F.col("origin_line_id").alias("_from"))
+              .distinct())
+    stamp, number = F.col("contract_id"), F.col("traced_contracts")
+    found = (current.select("delivery_id", "contract_id").join(traced, "delivery_id", "left")
+             .groupBy("delivery_id", "contract_id")
+             .agg(F.count("_from").alias("traced_contracts"),
+                  F.coalesce(F.max(F.col("_from") == stamp), F.lit(False)).alias("_same")))
+    outcome = (F.when(stamp.isNull(), F.when(number == 0, "none").otherwise("unstamped"))
+               .when(number == 0, "untraced").when(~F.col("_same"), "differs")
+               .when(number == 1, "agrees").otherwise("several"))
+    return found.select("delivery_id", "contract_id", "traced_contracts", outcome.alias("outcome"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import aging as A
 from ledgerspark.operators import enrich as E
+from ledgerspark.operators.sizing import broadcast_if_small
 from ledgerspark.plans.common import as_date, ledger_of, publish
+from ledgerspark.session import job_dir
 from ledgerspark.spec import DEFAULT_BANDS, AgingSpec, Band
 
 # Columns of the detail report, before the four columns of each band.
@@ -48,10 +51,48 @@ def aging_summary_report(spark: SparkSession, source, spec: AgingSpec,
 
 
 def aging_detail_report(spark: SparkSession, source, spec: AgingSpec,
-                        side: str = "AR") -> DataFrame:
-    """The detail report of ``side`` for any :class:`AgingSpec`, not written anywhere."""
+                        side: str = "AR", columns=None) -> DataFrame:
+    """The detail report of ``side`` for any :class:`AgingSpec`, not written anywhere.
+
+    ``columns`` are those the caller wants to see; by default all.
+    """
     detail = A.aging_detail(ledger_of(spark, source), spec, side)
-    return detail.select(*DETAIL_COLUMNS, *A.band_names(spec.bands))
+    return detail.select(*(columns or DETAIL_COLUMNS + A.band_names(spec.bands)))
+
+
+# Columns of the users' reports, after the user and the row's number.
+USER_COLUMNS = ["kind", "bill_id", "line_id", "party_name", "currency_name", "bill_type_name",
+                "bill_no", "bill_date", "due_date", "balance", "band1_balance", "band2_balance",
+                "band3_balance", "band4_balance"]
+
+
+def report_order(order_by) -> list:
+    """Sort columns with the ties of every detail report after them: kind, bill and line."""
+    columns = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    return columns + [F.col(c).asc_nulls_first() for c in ("kind_rank", "bill_id", "line_id")]
+
+
+def ar_aging_user_reports(spark: SparkSession, source, as_of=None, affiliation=(1, 100001),
+                          account_system: int | None = 1, order_by=None, columns=USER_COLUMNS,
+                          target: str | None = None, **kw) -> DataFrame:
+    """The receivables detail report of every user at once, each in a folder of its own.
+
+    A user sees the items of granted parties in granted organisations of ``affiliation``. The
+    items are built once for all users; each user's rows are numbered in the order of
+    ``order_by`` (by default the earliest due first, then the largest balance).
+    """
+    ledger = ledger_of(spark, source)
+    spec = _spec(as_of, affiliation=affiliation, account_system=account_system, multi_org=False, **kw)
+    detail = A.aging_detail(ledger, spec, "AR")
+    parties = broadcast_if_small(ledger.party_grants.distinct())
+    orgs = broadcast_if_small(ledger.org_grants.withColumnRenamed("org_id", "settle_org_id"))
+    seen = (detail.join(parties, ["party_type", "party_id"])
+            .join(orgs, ["user_id", "settle_org_id"], "left_semi"))
+    order = report_order(order_by or ["due_date", F.col("balance").desc()])
+    report = A.number_rows(seen, order, by=["user_id"]).select("user_id", "seq", *columns)
+    path = target or job_dir(spark, f"ar_aging_user_reports/run-{uuid.uuid4().hex}")
+    report.write.mode("overwrite").partitionBy("user_id").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
 
 
 def _summary_job(spark, source, side, as_of, target, **kw) -> DataFrame:
@@ -128,7 +169,8 @@ def aging_rounding(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
                           "balance_base", *A.band_names(spec.bands))
 
 
-def _numbered(spark, source, side: str, as_of, keep_rank: bool, **kw) -> DataFrame:
+def _numbered(spark, source, side: str, as_of, keep_rank: bool,
+              order_by=("party_name", "bill_date"), **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
     ledger = ledger_of(spark, source)
     items = A.aged_items(ledger, side, spec)
@@ -137,9 +179,7 @@ def _numbered(spark, source, side: str, as_of, keep_rank: bool, **kw) -> DataFra
                          number=False)
     rows = named.select("kind", "kind_rank", "bill_id", "line_id", "party_name", "bill_date",
                         "balance")
-    order = [F.col(c).asc_nulls_first() for c in
-             ("party_name", "bill_date", "kind_rank", "bill_id", "line_id")]
-    numbered = A.number_rows(rows, order)
+    numbered = A.number_rows(rows, report_order(order_by))
     shown = ["seq", "kind"] + (["kind_rank"] if keep_rank else [])
     return numbered.select(*shown, "bill_id", "line_id", "party_name", "bill_date", "balance")
 
@@ -147,7 +187,7 @@ def _numbered(spark, source, side: str, as_of, keep_rank: bool, **kw) -> DataFra
 def numbered_detail(spark: SparkSession, source, as_of=None, **kw) -> DataFrame:
     """Receivables detail in report order (party name, bill date, kind, bill, line), numbered.
 
-    Strings order by code point, NULLs first.
+    Strings order by code point, NULLs first. ``order_by`` replaces party name and bill date.
     """
     return _numbered(spark, source, "AR", as_of, keep_rank=False, **kw)
 
@@ -401,6 +441,23 @@ LEFT JOIN display_names dn ON dn.locale = 2052 AND dn.dimension = 'department'
 AR_AGING_DETAIL_SQL = _detail_sql("AR")
 AP_AGING_DETAIL_SQL = _detail_sql("AP")
 
+AR_AGING_USER_REPORTS_SQL = f"""
+SELECT u.user_id,
+       ROW_NUMBER() OVER (PARTITION BY u.user_id ORDER BY d.due_date NULLS FIRST, d.balance DESC,
+         CASE d.kind WHEN 'invoice' THEN 1 WHEN 'other' THEN 2 WHEN 'cash' THEN 3 ELSE 4 END,
+         d.bill_id, d.line_id NULLS FIRST) AS seq,
+       {", ".join(f"d.{c}" for c in USER_COLUMNS)}
+FROM ({AR_AGING_DETAIL_SQL}) d
+JOIN (SELECT DISTINCT kind, bill_id, party_type, party_id, settle_org_id, account_system_id
+      FROM bills WHERE side = 'AR') b ON b.kind = d.kind AND b.bill_id = d.bill_id
+JOIN parties p ON p.party_type = b.party_type AND p.party_id = b.party_id
+JOIN (SELECT DISTINCT * FROM party_grants) u ON u.party_type = b.party_type AND u.party_id = b.party_id
+JOIN (SELECT DISTINCT * FROM org_grants) o ON o.user_id = u.user_id AND o.org_id = b.settle_org_id
+JOIN (SELECT DISTINCT * FROM affiliations) a ON a.affiliation_id = 1 AND a.root_org_id = 100001 AND a.org_id = o.org_id
+WHERE (p.internal_org_id <> 0 AND b.account_system_id IN (0, 1))
+   OR (p.internal_org_id = 0 AND b.account_system_id = 0)
+"""
+
 
 def _band_measures(parts) -> str:
     return ",\n".join(f"       CAST(SUM(band{i}_{p}) AS DECIMAL(23,10)) AS band{i}_{p}"

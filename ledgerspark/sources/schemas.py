@@ -73,3 +73,16 @@ KEYS: dict[str, tuple[str, ...]] = {
 }
 
 LEDGER_TABLES = tuple(SCHEMAS)
+
+# Which line was made from which, and who may see what: read by some reports, not ingested.
+SCHEMAS |= {
+    "line_links": _schema(
+        ("link_id", ID), ("source_type", STR), ("source_line_id", ID), ("target_type", STR),
+        ("target_line_id", ID), ("contract_id", ID), ("delivery_id", ID)),
+    "party_grants": _schema(("user_id", ID), ("party_type", STR), ("party_id", ID)),
+    "org_grants": _schema(("user_id", ID), ("org_id", ID)),
+    "affiliations": _schema(("affiliation_id", ID), ("root_org_id", ID), ("org_id", ID)),
+}
+KEYS |= {"line_links": ("link_id",), "party_grants": ("user_id", "party_type", "party_id"),
+         "org_grants": ("user_id", "org_id"),
+         "affiliations": ("affiliation_id", "root_org_id", "org_id")}

@@ -66,6 +66,11 @@ class AgingSpec:
 
     ``as_of`` is the report date; the cut is the midnight after it. ``basis`` is ``"due"``
     (age from the due date) or ``"bill"`` (age from the bill date).
+
+    ``affiliation`` (affiliation id, root organisation) keeps its member organisations.
+    ``org_grants`` (org_id) and ``party_grants`` (party_type, party_id) are tables of what the
+    caller may see; None means no access rules, an empty table that nothing may be seen.
+    ``multi_org`` False is single-organisation mode, which turns both intercompany scopes on.
     """
 
     as_of: dt.date = dt.date(2024, 6, 30)
@@ -84,6 +89,10 @@ class AgingSpec:
     external: bool = False
     account_system: int | None = None
     where: object = None
+    affiliation: tuple | None = None
+    org_grants: object = None
+    party_grants: object = None
+    multi_org: bool = True
 
     def __post_init__(self):
         if isinstance(self.as_of, str):

@@ -7,12 +7,20 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerspark.plans import aging, credit, enrichment, open_items, quality, rollforward, scope
+from ledgerspark.plans import accounts, aging, credit, enrichment, open_items, quality, rollforward, scope
 from ledgerspark.plans import history, views
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "party_statements": (accounts.party_statements, accounts.PARTY_STATEMENTS_SQL),
+    "customer_payment_days": (accounts.customer_payment_days, accounts.CUSTOMER_PAYMENT_DAYS_SQL),
+    "matched_cash_reconciliation": (accounts.matched_cash_reconciliation,
+                                    accounts.MATCHED_CASH_RECONCILIATION_SQL),
+    "contract_cap_breaches": (accounts.contract_cap_breaches, accounts.CONTRACT_CAP_BREACHES_SQL),
+    "delivery_contract_audit": (accounts.delivery_contract_audit,
+                                accounts.DELIVERY_CONTRACT_AUDIT_SQL),
+    "ar_aging_user_reports": (aging.ar_aging_user_reports, aging.AR_AGING_USER_REPORTS_SQL),
     "settled_by_instalment": (rollforward.settled_by_instalment,
                               rollforward.SETTLED_BY_INSTALMENT_SQL),
     "settled_by_bill": (rollforward.settled_by_bill, rollforward.SETTLED_BY_BILL_SQL),

@@ -204,3 +204,23 @@ def test_department_filter_by_name_and_blank(spark, ledger):
               AND n.id = CAST(b.dept_id AS VARCHAR)
             WHERE b.side = 'AR' AND COALESCE(n.name, ' ') = $${wanted}$$""")[1])
         assert got == want, wanted
+
+
+def test_reports_show_only_what_the_caller_may_see(spark):
+    folder = data_dir("sf0.001")
+    items = lambda **kw: aging.aging_detail_report(
+        spark, folder, aging._spec(**kw), columns=["kind", "bill_id", "line_id"]).count()
+    bills = spark.read.parquet(f"{folder}/bills.parquet").where("side = 'AR'")
+    party = bills.groupBy("party_type", "party_id").count().orderBy(F.desc("count")).drop("count").limit(1)
+    everyone = items(party_grants=None)
+    assert 0 < items(party_grants=party) < everyone
+    assert items(party_grants=party.where("false")) == 0
+    orgs = bills.select(F.col("settle_org_id").alias("org_id")).distinct()
+    assert items(org_grants=orgs) == everyone and items(org_grants=orgs.where("false")) == 0
+    assert items(multi_org=False) == items(internal=True, external=True)
+
+
+def test_numbered_report_takes_the_callers_order(spark):
+    rows = aging.numbered_detail(spark, data_dir("sf0.001"), order_by=[F.col("balance").desc()]).collect()
+    balances = [r.balance for r in sorted(rows, key=lambda r: r.seq)]
+    assert balances == sorted(balances, reverse=True) and len(balances) > 1
