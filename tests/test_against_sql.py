@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "cash_application": (accounts.cash_application, accounts.CASH_APPLICATION_SQL),
     "party_statements": (accounts.party_statements, accounts.PARTY_STATEMENTS_SQL),
     "customer_payment_days": (accounts.customer_payment_days, accounts.CUSTOMER_PAYMENT_DAYS_SQL),
     "matched_cash_reconciliation": (accounts.matched_cash_reconciliation,
