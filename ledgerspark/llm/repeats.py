@@ -4,6 +4,9 @@ A suffix array needs the texts it compares in one place. Every window of the wan
 names an anchor: the smallest hash of a short run of bytes inside it. Equal windows name equal
 anchors, so windows that share one are brought together as segments of text, and each task
 sorts its segments' suffixes. Anchors that occur once, most of them, need no text moved.
+
+The edge of a very common passage is an anchor with as many different segments as there are texts
+around it. Such a group does not fit one task, so its windows are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import pick, prepare, stored, text_bytes
@@ -23,6 +26,7 @@ RUN = 32  # bytes of an anchor
 CHUNK = 1 << 19  # window starts handled at a time
 PLACE = np.uint64((1 << 20) - 1)
 SHARD_BYTES = 1 << 20  # text whose suffixes are sorted together, at least
+GROUP_BYTES = 1 << 22  # segments of one anchor that may be sorted together, copies counted
 
 
 @lru_cache(maxsize=1)
@@ -98,15 +102,31 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
     return b"".join(kept) + text[max(at, 0):], runs
 
 
+def counted_spans(segments: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(anchor, content, length, low, high) of the spans of ``segments`` (also copies, segment)
+    under windows that occur more than once, found by counting every window's digest."""
+    key = ["anchor", "content", "length"]
+    windows = (segments.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
+               .select(*key, "copies", "low", F.unhex(F.md5(F.substring(
+                   F.col("segment"), (F.col("low") + 1).cast("int"), F.lit(window)))).alias("digest")))
+    again = stored(windows.groupBy("digest").agg(F.sum("copies").alias("times")).where("times > 1")
+                   .select("digest"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("low"))
+    return (windows.join(again, "digest", "left_semi").withColumn("run", F.col("low") - place)
+            .groupBy(*key, "run").agg(F.min("low").alias("low"), (F.max("low") + window).alias("high"))
+            .drop("run"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(row_id, doc_id, text, n_bytes, n_removed, n_spans) of every row: ``text`` is the UTF-8
     text (binary) without each byte that lies in a ``window``-byte string occurring anywhere
     else, in this text or another.
 
     Strings are compared as they were before any removal and never reach over the end of a
     text. ``n_spans`` counts the removed runs. Copies of a text are all removed. Null texts
-    count as empty; texts shorter than the window stay whole.
+    count as empty; texts shorter than the window stay whole. Anchors with over ``group_bytes``
+    of segments are searched window by window, with the same result.
     """
     if window < 2 * RUN:
         raise ValueError(f"window must be at least {2 * RUN} bytes")
@@ -125,15 +145,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
 
     found = rows.select("row_id", "text").mapInArrow(
         anchored, "row_id long, anchor long, content long, start long, length long")
-    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-                   .select("anchor"))
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times"), F.sum("length").alias("bytes"))
+                   .where("times > 1").select("anchor", "bytes"))
     found = stored(found.join(again, "anchor", "left_semi"))
+    crowded = again.where(F.col("bytes") > group_bytes).select("anchor")
 
     # One of each set of equal segments is read from the text it lies in.
     key = ["anchor", "content", "length"]
     one = found.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct("row_id", "start")).alias("at"))
-    wanted = one.groupBy(F.col("at.row_id").alias("row_id")).agg(
-        F.collect_list(F.struct("anchor", "content", "length", "copies", "at.start")).alias("wanted"))
 
     def cut(batches):
         for batch in batches:
@@ -144,6 +163,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                 [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
                 names=[*key, "copies", "segment"])
 
+    def with_text(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(F.col("at.row_id").alias("row_id")).agg(
+            F.collect_list(F.struct("anchor", "content", "length", "copies", "at.start")).alias("wanted"))
+        return rows.join(wanted, "row_id").mapInArrow(
+            cut, "anchor long, content long, length long, copies long, segment binary")
+
     def matched(batches):
         held: list[tuple] = []
         size = 0
@@ -164,10 +189,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         if held:
             yield batch()
 
-    texts = (rows.join(wanted, "row_id")
-             .mapInArrow(cut, "anchor long, content long, length long, copies long, segment binary"))
-    spans = (texts.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(matched, "anchor long, content long, length long, low long, high long"))
+    def sorted_spans(chosen: DataFrame) -> DataFrame:
+        return (with_text(chosen).repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(matched, "anchor long, content long, length long, low long, high long"))
+
+    if crowded.isEmpty():
+        spans = sorted_spans(one)
+    else:
+        spans = sorted_spans(one.join(crowded, "anchor", "left_anti")).unionByName(
+            counted_spans(stored(with_text(one.join(crowded, "anchor", "left_semi"))), window))
     removed = (found.join(spans, key)
                .groupBy("row_id").agg(F.collect_list(F.struct(
                    (F.col("start") + F.col("low")).alias("low"),

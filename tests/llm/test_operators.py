@@ -138,8 +138,10 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack(empty, path).count() == 0
 
 
-def test_repeats_match_all_windows(docs, empty):
-    rows = by_row(repeats.remove_repeats(docs, window=100))
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 2000, 0])
+def test_repeats_match_all_windows(docs, empty, group_bytes):
+    """Also where some or all anchors have too many segments to sort in one task."""
+    rows = by_row(repeats.remove_repeats(docs, window=100, group_bytes=group_bytes))
     data = [(r[1] or "").encode() for r in docs.collect()]
     seen = Counter(t[i:i + 100] for t in data for i in range(len(t) - 99))
     want = Counter()
