@@ -53,6 +53,7 @@ CASES = {
     "age_items": (aging.age_items, aging.AGE_ITEMS_SQL),
     "aging_month_end_history": (history.aging_month_end_history,
                                 history.AGING_MONTH_END_HISTORY_SQL),
+    "aging_band_migration": (history.aging_band_migration, history.AGING_BAND_MIGRATION_SQL),
     "band_interest": (aging.band_interest, aging.BAND_INTEREST_SQL),
     "aging_detail_where": (aging.aging_detail_where, aging.AGING_DETAIL_WHERE_SQL),
     "ar_aging_summary": (aging.ar_aging_summary, aging.AR_AGING_SUMMARY_SQL),
