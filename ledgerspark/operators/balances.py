@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import cut_literal
 from ledgerspark.functions.money import money
+from ledgerspark.operators.sizing import broadcast_if_small
 
 
 def _sum_money(col: str, alias: str):
@@ -155,6 +156,8 @@ def unapplied_cash(cash_lines: DataFrame, purposes: DataFrame) -> DataFrame:
     a bill whose lines are all NULL gets NULL. Columns: side, kind, bill_id, unapplied.
     """
     managed = purposes.where(F.col("party_managed")).select("purpose_id")
+    # Broadcast when few, so cash lines are not shuffled by a handful of purposes.
+    managed = broadcast_if_small(managed, derived_from=(("managed purposes",), purposes))
     lines = cash_lines.join(managed, "purpose_id", "left_semi")
     return (lines.groupBy("side", "kind", "bill_id")
             .agg(money(F.sum(F.col("amount") - F.col("written_off"))).alias("unapplied")))

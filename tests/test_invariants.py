@@ -170,7 +170,7 @@ def test_mirrored_ledgers_agree(spark, ledger):
 def test_items_are_never_shuffled_by_a_coarse_key(spark):
     """With broadcasts left to Spark's estimates switched off, as for tables too large to
     estimate as small, the detail report still moves no rows by organisation, currency,
-    department, group, agent or bill type, and moves the bills once."""
+    department, group, agent, bill type or cash purpose, and moves the bills once."""
     ledger = load_ledger(spark, data_dir("sf0.01"))
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                             "spark.sql.adaptive.enabled")}
@@ -183,7 +183,7 @@ def test_items_are_never_shuffled_by_a_coarse_key(spark):
             spark.conf.set(key, value)
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     coarse = ("org_id", "currency_id", "dept_id", "group_id", "agent_id", "bill_type_id",
-              "_st_org", "_name_id", "_cur", "_bcur")
+              "purpose_id", "_st_org", "_name_id", "_cur", "_bcur")
     assert keys and not [k for k in keys if any(c in k for c in coarse)], keys
     # Keyed by bill: the bills once (the dedup), the cash lines and the instalments.
     by_bill = [k for k in keys
