@@ -1,14 +1,13 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Every context has a restaurant: its customers are the words seen there, and each new table sends
-one customer on to the parent restaurant that all contexts share. A word's probability mixes
-what its context has seen with what the parent expects. The context of a word is the last short
-word before it, in one of a few classes: short words are mostly function words, which tell the
-language and kind of text, and being few they keep restaurants well filled.
-
-Words are spread over shards by hash. Texts are read once, in blocks: a block asks each shard
-about its words and counts them in the same message, the shard seats all blocks' words by Gibbs
-sampling and answers, and blocks add up their texts' scores. Messages are compressed arrays.
+Every word has a restaurant for what follows it: its customers are the words seen there, and each
+new table sends one customer on to the parent restaurant that all contexts share. A word's
+probability mixes what its context, the whole word before it, has seen with what the parent expects.
+
+Pairs of a word and its context are spread over shards by the word's hash. Texts are read once, in
+blocks: a block asks each shard about its pairs and counts them in the same message. Shards seat
+their pairs by Gibbs sampling; between sweeps Spark sums each context's tables over all shards.
+Then shards answer, and blocks add up their texts' scores. Messages are compressed arrays.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import pick, prepare, stored, text_bytes
 
-CONTEXTS = 16
-SHORT = 3  # bytes of a word that can be a context
 DISCOUNT, STRENGTH = 0.75, 10.0
 SWEEPS, SAMPLES = 5, 2  # of Gibbs sampling, and how many of the last are averaged
 SHARD_BYTES = 16 * 1024 * 1024  # of text per shard
@@ -32,14 +29,12 @@ _LOWER = np.arange(256, dtype=np.uint64) + 1
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
-_CONTEXT = np.uint64(CONTEXTS - 1)
 
 
 def tokens(text: bytes) -> np.ndarray:
-    """A key per token of ``text`` and one for its end: hash of the word, context in the low bits.
+    """A hash per word of ``text`` and 0 for its end.
 
-    Words are runs of anything but ASCII white space, A-Z lower-cased. The first short word and
-    what precedes it have context 0.
+    Words are runs of anything but ASCII white space, A-Z lower-cased.
     """
     data = np.frombuffer(text, np.uint8)
     inside = ~_SPACE[data]
@@ -53,16 +48,16 @@ def tokens(text: bytes) -> np.ndarray:
         found = np.add.reduceat(letters * _POWERS[place & 0xFFFF], first)
         found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         hashes[:-1] = found ^ (found >> np.uint64(32))
-    last = np.maximum.accumulate(np.append(-1, np.where(sizes <= SHORT, np.arange(len(sizes)), -1)))
-    context = np.where(last < 0, 0, 1 + (hashes[last] >> np.uint64(40)) % np.uint64(CONTEXTS - 1))
-    return (hashes & ~_CONTEXT) | context.astype(np.uint64)
+    return hashes
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed message."""
+    """Arrays as one compressed message: first bytes of all numbers, then second ones, and so on,
+    as the high bytes of counts are nearly all zero."""
     head = np.array([len(arrays), *[len(a) for a in arrays]], "<i8").tobytes()
     return zstandard.compress(head + b"".join(a.dtype.str.encode().ljust(4) for a in arrays)
-                              + b"".join(a.tobytes() for a in arrays), 1)
+                              + b"".join(
+                                  np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays), 1)
 
 
 def _unpacked(message: bytes) -> list[np.ndarray]:
@@ -72,7 +67,8 @@ def _unpacked(message: bytes) -> list[np.ndarray]:
     at, out = 8 + 12 * number, []
     for i, size in enumerate(sizes):
         kind = np.dtype(data[8 + 8 * number + 4 * i:][:4].decode().strip())
-        out.append(np.frombuffer(data, kind, size, at))
+        planes = np.frombuffer(data, np.uint8, size * kind.itemsize, at).reshape(kind.itemsize, size)
+        out.append(np.ascontiguousarray(planes.T).view(kind).ravel())
         at += size * kind.itemsize
     return out
 
@@ -95,73 +91,185 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
     return np.minimum(tables, customers)
 
 
-def sample_tables(word: np.ndarray, context: np.ndarray, counts: np.ndarray, shards: int,
-                  seed: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Gibbs samples of (tables per pair, customers and tables of the parent per word).
+def reseat(word: np.ndarray, counts: np.ndarray, tables: np.ndarray, single: np.ndarray, parent: np.ndarray,
+           opened: np.ndarray, whole: tuple[float, float, float],
+           rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One sweep of Gibbs sampling: new (tables per pair, customers and tables of the parent per word).
 
-    ``counts`` are those of pairs of a word (numbered from 0) and a context. In each sweep every
-    dish of every restaurant is seated anew given all other seats. Words are a random share of
-    the vocabulary, so totals over all shards are taken as ``shards`` times those here.
+    ``counts`` are those of pairs of a word (numbered from 0) and a context, and ``opened`` the
+    tables in all of the pair's context. Pairs seen once always have one table; they can be left
+    out and counted per word in ``single``. ``whole`` has the words, customers and tables of the
+    whole parent restaurant.
     """
-    rng, samples = np.random.default_rng(seed), []
-    words = int(word.max()) + 1 if len(word) else 0
-    tables, parent = np.minimum(counts, 1), np.ones(words, np.int64)
-    for sweep in range(SWEEPS):
-        customers = np.bincount(word, tables, words).astype(np.int64)
-        everyone = shards * customers.sum()
-        spread = (STRENGTH + DISCOUNT * shards * parent.sum()) / (shards * words + 1)
-        parent = seat(customers, np.full(words, spread), DISCOUNT, rng)
-        others = np.maximum(customers[word] - tables - DISCOUNT * parent[word], 0)
-        expected = (others + spread) / (STRENGTH + everyone)
-        opened = shards * np.bincount(context, tables, CONTEXTS)
-        tables = seat(counts, (STRENGTH + DISCOUNT * opened[context]) * expected, DISCOUNT, rng)
-        if sweep >= SWEEPS - SAMPLES:
-            customers = np.bincount(word, tables, words).astype(np.int64)
-            parent = np.minimum(np.maximum(parent, 1), customers)
-            samples.append((tables, customers, parent))
-    return samples
-
-
-def _answers(frame: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """What a shard answers each block, and (block null) its totals."""
+    words, everyone, parents = whole
+    customers = single + np.bincount(word, tables, len(single)).astype(np.int64)
+    spread = (STRENGTH + DISCOUNT * parents) / (words + 1)
+    parent = seat(customers, np.full(len(single), spread), DISCOUNT, rng)
+    others = np.maximum(customers[word] - tables - DISCOUNT * parent[word], 0)
+    expected = (others + spread) / (STRENGTH + everyone)
+    tables = seat(counts, (STRENGTH + DISCOUNT * opened) * expected, DISCOUNT, rng)
+    customers = single + np.bincount(word, tables, len(single)).astype(np.int64)
+    return tables, customers, np.minimum(np.maximum(parent, 1), customers)
+
+
+def probabilities(own: np.ndarray, above: np.ndarray, customers: np.ndarray, opened: np.ndarray,
+                  whole: tuple[float, float, float]) -> np.ndarray:
+    """Predictive probability of pairs in one sample: ``own`` and ``above`` are the discounted
+    customers of the pair and of its word in the parent, ``customers`` and ``opened`` the
+    customers and tables of its context."""
+    words, everyone, parents = whole
+    expected = (above + (STRENGTH + DISCOUNT * parents) / (words + 1)) / (STRENGTH + everyone)
+    return (own + (STRENGTH + DISCOUNT * opened) * expected) / (STRENGTH + customers)
+
+
+STATE = "shard long, message binary, owner array<long>, sums array<binary>, whole array<double>"
+
+
+def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shards of sorted hashes, by their first bits, and where each shard's begin (and the last's end)."""
+    shard = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+    cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+    return shard[cuts[:-1]], cuts
+
+
+def _state(shard: int, bits: int, arrays: list[np.ndarray], contexts: np.ndarray, sums: list[np.ndarray],
+           whole: list[float]) -> pd.DataFrame:
+    """A shard's row: its arrays, and what it adds to the sums of contexts, for the shards that own them."""
+    owner, cuts = _places(contexts, bits) if len(contexts) else (np.zeros(0, np.int64), [])
+    parts = [_packed(contexts[a:b], *[np.asarray(s[a:b], np.int64) for s in sums]) for a, b in zip(cuts, cuts[1:])]
+    return pd.DataFrame({"shard": [shard], "message": [_packed(*arrays)], "owner": [owner], "sums": [parts],
+                         "whole": [np.array(whole, float)]})
+
+
+def _contexts(state: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *[_unpacked(m)[0] for m in state["sums"].iloc[0]]])
+
+
+def _gathered(frame: pd.DataFrame, bits: int) -> pd.DataFrame:
+    """A shard's distinct pairs with their counts, and where each block's pairs are among them.
+
+    ``sums`` are the customers and the distinct words of each context here, and for each sample
+    the tables that sampling adds, still none.
+    """
+    frame = frame.sort_values("block")
     asked = [_unpacked(m) for m in frame["message"]]
-    keys, place = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([a[1] for a in asked])).astype(np.int64)
-    context = (keys & _CONTEXT).astype(np.int64)
-    word = np.cumsum(np.diff(keys & ~_CONTEXT, prepend=keys[:1] & ~_CONTEXT) != 0)
+    sizes = np.array([len(a[0]) for a in asked])
+    words, word = np.unique(np.concatenate([np.cumsum(a[0], dtype=np.uint64) for a in asked]), return_inverse=True)
+    contexts, context = np.unique(np.concatenate([a[1] for a in asked]), return_inverse=True)
+    pairs, place = np.unique(word * len(contexts) + context, return_inverse=True)
+    counts = np.bincount(place, np.concatenate([a[2] for a in asked])).astype(np.int64)
+    word, context = pairs // len(contexts), pairs % len(contexts)
     seen = np.bincount(word, counts).astype(np.int64)
-    learned = np.flatnonzero(counts)
-    number = np.cumsum(seen > 0) - 1  # of the words seen in training
-    samples = sample_tables(number[word[learned]], context[learned], counts[learned], shards,
-                            int(frame["shard"].iloc[0]))
-    columns = [seen[word].astype(np.int64)]
-    totals = [np.array([counts.sum(), (seen > 0).sum()]), np.bincount(context, counts, CONTEXTS)]
-    for tables, customers, parent in samples:
-        own, above = np.zeros(len(keys), np.float32), np.zeros(len(seen), np.float32)
-        own[learned] = counts[learned] - DISCOUNT * tables
-        above[seen > 0] = customers - DISCOUNT * parent
-        columns += [own, above[word]]
-        totals += [np.bincount(context[learned], tables, CONTEXTS), np.array([customers.sum(), parent.sum()])]
-    cuts = np.cumsum([0, *[len(a[0]) for a in asked]])
-    messages = [_packed(*[c[place[a:b]] for c in columns]) for a, b in zip(cuts, cuts[1:])]
-    return pd.DataFrame({"block": [*frame["block"], None], "shard": frame["shard"].iloc[0],
-                         "message": [*messages, None],
-                         "totals": [*[None] * len(messages), np.concatenate(totals).astype(float)]}
-                        ).astype({"block": "Int64"})
-
-
-def log_probabilities(context: np.ndarray, answers: list[np.ndarray], totals: np.ndarray) -> np.ndarray:
-    """log10 of the averaged predictive probability of each pair, from what shards answered."""
-    vocabulary, customers = totals[1], totals[2:2 + CONTEXTS]
-    chance, at = np.zeros(len(context)), 2 + CONTEXTS
-    for own, above in zip(answers[1::2], answers[2::2]):
-        tables, (parent_customers, parent_tables) = totals[at:at + CONTEXTS], totals[at + CONTEXTS:at + CONTEXTS + 2]
-        at += CONTEXTS + 2
-        expected = ((above + (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1))
-                    / (STRENGTH + parent_customers))
-        chance += ((own + (STRENGTH + DISCOUNT * tables[context]) * expected)
-                   / (STRENGTH + customers[context]))
-    return np.log10(chance / SAMPLES)
+    distinct = np.bincount(context, counts > 0, len(contexts))
+    steps = np.diff(place, prepend=0)  # small, as blocks send their pairs in order
+    return _state(frame["shard"].iloc[0], bits,
+                  [frame["block"].to_numpy(), sizes, steps.astype(np.int32), word.astype(np.int32),
+                   context.astype(np.int32), counts],
+                  contexts, [np.bincount(context, counts, len(contexts)), distinct,
+                             *[np.zeros(len(contexts))] * SAMPLES],
+                  [counts.sum(), (seen > 0).sum(), (counts > 0).sum(), (seen > 0).sum()])
+
+
+def _summed(frame: pd.DataFrame) -> pd.DataFrame:
+    """The sums over all shards of the contexts that one shard owns, for each shard that sent some."""
+    parts = [_unpacked(m) for m in frame["message"]]
+    place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)[1]
+    sums = [np.bincount(place, np.concatenate(c)).astype(np.int64)[place] for c in list(zip(*parts))[1:]]
+    cuts = np.cumsum([0, *[len(p[0]) for p in parts]])
+    return frame.assign(message=[_packed(*[s[a:b] for s in sums]) for a, b in zip(cuts, cuts[1:])])
+
+
+def _parts(states: DataFrame) -> DataFrame:
+    return states.select("shard", F.inline(F.arrays_zip("owner", F.col("sums").alias("message"))))
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("owner").applyInPandas(_summed, "shard long, owner long, message binary")
+
+
+def _whole(states: DataFrame) -> list[float]:
+    """The sums over all shards of the few numbers in ``whole``."""
+    rows = (states.select(F.posexplode("whole").alias("place", "value"))
+            .groupBy("place").agg(F.sum("value").alias("value")).collect())
+    return [r.value for r in sorted(rows, key=lambda r: r.place)]
+
+
+def _sorted(totals: pd.DataFrame) -> list[np.ndarray]:
+    """Sums of a shard's contexts in the order of their hashes."""
+    return [np.concatenate(c) for c in zip(*[_unpacked(m) for m in totals.sort_values("owner")["message"]])]
+
+
+def _started(state: pd.DataFrame, totals: pd.DataFrame, bits: int) -> pd.DataFrame:
+    """What sampling needs of a shard: the pairs seen more than once, each with one table."""
+    *_, word, context, counts = _unpacked(state["message"].iloc[0])
+    contexts = _contexts(state)
+    words = int(word.max()) + 1
+    many = np.flatnonzero(counts > 1)
+    single = np.bincount(word[counts == 1], minlength=words)
+    used, context = np.unique(context[many], return_inverse=True)
+    distinct = _sorted(totals)[1][used]
+    seen = np.bincount(word, counts, words) > 0
+    return _state(state["shard"].iloc[0], bits,
+                  [word[many], context.astype(np.int32), counts[many], single, distinct,
+                   np.ones(len(many), np.int64), seen.astype(np.int64)],
+                  contexts[used], [np.zeros(len(used))], [])
+
+
+def _swept(state: pd.DataFrame, totals: pd.DataFrame, bits: int, words: float, whole: list[float],
+           sweep: int) -> pd.DataFrame:
+    """A shard after one more sweep; ``sums`` are the tables of each context beyond one a pair."""
+    shard = int(state["shard"].iloc[0])
+    word, context, counts, single, distinct, tables, parent, *samples = _unpacked(state["message"].iloc[0])
+    contexts = _contexts(state)
+    opened = distinct + _sorted(totals)[0] if len(contexts) else distinct
+    tables, customers, parent = reseat(word, counts, tables, single, parent, opened[context],
+                                       (words, *whole[:2]), np.random.default_rng([shard, sweep]))
+    if sweep >= SWEEPS - SAMPLES:
+        samples += [tables, customers, parent]
+    added = lambda t: np.bincount(context, t - 1, len(contexts))
+    sums = [added(tables)]
+    if sweep == SWEEPS - 1:
+        sums = [np.zeros(len(contexts))] * 2 + [added(t) for t in samples[::3]]
+    return _state(shard, bits, [word, context, counts, single, distinct, tables, parent, *samples], contexts, sums,
+                  [customers.sum(), parent.sum()])
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` stored. Spark drops shuffle files once the driver collects what refers to them, so
+    this asks it to: else those of all sweeps would pile up."""
+    out = stored(df)
+    del df
+    out.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
+def _answers(states: pd.DataFrame, totals: pd.DataFrame, wholes: list[tuple[float, float, float]]) -> pd.DataFrame:
+    """What a shard answers each block: how often each pair's word was seen, and the pair's
+    probability averaged over samples."""
+    gathered, sampled = states.sort_values("part")["message"]
+    blocks, sizes, steps, word, context, counts = _unpacked(gathered)
+    samples = _unpacked(sampled)[7:]
+    customers, distinct, *added = _sorted(totals)
+    chance = np.zeros(len(counts))
+    for i, whole in enumerate(wholes):
+        tables = np.minimum(counts, 1)
+        tables[counts > 1] = samples[3 * i]
+        above = samples[3 * i + 1] - DISCOUNT * samples[3 * i + 2]
+        chance += probabilities(counts - DISCOUNT * tables, above[word], customers[context],
+                                (distinct + added[i])[context], whole) / len(wholes)
+    seen, chance = np.bincount(word, counts).astype(np.int64)[word], chance.astype(np.float32)
+    places = np.split(np.cumsum(steps, dtype=np.int64), np.cumsum(sizes)[:-1])
+    return pd.DataFrame({"block": blocks, "shard": states["shard"].iloc[0],
+                         "message": [_packed(seen[p], chance[p]) for p in places]})
+
+
+def _pairs(place: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a block, as word * words + context, and which of them each token is.
+
+    Texts end with an end, so what precedes the first word of one is always an end.
+    """
+    place = place.astype(np.int64)
+    return np.unique(place * words + np.roll(place, 1), return_inverse=True)
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
@@ -180,50 +288,73 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // SHARD_BYTES).bit_length())
 
-    def asked(batches):
+    def read(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             texts = [tokens(t.as_py()) for t in batch.column("text")]
             sizes = np.array([len(t) for t in texts])
-            keys, place = np.unique(np.concatenate(texts), return_inverse=True)
-            learned = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), sizes)
-            counts = np.bincount(place[learned], minlength=len(keys)).astype(np.uint32)
+            words, place = np.unique(np.concatenate(texts), return_inverse=True)
             numbers = batch.column("row_id").to_numpy()
-            shard = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            context = (keys & _CONTEXT).astype(np.uint8)
-            messages = [_packed(numbers, sizes, place.astype(np.uint32), context)]
-            messages += [_packed(keys[a:b], counts[a:b]) for a, b in zip(cuts, cuts[1:])]
+            learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([numbers[0]] * len(messages), pa.int64()),
-                 pa.array([-1, *shard[cuts[:-1]]], pa.int64()), pa.array(messages, pa.binary())],
-                names=["block", "shard", "message"])
-
-    blocks = stored(rows.mapInArrow(asked, "block long, shard long, message binary"))
-    answers = stored(blocks.where("shard >= 0").groupBy("shard").applyInPandas(
-        lambda frame: _answers(frame, 1 << bits),
-        "block long, shard long, message binary, totals array<double>"))
-    sums = (answers.where("block is null").select(F.posexplode("totals").alias("place", "value"))
-            .groupBy("place").agg(F.sum("value").alias("value")).collect())
-    totals = np.array([r.value for r in sorted(sums, key=lambda r: r.place)])
+                [pa.array(numbers[:1]), pa.array([-1], pa.int64()),
+                 pa.array([_packed(numbers, sizes, learned, place.astype(np.uint32))], pa.binary()),
+                 pa.array([_packed(words)], pa.binary())], names=["block", "shard", "message", "words"])
+
+    def asked(batches):
+        for batch in batches:
+            for block, message, words in zip(*[batch.column(c) for c in ("block", "message", "words")]):
+                _, sizes, learned, place = _unpacked(message.as_py())
+                words, = _unpacked(words.as_py())
+                pairs, which = _pairs(place, len(words))
+                counts = np.bincount(which[np.repeat(learned, sizes)], minlength=len(pairs)).astype(np.uint32)
+                word, context = words[pairs // len(words)], words[pairs % len(words)]
+                shard, cuts = _places(word, bits)
+                messages = [_packed(np.diff(word[a:b], prepend=np.uint64(0)), context[a:b], counts[a:b])
+                            for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()] * len(messages), pa.int64()), pa.array(shard),
+                     pa.array(messages, pa.binary())], names=["block", "shard", "message"])
+
+    message = "block long, shard long, message binary"
+    blocks = stored(rows.mapInArrow(read, f"{message}, words binary"))
+    gathered = _stored(blocks.mapInArrow(asked, message).groupBy("shard").applyInPandas(
+        lambda frame: _gathered(frame, bits), STATE))
+    learned, words, *whole = _whole(gathered) or [0.0] * 4
+
+    def together(states: DataFrame, totals: DataFrame):
+        return states.groupBy("shard").cogroup(totals.groupBy("shard"))
+
+    def swept(whole: list[float], sweep: int):
+        return lambda state, totals: _swept(state, totals, bits, words, whole, sweep)
+
+    state, wholes = _stored(together(gathered, _totals(_parts(gathered))).applyInPandas(
+        lambda state, totals: _started(state, totals, bits), STATE)), []
+    for sweep in range(SWEEPS):
+        state = _stored(together(state, _totals(_parts(state))).applyInPandas(swept(whole, sweep), STATE))
+        whole = _whole(state) or [0.0] * 2
+        wholes.append((words, *whole))
+    # A context's tables are one for each distinct word and those that sampling added.
+    tables = _parts(gathered).unionByName(_parts(state).withColumn("shard", F.lit(-1).cast("long")))
+    both = (gathered.select("shard", "message", F.lit(0).alias("part"))
+            .unionByName(state.select("shard", "message", F.lit(1).alias("part"))))
+    answers = _stored(together(both, _totals(tables).where("shard >= 0")).applyInPandas(
+        lambda states, totals: _answers(states, totals, wholes[-SAMPLES:]), message))
 
     def added(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("shard")
-        numbers, sizes, place, context = _unpacked(frame["message"].iloc[0])
-        parts = [np.concatenate(c) for c in zip(*[_unpacked(m) for m in frame["message"].iloc[1:]])]
-        known, base = parts[0] > 0, np.log10((parts[0] + 1) / (totals[0] + totals[1] + 1))
-        chance = log_probabilities(context, parts, totals)
-        starts = np.cumsum(sizes) - sizes
+        numbers, sizes, _, place = _unpacked(frame["message"].iloc[0])
+        seen, chance = [np.concatenate(c) for c in zip(*[_unpacked(m) for m in frame["message"].iloc[1:]])]
+        which, starts = _pairs(place, int(place.max()) + 1)[1], np.cumsum(sizes) - sizes
+        base = np.log10((seen + 1) / (learned + words + 1))
         return pd.DataFrame({"row_id": numbers, "n_tokens": sizes,
-                             "n_known": np.add.reduceat(known[place].astype(np.int64), starts),
-                             "base_score": np.add.reduceat(base[place], starts),
-                             "score": np.add.reduceat(chance[place], starts)})
-
-    scores = (blocks.where("shard < 0").unionByName(answers.where("block is not null").drop("totals"))
-              .groupBy("block").applyInPandas(
-                  added, "row_id long, n_tokens long, n_known long, base_score double, score double"))
-    learned = int(totals[0]) if len(totals) else 0
+                             "n_known": np.add.reduceat((seen > 0).astype(np.int64)[which], starts),
+                             "base_score": np.add.reduceat(base[which], starts),
+                             "score": np.add.reduceat(np.log10(chance.astype(float))[which], starts)})
+
+    scores = blocks.drop("words").unionByName(answers).groupBy("block").applyInPandas(
+        added, "row_id long, n_tokens long, n_known long, base_score double, score double")
     return (rows.select("row_id", "doc_id", "held_out").join(scores, "row_id")
             .select("row_id", "doc_id", "held_out", "n_tokens", "n_known",
-                    F.lit(learned).cast("long").alias("train_tokens"), "base_score", "score"))
+                    F.lit(int(learned)).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -180,17 +180,41 @@ def test_scores_are_probabilities_and_beat_unigrams(spark, docs, empty):
     assert scoring.score_texts(empty.toDF(*"abcdefg").selectExpr("a doc_id", "b text", "true out"), "out").count() == 0
 
 
+def test_long_words_are_contexts(spark):
+    rng = random.Random(6)
+    follows = {f"context{i}": f"follower{i}" for i in range(40)}
+    rows = [(i, " ".join(f"{w} {follows[w]}" for w in rng.choices(list(follows), k=50)), i % 5 == 2) for i in range(60)]
+    got = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, out boolean"), "out").collect()
+    # Every second word follows from the one before it, so it costs next to nothing.
+    assert all(r.score > 0.6 * r.base_score for r in got)
+
+
+def test_scores_do_not_depend_on_shards(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, made_up(rng, 200), i % 5 == 2) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
+    one = {r.doc_id: r for r in scoring.score_texts(frame, "out").collect()}
+    monkeypatch.setattr(scoring, "SHARD_BYTES", 10_000)
+    for r in scoring.score_texts(frame, "out").collect():
+        assert (r.n_known, r.train_tokens) == (one[r.doc_id].n_known, one[r.doc_id].train_tokens)
+        assert r.score == pytest.approx(one[r.doc_id].score, rel=0.01)
+
+
 def test_predictive_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     counts = rng.integers(1, 40, 200)
     word, context = np.arange(200) // 2, np.arange(200) % 2
-    own, totals = [], [np.array([counts.sum(), 100]), np.bincount(context, counts, scoring.CONTEXTS)]
-    for tables, customers, parent in scoring.sample_tables(word, context, counts, 1, 0):
-        own += [counts - scoring.DISCOUNT * tables, (customers - scoring.DISCOUNT * parent)[word]]
-        totals += [np.bincount(context, tables, scoring.CONTEXTS), np.array([customers.sum(), parent.sum()])]
-    chance = 10 ** scoring.log_probabilities(context, [None, *own], np.concatenate(totals))
-    unknown = 10 ** scoring.log_probabilities(np.array([0, 1]), [None, *[np.zeros(2)] * len(own)], np.concatenate(totals))
-    assert np.bincount(context, chance) + unknown == pytest.approx([1, 1])
+    tables, parent, single = np.ones(200, np.int64), np.ones(100, np.int64), np.zeros(100, np.int64)
+    whole = (100, 200, 100)
+    for _ in range(scoring.SWEEPS):
+        opened = np.bincount(context, tables)
+        tables, customers, parent = scoring.reseat(word, counts, tables, single, parent, opened[context], whole, rng)
+        whole = (100, customers.sum(), parent.sum())
+        seen, opened = np.bincount(context, counts), np.bincount(context, tables)
+        chance = scoring.probabilities(counts - scoring.DISCOUNT * tables, (customers - scoring.DISCOUNT * parent)[word],
+                                       seen[context], opened[context], whole)
+        unknown = scoring.probabilities(np.zeros(2), np.zeros(2), seen, opened, whole)
+        assert np.bincount(context, chance) + unknown == pytest.approx([1, 1])
 
 
 def test_archives_read_back(spark, empty, tmp_path):
