@@ -72,6 +72,22 @@ def capped_targets(sizes, weights, total: float, max_repeats: float) -> np.ndarr
     return targets
 
 
+def capped_quotas(sizes, words: int, block_words: int, max_repeats: int) -> np.ndarray:
+    """``words`` shared among shards in blocks by highest quotients of their sizes, none above
+    ``max_repeats`` times its size: what full shards cannot take is shared again among the
+    others. The last words, less than a block, go where most room is left."""
+    sizes = np.asarray(sizes, dtype=np.int64)
+    limits, quotas = sizes * max_repeats, np.zeros(len(sizes), dtype=np.int64)
+    words = min(words, int(limits.sum()))
+    while blocks := (words - int(quotas.sum())) // block_words:
+        given = sainte_lague(np.where(quotas < limits, sizes, 0), blocks) * block_words
+        quotas = np.minimum(quotas + given, limits)
+    order = np.argsort(quotas - limits, kind="stable")
+    room = (limits - quotas)[order]
+    quotas[order] += np.clip(words - quotas.sum() - (np.cumsum(room) - room), 0, room)
+    return quotas
+
+
 def mix_sources(docs: DataFrame, weigh: Callable[[list], list[float]] = repeating_weights,
                 max_repeats: int = 3, block_words: int = BLOCK_WORDS, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text",
@@ -106,8 +122,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], list[float]] = repeatin
 
     def apportion(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("shard", ignore_index=True)
-        quota = sainte_lague(frame["shard_size"], int(frame["seats"].iloc[0])) * block_words
-        frame["quota"] = np.minimum(quota, frame["shard_size"] * max_repeats)
+        words = int(frame["seats"].iloc[0]) * block_words
+        frame["quota"] = capped_quotas(frame["shard_size"], words, block_words, max_repeats)
         return frame.drop(columns="seats")
 
     same = F.col("s.source").eqNullSafe(F.col("p.source"))

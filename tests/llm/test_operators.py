@@ -106,6 +106,16 @@ def test_mix_reaches_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_small_source_reaches_its_limit_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_SHARD", 10)
+    rows = [(i, "word " * 10, "small") for i in range(100)] + [(i, "word " * 50, "large") for i in range(100, 900)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                               lambda sources: [1.0] * len(sources)).collect()
+    small = [r for r in mixed if r.source_size == 1000]
+    assert small[0].target == 3000 and all(r.taken <= 30 for r in small)
+    assert sum(r.taken for r in small) == pytest.approx(3000, abs=mixing.BLOCK_WORDS)
+
+
 def test_sainte_lague_gives_highest_quotients():
     rng = random.Random(1)
     for _ in range(100):
