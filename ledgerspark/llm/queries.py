@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.archives import read_archives, resolve_revisits, write_archives
+from ledgerspark.llm.common import stored
 from ledgerspark.llm.exact_dedup import exact_duplicates
-from ledgerspark.llm.fingerprints import fingerprints_under_edit
+from ledgerspark.llm.fingerprints import find_within, fingerprints_under_edit
 from ledgerspark.llm.language import predict_languages, train_languages
 from ledgerspark.llm.mixing import mix_sources
 from ledgerspark.llm.near_dedup import near_duplicates
@@ -57,8 +58,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint and how it holds up under an edit."""
-    return fingerprints_under_edit(table(spark, folder, "documents")).drop("row_id")
+    """Every document's fingerprint, how it holds up under an edit, and as ``near`` the other
+    fingerprints among all documents that differ from it in up to 3 bits."""
+    rows = stored(fingerprints_under_edit(table(spark, folder, "documents")).drop("row_id"))
+    near = stored(find_within(rows, rows).where("found <> fingerprint").groupBy("fingerprint")
+                  .agg(F.sort_array(F.collect_list("found")).alias("near")))
+    none = F.array().cast("array<string>")
+    return rows.join(near, "fingerprint", "left").select(*rows.columns, F.coalesce("near", none).alias("near"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

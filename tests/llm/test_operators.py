@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ledgerspark.llm import (archives, exact_dedup, fingerprints, language, mixing, near_dedup,
-                             packing, quality, repeats, scoring, suffixes)
+                             packing, quality, queries, repeats, scoring, suffixes)
 from ledgerspark.llm.common import keep_rows
 from ledgerspark.llm.components import components
 
@@ -259,6 +259,19 @@ def test_fingerprints(spark, docs, empty):
     assert found.count() == 60
 
 
+def test_near_fingerprints_match_all_pairs(spark, tmp_path):
+    rng = random.Random(8)
+    long = made_up(rng, 300)
+    texts = [f"{long} {made_up(rng, 5)}" if i % 3 else made_up(rng, 50) for i in range(60)] + [None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    prints = [fingerprints.fingerprint(t or "") for t in texts]
+    rows = queries.document_fingerprints(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts) and any(r.near for r in rows)
+    for r in rows:
+        apart = {p.tobytes().hex(): int(np.bitwise_count(p ^ prints[r.doc_id]).sum()) for p in prints}
+        assert r.near == sorted(p for p, bits in apart.items() if 0 < bits <= 3)
+
+
 def test_languages_and_quality_on_held_out_rows(spark, docs, empty):
     rng = random.Random(4)
     stems = {"aa": ("ba", "ke", "lo"), "bb": ("str", "ung", "ein"), "cc": ("oux", "eau", "é")}
