@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerspark.llm import (archives, exact_dedup, fingerprints, language, mixing, near_dedup,
@@ -210,6 +211,14 @@ def test_scores_do_not_depend_on_shards(spark, monkeypatch):
         assert r.score == pytest.approx(one[r.doc_id].score, rel=0.01)
 
 
+def test_context_sums_are_counted_over_all_shards():
+    sent = [([3, 5, 9], [10, 1, 0]), ([5, 7], [100, 2]), ([3], [7])]  # unlike each other, as shards can be
+    frame = pd.DataFrame({"shard": range(3), "owner": 0, "message": [
+        scoring._packed(np.array(contexts, np.uint64), np.array(tables)) for contexts, tables in sent]})
+    got = [scoring._unpacked(m)[0].tolist() for m in scoring._summed(frame)["message"]]
+    assert got == [[17, 101, 0], [101, 2], [17]]
+
+
 def test_predictive_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     counts = rng.integers(1, 40, 200)
