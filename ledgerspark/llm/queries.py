@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.archives import read_archives, resolve_revisits, write_archives
+from ledgerspark.llm.clustering import cluster_vectors
 from ledgerspark.llm.common import stored
 from ledgerspark.llm.exact_dedup import exact_duplicates
 from ledgerspark.llm.fingerprints import find_within, fingerprints_under_edit
@@ -19,9 +20,11 @@ from ledgerspark.llm.language import predict_languages, train_languages
 from ledgerspark.llm.mixing import mix_sources
 from ledgerspark.llm.near_dedup import near_duplicates
 from ledgerspark.llm.packing import pack
+from ledgerspark.llm.phrases import mine_phrases
 from ledgerspark.llm.quality import score_quality, train_quality
 from ledgerspark.llm.repeats import remove_repeats
 from ledgerspark.llm.scoring import score_texts
+from ledgerspark.llm.sharding import write_shards
 from ledgerspark.session import job_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -36,6 +39,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A folder of its own for the files of one run."""
+    return job_dir(spark, f"{name}-{spark.sparkContext.applicationId}-{os.urandom(6).hex()}")
+
+
 def held_out(parts: int) -> F.Column:
     """Whether a document is kept from training: one part in ``parts``, by checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
@@ -75,7 +83,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to WARC archives, each payload once, and read back: a row per record."""
     pages = table(spark, folder, "pages")
-    path = job_dir(spark, f"archives-{spark.sparkContext.applicationId}-{os.urandom(6).hex()}")
+    path = fresh_dir(spark, "archives")
     write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
     return resolve_revisits(read_archives(spark, path)).select(
@@ -110,3 +118,24 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of those not held out."""
     documents = table(spark, folder, "documents").withColumn("held_out", held_out(7))
     return score_texts(documents, "held_out").drop("row_id")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance, with a checksum of the cluster's centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("*", checksum.alias("centroid_sha256")).drop("centroid")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written in random order as eight shards with equally many rows, and read back."""
+    shards = write_shards(table(spark, folder, "documents"), fresh_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return shards.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, folder, "documents"))
