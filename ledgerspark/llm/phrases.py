@@ -1,8 +1,8 @@
 """Phrases whose words occur together far more often than chance would have it.
 
-Frequent words get numbers. Each block of texts counts its phrases in counting quotient filters, one
-per language and phrase length, cut into parts by the first bits of the scattered phrases. Parts of all
-blocks are merged, which gives exact counts. However common a phrase is, a block sends it once.
+Frequent words get numbers. Each block of texts counts its phrases in counting quotient filters, per
+language and length, cut into parts by the first bits of the scattered phrases. Parts of all blocks
+are merged, which gives exact counts. However common a phrase is, a block sends it once.
 
 On large corpora a block's filter has fewer phrases than there are parts. Filters are then merged
 in several steps, each cutting finer, so that messages stay large and grow in line with the corpus.
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import counting_filters as filters
 from ledgerspark.llm.common import pick, prepare, stored, text_bytes
-from ledgerspark.operators.aging import number_rows
 
 LONGEST = 5  # words of a phrase
 PART_WORDS = 1 << 22  # words of text behind one part of a filter
@@ -60,14 +61,19 @@ def _blocks(rows: DataFrame) -> DataFrame:
         read, "block long, lang string, words array<binary>, times array<long>, places binary")
 
 
-def _phrases(numbers: np.ndarray, longest: int):
-    """(length, word numbers by place) of all phrases in ``numbers``, where 0 parts them."""
+def _windows(numbers: np.ndarray, longest: int):
+    """Word numbers by place of all windows of 3, 5, ... words in ``numbers``, where 0 parts phrases.
+
+    A window's last word may be 0, so it stands for two phrases, with and without that word.
+    """
     whole = numbers > 0
-    for length in range(2, longest + 1):
-        whole = whole[:-1] & (numbers[length - 1:] > 0)
+    for length in range(3, longest + 2, 2):
+        for more in ([1] if length == 3 else [length - 3, length - 2]):
+            whole = whole[:-1] & (numbers[more:] > 0)
         at = np.flatnonzero(whole)
         if len(at):
-            yield length, [numbers[at + i] for i in range(length)]
+            last = numbers[at + length - 1] if length <= longest else np.zeros(len(at), np.int64)
+            yield [*[numbers[at + i] for i in range(length - 1)], last]
 
 
 FILTERS = "lang string, length int, part long, block long, filter binary"
@@ -82,8 +88,7 @@ def _message(lang: str, length: int, part: int, block: int, data: bytes) -> pa.R
 
 def _cut(entries, lang: str, length: int, block: int, bits: int, step: int):
     """A filter per part that holds any of ``entries``."""
-    sizes = filters.widths(length, bits)
-    step = min(step, sizes[0])
+    sizes, step = filters.widths(length, bits), min(step, filters.leading(length, bits))
     for part, own in filters.split(entries, sizes, step):
         yield _message(lang, length, part, block, filters.encode(own, sizes, step))
 
@@ -98,8 +103,7 @@ def _merged(batches, bits: int, step: int, whole: bool):
                 if held:
                     yield *key[:2], block, filters.merge(held)
                 key, held, size, block = (lang, length, part), [], 0, number
-            sizes = filters.widths(length, bits)
-            held.append(filters.decode(data, sizes, min(step, sizes[0])))
+            held.append(filters.decode(data, filters.widths(length, bits), min(step, filters.leading(length, bits))))
             size += len(held[-1][1])
             if len(held) > 1 and size > MERGE_ENTRIES + len(held[0][1]):
                 held = [filters.merge(held)]
@@ -111,11 +115,48 @@ def _merged(batches, bits: int, step: int, whole: bool):
         yield *key[:2], block, filters.merge(held)
 
 
+def number_words(each: DataFrame, min_count: int) -> DataFrame:
+    """(block, place, id, lang, word, times): the number of each block's words, 0 for words with fewer
+    than ``min_count`` occurrences. Only one row of each frequent word has its text and count.
+
+    Equal words meet in one task, which numbers its words in order. Numbers of different tasks
+    interleave, so they stay small.
+    """
+    tasks = int(each.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def numbered(batches):
+        number, before = 0, (None, None)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lang, word = batch.column("lang"), batch.column("word")
+            new = np.ones(len(word), bool)
+            new[0] = (lang[0].as_py(), word[0].as_py()) != before
+            for column in (lang, word) if len(word) > 1 else ():
+                same = pc.equal(column.slice(1), column.slice(0, len(column) - 1)).to_numpy(zero_copy_only=False)
+                new[1:] = ~same if column is lang else new[1:] | ~same
+            before = (lang[-1].as_py(), word[-1].as_py())
+            often = batch.column("total").to_numpy() >= min_count
+            new &= often
+            ids = number + np.cumsum(new)
+            number = int(ids[-1])
+            ids = np.where(often, (ids - 1) * tasks + TaskContext.get().partitionId() + 1, 0)
+            blank = lambda column: pc.if_else(pa.array(new), column, pa.scalar(None, column.type))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("place"), pa.array(ids), blank(lang), blank(word),
+                 blank(batch.column("total"))], names=["block", "place", "id", "lang", "word", "times"])
+
+    total = F.sum("times").over(Window.partitionBy("lang", "word"))
+    return (each.repartition(tasks, "lang", "word").select("block", "place", "lang", "word", total.alias("total"))
+            .sortWithinPartitions("lang", "word")
+            .mapInArrow(numbered, "block long, place int, id long, lang string, word binary, times long"))
+
+
 def count_phrases(blocks: DataFrame, known: DataFrame, words: int, bits: int, longest: int,
                   min_count: int) -> DataFrame:
     """(lang, words, a): all phrases of 2 to ``longest`` words with at least ``min_count`` occurrences.
 
-    ``known`` has the numbers (of up to ``bits`` bits) of the frequent words of each block;
+    ``known`` has the number (of up to ``bits`` bits) of each block's words, 0 for rare ones;
     ``words`` is how many words all texts have.
     """
     finest = max(0, int(words // PART_WORDS)).bit_length()
@@ -127,9 +168,9 @@ def count_phrases(blocks: DataFrame, known: DataFrame, words: int, bits: int, lo
                 places = np.frombuffer(zstandard.decompress(places.as_py()), np.uint32)
                 numbers = np.zeros(int(places.max()) + 1, np.int64)
                 numbers[known.values.field("place").to_numpy() + 1] = known.values.field("id").to_numpy()
-                for length, phrase in _phrases(numbers[places], longest):
-                    yield from _cut(filters.count(filters.pack(phrase, bits)), lang.as_py(), length, block.as_py(),
-                                    bits, steps[0])
+                for window in _windows(numbers[places], longest):
+                    yield from _cut(filters.count(filters.pack(window, bits)), lang.as_py(), len(window),
+                                    block.as_py(), bits, steps[0])
 
     def finer(step: int, following: int):
         def task(batches):
@@ -138,13 +179,15 @@ def count_phrases(blocks: DataFrame, known: DataFrame, words: int, bits: int, lo
         return task
 
     def final(batches):
-        for lang, length, _, (columns, counts) in _merged(batches, bits, steps[-1], whole=True):
-            often = counts >= min_count
-            found = filters.unpack([c[often] for c in columns], length, bits)
-            offsets = np.arange(len(found) + 1, dtype=np.int32) * length
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.ListArray.from_arrays(offsets, found.ravel()),
-                 pa.array(counts[often])], names=["lang", "words", "a"])
+        for lang, length, _, entries in _merged(batches, bits, steps[-1], whole=True):
+            for size, (columns, counts) in ((length - 1, filters.shorter(entries, bits)), (length, entries)):
+                often = counts >= min_count
+                found, counts = filters.unpack([c[often] for c in columns], length, bits)[:, :size], counts[often]
+                found, counts = found[found[:, -1] > 0], counts[found[:, -1] > 0]
+                offsets = np.arange(len(found) + 1, dtype=np.int32) * size
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.ListArray.from_arrays(offsets, found.ravel()),
+                     pa.array(counts)], names=["lang", "words", "a"])
 
     key = ["lang", "length", "part"]
     parts = blocks.join(known, "block").select("block", "lang", "places", "known").mapInArrow(counted, FILTERS)
@@ -178,11 +221,9 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGEST,
             .select("block", "lang", "place", F.col("word.words").alias("word"), F.col("word.times").alias("times")))
     counts = blocks.select("lang", F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b).alias("times"))
     sizes = stored(counts.groupBy("lang").agg(F.sum("times").alias("n")))
-    frequent = (each.groupBy("lang", "word").agg(F.sum("times").alias("times"))
-                .where(F.col("times") >= min_count))
-    frequent = stored(number_rows(frequent, ["word"], "id", by=["lang"]).select("lang", "word", "id", "times"))
-    known = (each.join(frequent.drop("times"), ["lang", "word"])
-             .groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known")))
+    numbered = stored(number_words(each, min_count))
+    known = numbered.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    frequent = numbered.where(F.col("word").isNotNull()).select("lang", "word", "id", "times")
     words, most = sizes.agg(F.sum("n")).first()[0] or 0, frequent.agg(F.max("id")).first()[0] or 1
     phrases = stored(count_phrases(blocks, known, words, int(most).bit_length(), longest, min_count))
 

@@ -82,17 +82,23 @@ def test_no_phrases(spark):
 @pytest.mark.parametrize("bits", [1, 5, 13, 22, 32])
 def test_filters_lose_nothing(bits):
     rng = np.random.default_rng(bits)
-    for length in range(2, 6):
-        sizes = filters.widths(length, bits)
+    for length in (3, 5):
+        sizes, step = filters.widths(length, bits), min(3, filters.leading(length, bits))
         words = rng.integers(0, 1 << bits, (2000, length)) % rng.choice([3, 1 << bits], (2000, 1))
-        times = Counter(map(tuple, words.tolist()))
+        want = Counter({phrase: 2 * times for phrase, times in Counter(map(tuple, words.tolist())).items()})
+        want[tuple(words[0].tolist())] += 1000
         entries = filters.count(filters.pack(list(words.T), bits))
-        again = rng.integers(1, 1000, len(entries[1]))
-        step, got = min(3, sizes[0]), Counter()
-        for part, own in filters.split(filters.merge([entries, (entries[0], again)]), sizes, step):
-            columns, counts = filters.decode(filters.encode(own, sizes, step), sizes, step)
-            assert ((columns[0] >> np.uint64(sizes[0] - step)) == part).all()
-            got.update(dict(zip(map(tuple, filters.unpack(columns, length, bits).tolist()), counts.tolist())))
-        for phrase, more in zip(map(tuple, filters.unpack(entries[0], length, bits).tolist()), again.tolist()):
-            times[phrase] += more
-        assert got == times
+        more = filters.pack([np.full(1000, w) for w in words[0]], bits)
+        got, short = Counter(), Counter()
+        for part, own in filters.split(filters.merge([entries, entries, filters.count(more)]), sizes, step):
+            own = filters.decode(filters.encode(own, sizes, step), sizes, step)
+            assert ((own[0][0] >> np.uint64(sizes[0] - step)) == part).all()
+            got.update(dict(zip(map(tuple, filters.unpack(own[0], length, bits).tolist()), own[1].tolist())))
+            columns, counts = filters.shorter(own, bits)
+            found = list(map(tuple, filters.unpack(columns, length, bits)[:, :-1].tolist()))
+            assert not short.keys() & set(found)  # phrases that share all but the last word are in one part
+            short.update(dict(zip(found, counts.tolist())))
+        assert got == want
+        for phrase, times in want.items():
+            short[phrase[:-1]] -= times
+        assert not any(short.values())
