@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.session import shared_dir
+from ledgerspark.session import job_dir, shared_dir
 
 # Bytes of one Arrow batch sent to a Python worker, so that very long texts travel few at a time.
 BATCH_BYTES = 16 * 1024 * 1024
@@ -57,6 +58,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, but as Parquet, whose compressed columns take far less room where rows are
+    many and narrow. ``df`` must not have columns whose names differ in case alone."""
+    prepare(df.sparkSession)
+    path = job_dir(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_bytes(column: str = "text") -> F.Column:
     """The text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import counting_filters as filters
-from ledgerspark.llm.common import pick, prepare, stored, text_bytes
+from ledgerspark.llm.common import pick, prepare, saved, stored, text_bytes
 
 LONGEST = 5  # words of a phrase
 PART_WORDS = 1 << 22  # words of text behind one part of a filter
@@ -38,6 +38,16 @@ def words_and_breaks(text: bytes) -> list[bytes]:
     return text.translate(_TABLE).replace(BREAK, b" " + BREAK + b" ").split()
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compressed, first bytes first: the higher ones are nearly all zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
     """Texts read together, per language: their distinct words with counts, and all words by number
     (from 1; 0 is a break)."""
@@ -54,7 +64,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block], pa.int64()), pa.array([lang], pa.string()),
                      pa.array([list(numbers)[1:]], pa.list_(pa.binary())), pa.array([times], pa.list_(pa.int64())),
-                     pa.array([zstandard.compress(places.tobytes())], pa.binary())],
+                     pa.array([_squeezed(places)], pa.binary())],
                     names=["block", "lang", "words", "times", "places"])
 
     return rows.select("row_id", "lang", "text").mapInArrow(
@@ -165,7 +175,7 @@ def count_phrases(blocks: DataFrame, known: DataFrame, words: int, bits: int, lo
     def counted(batches):
         for batch in batches:
             for block, lang, places, known in zip(*[batch.column(c) for c in ("block", "lang", "places", "known")]):
-                places = np.frombuffer(zstandard.decompress(places.as_py()), np.uint32)
+                places = _restored(places.as_py())
                 numbers = np.zeros(int(places.max()) + 1, np.int64)
                 numbers[known.values.field("place").to_numpy() + 1] = known.values.field("id").to_numpy()
                 for window in _windows(numbers[places], longest):
@@ -216,12 +226,12 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGEST,
     prepare(spark)
     rows = (pick(docs, text=text_col, lang=lang_col).withColumn("text", text_bytes())
             .withColumn("lang", F.coalesce(F.col("lang").cast("string"), F.lit("und"))))
-    blocks = stored(_blocks(rows))
+    blocks = saved(_blocks(rows))
     each = (blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "times")).alias("place", "word"))
             .select("block", "lang", "place", F.col("word.words").alias("word"), F.col("word.times").alias("times")))
     counts = blocks.select("lang", F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b).alias("times"))
     sizes = stored(counts.groupBy("lang").agg(F.sum("times").alias("n")))
-    numbered = stored(number_words(each, min_count))
+    numbered = saved(number_words(each, min_count))
     known = numbered.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     frequent = numbered.where(F.col("word").isNotNull()).select("lang", "word", "id", "times")
     words, most = sizes.agg(F.sum("n")).first()[0] or 0, frequent.agg(F.max("id")).first()[0] or 1
