@@ -64,6 +64,8 @@ def saved(df: DataFrame) -> DataFrame:
     prepare(df.sparkSession)
     path = job_dir(df.sparkSession, f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    # Spark drops shuffle files once its driver collects what refers to them: ask it to.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
