@@ -51,6 +51,27 @@ def age_items(items: DataFrame, as_of: dt.date, basis: str = "due", bands=None)
     return aged.withColumn("band", band_of(F.col("age_days"), bands))
 
 
+def band_spans(due: Column, lo: Column, hi: Column, older_than, bands) -> Column:
+    """The time from ``lo`` to ``hi`` split where an item due on ``due`` changes its band.
+
+    Time is a number (of a day, or a month) and ``older_than(days)`` the first at which the item is
+    older than ``days``. As ages only grow, there is at most one span per band and, after a closed
+    last band, one without; without a due date the whole time has no band. An array of structs
+    (band, a, b), inclusive; spans with a > b are empty.
+    """
+    no_band = F.lit(None).cast("int")
+    spans, start = [], lo
+    for i, band in enumerate(validate_bands(bands), start=1):
+        ends = None if band.upper is None else older_than(band.upper)
+        spans.append(F.struct(F.lit(i).alias("band"), start.alias("a"),
+                              (hi if ends is None else F.least(hi, ends - 1)).alias("b")))
+        start = None if ends is None else F.greatest(lo, ends)
+    if start is not None:
+        spans.append(F.struct(no_band.alias("band"), start.alias("a"), hi.alias("b")))
+    return F.when(due.isNotNull(), F.array(*spans)).otherwise(
+        F.array(F.struct(no_band.alias("band"), lo.alias("a"), hi.alias("b"))))
+
+
 def band_rate(bands) -> Column:
     """The rate of the row's band, NULL when the band is NULL."""
     expr = None

@@ -12,6 +12,7 @@ from ledgerspark.session import job_dir
 from ledgerspark.sources.ledger import Ledger, load_ledger
 from ledgerspark.sources.sinks import write_report
 from ledgerspark.sources.tables import source_tag
+from ledgerspark.spec import validate_bands
 
 # Report date the jobs use when the caller gives none.
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -39,6 +40,11 @@ def job_target(spark: SparkSession, name: str, source) -> str:
     return job_dir(spark, f"{name}-{source_tag(source)}")
 
 
+def bands_tag(bands) -> str:
+    """What the default folder of a table by age band is named after, so that other bands get another."""
+    return "".join(f"-{'open' if band.upper is None else band.upper}" for band in validate_bands(bands))
+
+
 def publish(df: DataFrame, spark: SparkSession, name: str, target: str | None = None,
             partition: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Writes ``df`` as a table and returns the table read back.

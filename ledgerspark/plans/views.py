@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import aging as A
 from ledgerspark.operators import analytics as AN
+from ledgerspark.operators.netting import intercompany_netting as net_debts
 from ledgerspark.operators.open_items import WIDE_COLUMNS
 from ledgerspark.plans.common import as_date, ledger_of
 from ledgerspark.spec import AgingSpec
@@ -31,6 +32,12 @@ def intercompany_mismatch(spark: SparkSession, source, as_of=None,
     return AN.intercompany_mismatch(items, ledger_of(spark, source).parties)
 
 
+def intercompany_netting(spark: SparkSession, source, as_of=None,
+                         include_unapproved: bool = False) -> DataFrame:
+    """Debts between group organisations, and what remains once those running in circles cancel."""
+    return net_debts(intercompany_mismatch(spark, source, as_of, include_unapproved))
+
+
 def overdue_top_parties(spark: SparkSession, source, as_of=None, top: int = 100,
                         basis: str = "due") -> DataFrame:
     """The ``top`` customers with the largest base-currency receivables in the oldest band."""

@@ -25,10 +25,11 @@ def duckdb_rows(folder: str, sql: str):
 def _norm(value):
     if isinstance(value, dict):
         return tuple(_norm(v) for v in value.values())
-    if isinstance(value, tuple):
+    if isinstance(value, (tuple, list)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, float):
-        return round(value, 9)
+        # Large sums differ in their last digits with the order of summing.
+        return round(value, 9) if abs(value) < 1000 else float(f"{value:.12g}")
     if isinstance(value, Decimal):
         return value.normalize() if value == value else value
     if isinstance(value, dt.datetime):

@@ -8,11 +8,17 @@ from __future__ import annotations
 import pytest
 
 from ledgerspark.plans import accounts, aging, credit, enrichment, open_items, quality, rollforward, scope
-from ledgerspark.plans import history, views
+from ledgerspark.plans import daily, forecasts, history, views
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "aging_daily_changes": (daily.aging_daily_changes, daily.AGING_DAILY_CHANGES_SQL),
+    "bad_debt_provision": (forecasts.bad_debt_provision, forecasts.BAD_DEBT_PROVISION_SQL),
+    "collection_forecast": (forecasts.collection_forecast, forecasts.COLLECTION_FORECAST_SQL),
+    "credit_check_history": (credit.credit_check_history, credit.CREDIT_CHECK_HISTORY_SQL),
+    "duplicate_invoices": (forecasts.duplicate_invoices, forecasts.DUPLICATE_INVOICES_SQL),
+    "receipt_exact_matches": (accounts.receipt_exact_matches, accounts.RECEIPT_EXACT_MATCHES_SQL),
     "cash_application": (accounts.cash_application, accounts.CASH_APPLICATION_SQL),
     "party_statements": (accounts.party_statements, accounts.PARTY_STATEMENTS_SQL),
     "customer_payment_days": (accounts.customer_payment_days, accounts.CUSTOMER_PAYMENT_DAYS_SQL),
@@ -103,7 +109,7 @@ CASES = {
 
 WRITERS = {"deliveries_current_merge", "delivery_credit_check", "ledger_ingest",
            "ar_aging_summary", "ap_aging_summary", "ar_aging_detail", "ap_aging_detail",
-           "aging_month_end_history"}
+           "aging_month_end_history", "aging_daily_changes"}
 
 
 @pytest.mark.parametrize("ledger", ["odd", "sf0.01"])
