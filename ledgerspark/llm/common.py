@@ -17,7 +17,15 @@ LIBRARY = str(Path(__file__).resolve().parents[2])
 
 
 def _by_position(df: DataFrame) -> DataFrame:
-    """``df`` with columns named c0, c1, ...: names that clash or differ in case do no harm."""
+    """``df`` with columns named c0, c1, ...: names that clash or differ in case do no harm.
+
+    Rows are numbered by their place in the read, and Spark cuts small files by the number of cores it
+    sees. That number is fixed for the session here, so that jobs agree on row numbers while executors
+    come and go.
+    """
+    conf = df.sparkSession.conf
+    if not conf.get("spark.sql.files.minPartitionNum", None):
+        conf.set("spark.sql.files.minPartitionNum", str(df.sparkSession.sparkContext.defaultParallelism))
     return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
 
 

@@ -6,7 +6,9 @@ anchors, so windows that share one are brought together as segments of text, and
 sorts its segments' suffixes. Anchors that occur once, most of them, need no text moved.
 
 The edge of a very common passage is an anchor with as many different segments as there are texts
-around it. Such a group does not fit one task, so its windows are counted one by one instead.
+around it. Such a group does not fit one task. As equal windows hold their anchor at the same place,
+its segments are cut into blocks of windows by that place, and only blocks whose windows share
+the same bytes are brought together; where these are still too many, into single windows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import pick, prepare, stored, text_bytes
@@ -27,6 +30,8 @@ CHUNK = 1 << 19  # window starts handled at a time
 PLACE = np.uint64((1 << 20) - 1)
 SHARD_BYTES = 1 << 20  # text whose suffixes are sorted together, at least
 GROUP_BYTES = 1 << 22  # segments of one anchor that may be sorted together, copies counted
+BLOCKS = (16, 1)  # windows in a block where an anchor has more
+KEY = ["anchor", "content", "length"]
 
 
 @lru_cache(maxsize=1)
@@ -51,7 +56,7 @@ def _least(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
-    """Anchor, hash, start and length of the segments that hold the windows of ``data``.
+    """Anchor, hash, start, length and place of the anchor of the segments that hold the windows of ``data``.
 
     A segment runs from the first to the last of neighbouring windows with one anchor. Every
     window lies in exactly one.
@@ -68,8 +73,25 @@ def segments(data: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
         start = np.flatnonzero(np.diff(anchor, prepend=-1))
         end = np.append(start[1:], len(anchor)) + window - 1
         content = _mixed((sums[end] - sums[start]) * inverse[start])
-        out.append((runs[anchor[start]].view(np.int64), content.view(np.int64), start + low, end - start))
-    return [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
+        out.append((runs[anchor[start]].view(np.int64), content.view(np.int64), start + low, end - start,
+                    anchor[start] - start))
+    return [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 5
+
+
+def blocks_of_windows(segment: bytes, place: int, block: int, window: int = WINDOW) -> list[tuple]:
+    """The windows of a segment in blocks of ``block``, described like :func:`segments`.
+
+    ``place`` is where the segment's anchor lies. A block takes windows that hold the anchor at
+    neighbouring places, and is named by the bytes that all of them share.
+    """
+    last, out = len(segment) - window, []
+    for number in range((place - last) // block, place // block + 1):
+        high = place - number * block
+        low = high - block + 1
+        part = segment[max(low, 0):min(high, last) + window]
+        out.append((xxhash.xxh3_64_intdigest(segment[high:low + window], number), xxhash.xxh3_64_intdigest(part),
+                    max(low, 0), len(part), place - max(low, 0)))
+    return out
 
 
 def _spans(flags: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,82 +124,60 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
     return b"".join(kept) + text[max(at, 0):], runs
 
 
-def counted_spans(segments: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(anchor, content, length, low, high) of the spans of ``segments`` (also copies, segment)
-    under windows that occur more than once, found by counting every window's digest."""
-    key = ["anchor", "content", "length"]
-    windows = (segments.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
-               .select(*key, "copies", "low", F.unhex(F.md5(F.substring(
-                   F.col("segment"), (F.col("low") + 1).cast("int"), F.lit(window)))).alias("digest")))
-    again = stored(windows.groupBy("digest").agg(F.sum("copies").alias("times")).where("times > 1")
-                   .select("digest"))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("low"))
-    return (windows.join(again, "digest", "left_semi").withColumn("run", F.col("low") - place)
-            .groupBy(*key, "run").agg(F.min("low").alias("low"), (F.max("low") + window).alias("high"))
-            .drop("run"))
-
-
-def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
-                   text_col: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """(row_id, doc_id, text, n_bytes, n_removed, n_spans) of every row: ``text`` is the UTF-8
-    text (binary) without each byte that lies in a ``window``-byte string occurring anywhere
-    else, in this text or another.
-
-    Strings are compared as they were before any removal and never reach over the end of a
-    text. ``n_spans`` counts the removed runs. Copies of a text are all removed. Null texts
-    count as empty; texts shorter than the window stay whole. Anchors with over ``group_bytes``
-    of segments are searched window by window, with the same result.
-    """
-    if window < 2 * RUN:
-        raise ValueError(f"window must be at least {2 * RUN} bytes")
-    prepare(docs.sparkSession)
-    rows = pick(docs, doc_id=id_col, text=text_col).withColumn("text", text_bytes())
-    kind = rows.schema["doc_id"].dataType.simpleString()
+def _repeated(texts: DataFrame, window: int, group_bytes: int, blocks: tuple[int, ...],
+              block: int | None = None) -> DataFrame:
+    """(row_id, low, high) of spans under windows that occur more than once in ``texts`` (row_id,
+    copies, place, text), which are whole texts, or segments to be cut into blocks of ``block`` windows."""
 
     def anchored(batches):
-        names = ["row_id", "anchor", "content", "start", "length"]
+        names = ["row_id", "copies", *KEY[:2], "start", "length", "place"]
         for batch in batches:
-            found = [segments(np.frombuffer(t.as_buffer(), np.uint8), window) if len(t.as_buffer()) >= window
-                     else [np.zeros(0, np.int64)] * 4 for t in batch.column("text")]
+            if block is None:
+                found = [segments(np.frombuffer(t.as_buffer(), np.uint8), window) if len(t.as_buffer()) >= window
+                         else [np.zeros(0, np.int64)] * 5 for t in batch.column("text")]
+            else:
+                found = [np.array(blocks_of_windows(t.as_py(), place, block, window), np.uint64).view(np.int64).T
+                         for t, place in zip(batch.column("text"), batch.column("place").to_pylist())]
             sizes = [len(f[0]) for f in found]
-            columns = [np.repeat(batch.column("row_id").to_numpy(), sizes), *map(np.concatenate, zip(*found))]
+            columns = [np.repeat(batch.column(c).to_numpy(), sizes) for c in names[:2]]
+            columns += map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
-    found = rows.select("row_id", "text").mapInArrow(
-        anchored, "row_id long, anchor long, content long, start long, length long")
-    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times"), F.sum("length").alias("bytes"))
+    found = texts.mapInArrow(anchored, "row_id long, copies long, anchor long, content long, start long, "
+                                       "length long, place long")
+    again = stored(found.groupBy("anchor").agg(F.sum("copies").alias("times"), F.sum("length").alias("bytes"))
                    .where("times > 1").select("anchor", "bytes"))
     found = stored(found.join(again, "anchor", "left_semi"))
     crowded = again.where(F.col("bytes") > group_bytes).select("anchor")
 
     # One of each set of equal segments is read from the text it lies in.
-    key = ["anchor", "content", "length"]
-    one = found.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct("row_id", "start")).alias("at"))
+    one = found.groupBy(*KEY).agg(F.sum("copies").alias("copies"), F.min(F.struct("row_id", "start", "place")).alias("at"))
 
     def cut(batches):
         for batch in batches:
-            out = [(w["anchor"], w["content"], w["length"], w["copies"], text[w["start"]:w["start"] + w["length"]])
+            out = [(w["anchor"], w["content"], w["length"], w["copies"], w["place"],
+                    text[w["start"]:w["start"] + w["length"]])
                    for text, wanted in zip((t.as_py() for t in batch.column("text")), batch.column("wanted"))
                    for w in wanted.as_py()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
-                names=[*key, "copies", "segment"])
+                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 5 + [pa.binary()])],
+                names=[*KEY, "copies", "place", "segment"])
 
     def with_text(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy(F.col("at.row_id").alias("row_id")).agg(
-            F.collect_list(F.struct("anchor", "content", "length", "copies", "at.start")).alias("wanted"))
-        return rows.join(wanted, "row_id").mapInArrow(
-            cut, "anchor long, content long, length long, copies long, segment binary")
+            F.collect_list(F.struct(*KEY, "copies", "at.start", "at.place")).alias("wanted"))
+        return texts.select("row_id", "text").join(wanted, "row_id").mapInArrow(
+            cut, "anchor long, content long, length long, copies long, place long, segment binary")
 
     def matched(batches):
         held: list[tuple] = []
         size = 0
 
         def batch():
-            spans = repeated_spans([h[4] for h in held], [h[3] for h in held], window)
+            spans = repeated_spans([h[5] for h in held], [h[3] for h in held], window)
             out = [(*h[:3], a, b) for h, own in zip(held, spans) for a, b in own]
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 5)], names=[*key, "low", "high"])
+                [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 5)], names=[*KEY, "low", "high"])
 
         for incoming in batches:
             for row in zip(*[c.to_pylist() for c in incoming.columns]):
@@ -193,15 +193,38 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         return (with_text(chosen).repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(matched, "anchor long, content long, length long, low long, high long"))
 
-    if crowded.isEmpty():
+    if not blocks or crowded.isEmpty():
         spans = sorted_spans(one)
     else:
+        own = stored(with_text(one.join(crowded, "anchor", "left_semi")).withColumn("row_id", F.monotonically_increasing_id()))
+        inner = _repeated(own.select("row_id", "copies", "place", F.col("segment").alias("text")),
+                          window, group_bytes, blocks[1:], blocks[0])
         spans = sorted_spans(one.join(crowded, "anchor", "left_anti")).unionByName(
-            counted_spans(stored(with_text(one.join(crowded, "anchor", "left_semi"))), window))
-    removed = (found.join(spans, key)
-               .groupBy("row_id").agg(F.collect_list(F.struct(
-                   (F.col("start") + F.col("low")).alias("low"),
-                   (F.col("start") + F.col("high")).alias("high"))).alias("spans")))
+            inner.join(own.select("row_id", *KEY), "row_id").drop("row_id"))
+    return found.join(spans, KEY).select(
+        "row_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
+                   text_col: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """(row_id, doc_id, text, n_bytes, n_removed, n_spans) of every row: ``text`` is the UTF-8
+    text (binary) without each byte that lies in a ``window``-byte string occurring anywhere
+    else, in this text or another.
+
+    Strings are compared as they were before any removal and never reach over the end of a
+    text. ``n_spans`` counts the removed runs. Copies of a text are all removed. Null texts
+    count as empty, texts shorter than the window stay whole, and an empty table gives an empty
+    result. At most ``group_bytes`` of segments with one anchor are compared in one task.
+    """
+    if window < 2 * RUN:
+        raise ValueError(f"window must be at least {2 * RUN} bytes")
+    prepare(docs.sparkSession)
+    rows = pick(docs, doc_id=id_col, text=text_col).withColumn("text", text_bytes())
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
+    one = F.lit(1).cast("long")
+    spans = _repeated(rows.select("row_id", one.alias("copies"), one.alias("place"), "text"), window, group_bytes, BLOCKS)
+    removed = spans.groupBy("row_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
     def kept(batches):
         for batch in batches:

@@ -14,7 +14,7 @@ import pytest
 
 from ledgerspark.llm import (archives, exact_dedup, fingerprints, language, mixing, near_dedup,
                              packing, quality, queries, repeats, scoring, suffixes)
-from ledgerspark.llm.common import keep_rows
+from ledgerspark.llm.common import keep_rows, pick
 from ledgerspark.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_id string, kept int, `TEXT` string"
@@ -67,6 +67,26 @@ def test_exact_duplicates(docs, empty):
     assert keep_rows(docs, exact_dedup.exact_duplicates(docs).where("kept")).columns == docs.columns
 
 
+def test_row_numbers_outlast_a_change_of_cores(spark, docs, tmp_path):
+    """The number of cores Spark sees, which decides how small files are cut, changes between two jobs."""
+    docs.toDF(*"abcdefg").selectExpr("a as doc_id", "b as text").repartition(3).write.parquet(str(tmp_path / "docs"))
+    table = spark.read.parquet(str(tmp_path / "docs"))
+    cores, cost = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    spark.conf.set(cost, "1")
+    try:
+        numbers = []
+        for number in (2, 7):
+            spark.conf.set(cores, number)
+            numbers.append(Counter((r.row_id, r.doc_id) for r in pick(spark.read.parquet(str(tmp_path / "docs")), doc_id="doc_id").collect()))
+        assert numbers[0] == numbers[1]
+        found = exact_dedup.exact_duplicates(table, block_bytes=64).where("kept").checkpoint()
+        spark.conf.set(cores, 1)
+        assert keep_rows(table, found).count() == len({r.text or "" for r in table.collect()})
+    finally:
+        spark.conf.unset(cores)
+        spark.conf.unset(cost)
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = by_row(near_dedup.near_duplicates(docs))
     root = {r.row_id: r.row_id for r in rows}
