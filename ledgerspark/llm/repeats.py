@@ -3,7 +3,8 @@
 A suffix array needs the texts it compares in one place. Every window of the wanted length
 names an anchor: the smallest hash of a short run of bytes inside it. Equal windows name equal
 anchors, so windows that share one are brought together as segments of text, and each task
-sorts its segments' suffixes. Anchors that occur once, most of them, need no text moved.
+sorts its segments' suffixes. Anchors that occur once, most of them, need no text moved, nor do
+those with the same segment each time: all its windows are repeated.
 
 The edge of a very common passage is an anchor with as many different segments as there are texts
 around it. Such a group does not fit one task. As equal windows hold their anchor at the same place,
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import pick, prepare, stored, text_bytes
+from ledgerspark.llm.common import pick, prepare, saved, stored, text_bytes
 from ledgerspark.llm.suffixes import repeated_windows
 
 WINDOW = 200
@@ -145,36 +146,37 @@ def _repeated(texts: DataFrame, window: int, group_bytes: int, blocks: tuple[int
 
     found = texts.mapInArrow(anchored, "row_id long, copies long, anchor long, content long, start long, "
                                        "length long, place long")
-    again = stored(found.groupBy("anchor").agg(F.sum("copies").alias("times"), F.sum("length").alias("bytes"))
-                   .where("times > 1").select("anchor", "bytes"))
-    found = stored(found.join(again, "anchor", "left_semi"))
-    crowded = again.where(F.col("bytes") > group_bytes).select("anchor")
+    same = [F.min(c) == F.max(c) for c in KEY[1:]]
+    again = stored(found.groupBy("anchor").agg(F.sum("copies").alias("times"), F.sum("length").alias("bytes"),
+                                               (same[0] & same[1]).alias("alike"))
+                   .where("times > 1").select("anchor", "alike", (F.col("bytes") > group_bytes).alias("crowded")))
+    found = stored(found.join(again, "anchor"))
+    whole = found.where("alike").select("row_id", F.col("start").alias("low"), (F.col("start") + F.col("length")).alias("high"))
+    found = found.where("not alike")
 
     # One of each set of equal segments is read from the text it lies in.
-    one = found.groupBy(*KEY).agg(F.sum("copies").alias("copies"), F.min(F.struct("row_id", "start", "place")).alias("at"))
+    one = found.groupBy(*KEY, "crowded").agg(F.sum("copies").alias("copies"), F.min(F.struct("row_id", "start", "place")).alias("at"))
 
     def cut(batches):
         for batch in batches:
-            out = [(w["anchor"], w["content"], w["length"], w["copies"], w["place"],
-                    text[w["start"]:w["start"] + w["length"]])
+            out = [(*[w[c] for c in names[:6]], text[w["start"]:w["start"] + w["length"]])
                    for text, wanted in zip((t.as_py() for t in batch.column("text")), batch.column("wanted"))
                    for w in wanted.as_py()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 5 + [pa.binary()])],
-                names=[*KEY, "copies", "place", "segment"])
+                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 5 + [pa.bool_(), pa.binary()])], names=names)
 
-    def with_text(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.groupBy(F.col("at.row_id").alias("row_id")).agg(
-            F.collect_list(F.struct(*KEY, "copies", "at.start", "at.place")).alias("wanted"))
-        return texts.select("row_id", "text").join(wanted, "row_id").mapInArrow(
-            cut, "anchor long, content long, length long, copies long, place long, segment binary")
+    names = [*KEY, "copies", "place", "crowded", "text"]
+    wanted = one.groupBy(F.col("at.row_id").alias("row_id")).agg(
+        F.collect_list(F.struct(*KEY, "copies", "crowded", "at.start", "at.place")).alias("wanted"))
+    own = saved(texts.select("row_id", "text").join(wanted, "row_id").mapInArrow(
+        cut, "anchor long, content long, length long, copies long, place long, crowded boolean, text binary"))
 
     def matched(batches):
         held: list[tuple] = []
         size = 0
 
         def batch():
-            spans = repeated_spans([h[5] for h in held], [h[3] for h in held], window)
+            spans = repeated_spans([h[4] for h in held], [h[3] for h in held], window)
             out = [(*h[:3], a, b) for h, own in zip(held, spans) for a, b in own]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 5)], names=[*KEY, "low", "high"])
@@ -189,20 +191,15 @@ def _repeated(texts: DataFrame, window: int, group_bytes: int, blocks: tuple[int
         if held:
             yield batch()
 
-    def sorted_spans(chosen: DataFrame) -> DataFrame:
-        return (with_text(chosen).repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(matched, "anchor long, content long, length long, low long, high long"))
-
-    if not blocks or crowded.isEmpty():
-        spans = sorted_spans(one)
-    else:
-        own = stored(with_text(one.join(crowded, "anchor", "left_semi")).withColumn("row_id", F.monotonically_increasing_id()))
-        inner = _repeated(own.select("row_id", "copies", "place", F.col("segment").alias("text")),
-                          window, group_bytes, blocks[1:], blocks[0])
-        spans = sorted_spans(one.join(crowded, "anchor", "left_anti")).unionByName(
-            inner.join(own.select("row_id", *KEY), "row_id").drop("row_id"))
-    return found.join(spans, KEY).select(
-        "row_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+    few = own if not blocks else own.where("not crowded")
+    spans = (few.select(*KEY, "copies", "text").repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(matched, "anchor long, content long, length long, low long, high long"))
+    if blocks and not own.where("crowded").isEmpty():
+        many = stored(own.where("crowded").withColumn("row_id", F.monotonically_increasing_id()))
+        inner = _repeated(many.select("row_id", "copies", "place", "text"), window, group_bytes, blocks[1:], blocks[0])
+        spans = spans.unionByName(inner.join(many.select("row_id", *KEY), "row_id").drop("row_id"))
+    return whole.unionByName(found.join(spans, KEY).select(
+        "row_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
