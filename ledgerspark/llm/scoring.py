@@ -339,8 +339,8 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
     tables = _parts(gathered).unionByName(_parts(state).withColumn("shard", F.lit(-1).cast("long")))
     both = (gathered.select("shard", "message", F.lit(0).alias("part"))
             .unionByName(state.select("shard", "message", F.lit(1).alias("part"))))
-    answers = _stored(together(both, _totals(tables).where("shard >= 0")).applyInPandas(
-        lambda states, totals: _answers(states, totals, wholes[-SAMPLES:]), message))
+    answers = together(both, _totals(tables).where("shard >= 0")).applyInPandas(
+        lambda states, totals: _answers(states, totals, wholes[-SAMPLES:]), message)
 
     def added(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("shard")
