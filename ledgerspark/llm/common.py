@@ -69,12 +69,23 @@ def stored(df: DataFrame) -> DataFrame:
 def saved(df: DataFrame) -> DataFrame:
     """Like :func:`stored`, but as Parquet, whose compressed columns take far less room where rows are
     many and narrow. ``df`` must not have columns whose names differ in case alone."""
-    prepare(df.sparkSession)
-    path = job_dir(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    return saved_at(df, job_dir(df.sparkSession, f"table-{uuid.uuid4().hex}"))
+
+
+def saved_at(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, a new folder, and read back."""
+    spark = df.sparkSession
+    prepare(spark)
     df.write.parquet(path)
     # Spark drops shuffle files once its driver collects what refers to them: ask it to.
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a table that :func:`saved_at` wrote in this run and that no later one is made from."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def text_bytes(column: str = "text") -> F.Column:

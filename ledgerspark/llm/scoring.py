@@ -12,6 +12,8 @@ Then shards answer, and blocks add up their texts' scores. Messages are compress
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import pick, prepare, stored, text_bytes
+from ledgerspark.llm.common import discard, pick, prepare, saved_at, stored, text_bytes
+from ledgerspark.session import job_dir
 
 DISCOUNT, STRENGTH = 0.75, 10.0
 SWEEPS, SAMPLES = 5, 2  # of Gibbs sampling, and how many of the last are averaged
@@ -329,10 +332,13 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
     def swept(whole: list[float], sweep: int):
         return lambda state, totals: _swept(state, totals, bits, words, whole, sweep)
 
-    state, wholes = _stored(together(gathered, _totals(_parts(gathered))).applyInPandas(
-        lambda state, totals: _started(state, totals, bits), STATE)), []
+    # Only the last state is kept: all of them together would be larger than the texts.
+    folder = job_dir(docs.sparkSession, f"seats-{uuid.uuid4().hex}")
+    state, wholes = saved_at(together(gathered, _totals(_parts(gathered))).applyInPandas(
+        lambda state, totals: _started(state, totals, bits), STATE), f"{folder}/0"), []
     for sweep in range(SWEEPS):
-        state = _stored(together(state, _totals(_parts(state))).applyInPandas(swept(whole, sweep), STATE))
+        state = saved_at(together(state, _totals(_parts(state))).applyInPandas(swept(whole, sweep), STATE), f"{folder}/{sweep + 1}")
+        discard(docs.sparkSession, f"{folder}/{sweep}")
         whole = _whole(state) or [0.0] * 2
         wholes.append((words, *whole))
     # A context's tables are one for each distinct word and those that sampling added.
