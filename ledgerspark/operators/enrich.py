@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.balances import unique_bills
+from ledgerspark.operators.filters import join_parties
 from ledgerspark.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from ledgerspark.sources.ledger import origin_of
 
@@ -69,9 +70,7 @@ def with_party(df: DataFrame, parties: DataFrame, names: DataFrame, locale: int
     """
     out = df
     if number:
-        info = (parties.dropDuplicates(["party_type", "party_id"])
-                .select("party_type", "party_id", "party_number", "internal_org_id"))
-        out = out.join(info, ["party_type", "party_id"], "left")
+        out = join_parties(out, parties, ["party_number", "internal_org_id"])
     if name:
         pn = (names.where(F.col("locale") == locale)
               .select(F.col("dimension").alias("_pn_type"), F.col("id").alias("_pn_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import cut_literal
-from ledgerspark.operators.sizing import broadcast_if_small
+from ledgerspark.operators.sizing import broadcast_if_small, is_small, join_lookup
 
 
 def live_bills(bills: DataFrame, include_unapproved: bool = False) -> DataFrame:
@@ -75,11 +75,16 @@ def in_affiliation(bills: DataFrame, affiliations: DataFrame, org_grants: DataFr
     return bills.join(allowed, bills[column] == allowed["org_id"], "left_semi")
 
 
+def join_parties(rows: DataFrame, parties: DataFrame, columns: list, how: str = "left") -> DataFrame:
+    """``rows`` of bills with ``columns`` of their parties. A party with very many bills is spread over
+    tasks, however many parties there are."""
+    key = ["party_type", "party_id"]
+    return join_lookup(rows, parties.dropDuplicates(key).select(*key, *columns), key, is_small(parties), "bill_id", how)
+
+
 def with_party_number(bills: DataFrame, parties: DataFrame) -> DataFrame:
     """Adds ``party_number`` from parties matched on both type and id; NULL when unknown."""
-    numbers = (parties.dropDuplicates(["party_type", "party_id"])
-               .select("party_type", "party_id", "party_number"))
-    return bills.join(numbers, ["party_type", "party_id"], "left")
+    return join_parties(bills, parties, ["party_number"])
 
 
 def in_party_range(bills: DataFrame, party_type: str | None = None, lo: str | None = None,
@@ -143,9 +148,7 @@ def in_settlement_scope(bills: DataFrame, parties: DataFrame, internal: bool = F
         internal = external = True
     if not internal and not external:
         return bills
-    orgs = (parties.dropDuplicates(["party_type", "party_id"])
-            .select("party_type", "party_id", F.col("internal_org_id").alias("_party_org")))
-    joined = bills.join(orgs, ["party_type", "party_id"], "inner")
+    joined = join_parties(bills, parties, [F.col("internal_org_id").alias("_party_org")], "inner")
     system = F.col("account_system_id")
     org = F.col("_party_org")
     conds = []

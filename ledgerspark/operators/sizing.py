@@ -10,6 +10,9 @@ from ledgerspark.sources.ledger import origin_of
 # Rows below which a lookup side is broadcast to every task instead of shuffled.
 BROADCAST_ROWS = 100_000
 
+# Tasks over which the rows of one key are spread when its lookup is too large to broadcast.
+SPREAD = 32
+
 # Whether an unchanged extract file (by its origin) is under a bound, once counted.
 _SMALL: dict[tuple, bool] = {}
 
@@ -47,3 +50,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS,
     shuffled by that key, where a few keys would hold most rows.
     """
     return F.broadcast(df) if is_small(df, max_rows, derived_from) else df
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], few: bool, spread_by: str,
+                how: str = "left") -> DataFrame:
+    """``rows`` joined to ``lookup``, which has at most one row per ``keys`` and is ``few`` rows or many.
+
+    One key may carry a large share of the rows. A lookup of few rows is broadcast; one of many is
+    repeated under ``SPREAD`` salts, and each row meets the copy that ``spread_by`` picks. Keys and
+    salt form one key: as columns of their own, a side already dealt by the keys would stay so, and
+    the salt would spread nothing.
+    """
+    if few:
+        return rows.join(F.broadcast(lookup), keys, how)
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
+    found = [c for c in lookup.columns if c not in keys]
+    copies = (lookup.dropna(subset=keys).withColumn("_salt", salts)
+              .select(F.struct(*keys, "_salt").alias("_key"), *found))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("long").alias("_salt")
+    return (rows.withColumn("_key", F.struct(*keys, salt)).join(copies, "_key", how)
+            .select(*keys, *[c for c in rows.columns if c not in keys], *found))

@@ -45,9 +45,13 @@ def band_interest(spark: SparkSession, source, side: str = "AR", as_of=None,
 
 
 def aging_summary_report(spark: SparkSession, source, spec: AgingSpec,
-                         side: str = "AR") -> DataFrame:
-    """The summary report of ``side`` for any :class:`AgingSpec`, not written anywhere."""
-    return A.aging_summary(ledger_of(spark, source), spec, side)
+                         side: str = "AR", columns=None) -> DataFrame:
+    """The summary report of ``side`` for any :class:`AgingSpec`, not written anywhere.
+
+    ``columns`` are those the caller wants to see; by default all.
+    """
+    report = A.aging_summary(ledger_of(spark, source), spec, side)
+    return report.select(*columns) if columns else report
 
 
 def aging_detail_report(spark: SparkSession, source, spec: AgingSpec,
@@ -95,17 +99,17 @@ def ar_aging_user_reports(spark: SparkSession, source, as_of=None, affiliation=(
     return spark.read.schema(report.schema).parquet(path).select(report.columns)
 
 
-def _summary_job(spark, source, side, as_of, target, **kw) -> DataFrame:
+def _summary_job(spark, source, side, as_of, target, columns=None, **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
-    report = aging_summary_report(spark, source, spec, side)
+    report = aging_summary_report(spark, source, spec, side, columns)
     name = f"{side.lower()}_aging_summary"
     return publish(report, spark, name, target,
                    partition=f"as_of={spec.as_of.isoformat()}")
 
 
-def _detail_job(spark, source, side, as_of, target, **kw) -> DataFrame:
+def _detail_job(spark, source, side, as_of, target, columns=None, **kw) -> DataFrame:
     spec = _spec(as_of, **kw)
-    report = aging_detail_report(spark, source, spec, side)
+    report = aging_detail_report(spark, source, spec, side, columns)
     name = f"{side.lower()}_aging_detail"
     return publish(report, spark, name, target,
                    partition=f"as_of={spec.as_of.isoformat()}")
@@ -115,8 +119,8 @@ def ar_aging_summary(spark: SparkSession, source, as_of=None, target: str | None
                      **kw) -> DataFrame:
     """Receivables aging summary for ``as_of``, written as that date's partition of a table.
 
-    Further keywords are :class:`AgingSpec` fields (basis, include_unapproved, locale, bands,
-    scope filters, ``where`` on groups).
+    Further keywords are ``columns``, those to show, and :class:`AgingSpec` fields (basis,
+    include_unapproved, locale, bands, scope filters, ``where`` on groups).
     """
     return _summary_job(spark, source, "AR", as_of, target, **kw)
 

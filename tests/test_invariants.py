@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import aging as A
+from ledgerspark.operators import enrich as E
+from ledgerspark.operators import filters as FL
 from ledgerspark.plans import aging, credit, open_items
 from ledgerspark.sources.ledger import Ledger, load_ledger
 from ledgerspark.sources.schemas import SCHEMAS
@@ -189,3 +191,36 @@ def test_items_are_never_shuffled_by_a_coarse_key(spark):
     by_bill = [k for k in keys
                if re.sub(r"#\d+L?", "", k).rsplit(",", 1)[0] == "side, kind, bill_id"]
     assert len(by_bill) == 3, keys
+
+
+@pytest.mark.parametrize("scope", ["number", "internal", "enriched"])
+def test_a_busy_party_is_spread_over_tasks(spark, monkeypatch, scope):
+    """With parties too many to broadcast, half the bills on one party still go to several tasks."""
+    folder = data_dir("sf0.01")
+    ledger = load_ledger(spark, folder)
+    bills = ledger.bills.withColumn("party_id", F.when(F.col("bill_id") % 2 == 0, F.lit(100001)).otherwise(F.col("party_id")))
+    bills = bills.withColumn("party_type", F.when(F.col("bill_id") % 2 == 0, F.lit("BD_Customer")).otherwise(F.col("party_type")))
+    jobs = {"number": lambda: FL.with_party_number(bills, ledger.parties),
+            "internal": lambda: FL.in_settlement_scope(bills, ledger.parties, True, True),
+            "enriched": lambda: E.with_party(bills, ledger.parties, ledger.display_names, name=False)}
+    want = jobs[scope]()
+    monkeypatch.setattr(FL, "is_small", lambda *_, **__: False)
+    got = jobs[scope]()
+    assert got.columns == want.columns and as_bag(got.collect()) == as_bag(want.collect())
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        busy = jobs[scope]().where("party_id = 100001").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(busy) >= 6 and max(r["count"] for r in busy) < 0.4 * sum(r["count"] for r in busy)
+
+
+def test_summary_shows_chosen_columns(spark, scratch):
+    shown = ["party_name", "balance", "band4_interest"]
+    report = aging.ar_aging_summary(spark, data_dir("odd"), target=scratch, columns=shown)
+    whole = A.aging_summary(load_ledger(spark, data_dir("odd")), SPEC, "AR")
+    assert report.columns == shown and as_bag(report.collect()) == as_bag(whole.select(*shown).collect())
