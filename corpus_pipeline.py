@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, sf_dir), works on all documents the stage before it kept and
 returns the next ones; the last returns the pieces of the packed sequences. ``run`` writes every
 stage's result to the shared checkpoint folder and reads it back, so a lost executor costs no
-more than the stage at hand.
+more than the stage at hand. Null texts count as empty ones, repeated rows as copies, other columns are
+kept up to the last stage, and without documents there are no sequences.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from ledgerspark.session import job_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labelled ones, does not reject."""
+    """Documents that the quality classifier, trained on the labelled ones, does not reject: all of
+    them where labels of both kinds to learn from are missing."""
     model = train_quality(docs, table(spark, sf_dir, "labels").where(~held_out(4)))
+    if model.layers is None:
+        return docs
     return keep_rows(docs, score_quality(docs, model).where("predicted = 1"))
 
 

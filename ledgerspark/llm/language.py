@@ -7,7 +7,6 @@ bit weighing as much as it was right in training. A wrong bit is outvoted by the
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ from ledgerspark.llm.common import pick, prepare
 
 FEATURES = 4096
 SAMPLE_ROWS = 8000
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 # ASCII capitals in lower case, everything but letters as a space, other bytes as they are.
@@ -145,7 +143,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             close, told, vectors = np.zeros(batch.num_rows, bool), [], []
             for i, text in enumerate(batch.column("text")):
                 text = text.as_py()
-                if model.languages and text and LETTER.search(text):
+                if model.languages and text and any(map(str.isalpha, text)):
                     told.append(i)
                     vectors.append(trigram_features(text))
             if told:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.common import pick, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 64
+BLOCK_WORDS, BLOCKS_PER_SOURCE = 64, 16  # words in a block at most, and blocks for a source at least
 ROWS_PER_SHARD = 20_000
 
 
@@ -110,6 +110,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], list[float]] = repeatin
     sources = sorted(sums.collect(), key=lambda r: (r.source is None, r.source or ""))
     sizes, total = [r["size"] for r in sources], sum(r["size"] for r in sources)
     targets = capped_targets(sizes, weigh([r.source for r in sources]), total, max_repeats)
+    # Blocks are smaller where a source would get few of them, so that it comes near its target too.
+    least = min((t for t in targets if t > 0), default=0)
+    block_words = int(max(1, min(block_words, least // BLOCKS_PER_SOURCE)))
     seats = sainte_lague(targets, round(total / block_words))
     shards = 1 + sum(r["rows"] for r in sources) // ROWS_PER_SHARD
     plan = spark.createDataFrame(

@@ -52,7 +52,8 @@ class WordTokens:
                 return (word,)
             word = word.lower()
         stem = word.rstrip(MARKS)
-        if stem and len(stem) < len(word) and stem[-1].isalnum() and not any(s in word for s in self.special):
+        # Lower-cased, a letter can end in an accent of its own, which the tokenizer leaves with the marks.
+        if stem and len(stem) < len(word) and stem[-1].lower()[-1].isalnum() and not any(s in word for s in self.special):
             return stem, word[len(stem):]
         return (word,)
 

@@ -30,7 +30,7 @@ def texts():
     passage = made_up(rng, 80)
     out = [made_up(rng, rng.randint(1, 300)) for _ in range(40)]
     out += out[:4] + [out[5] + " end"] + [f"{made_up(rng, 9)}\n{passage} {made_up(rng, 9)}" for _ in range(5)]
-    return out + [None, None, "", " \t\n", "x" * 900, "É¡ 中文 \x00 \x1c !", made_up(rng, 9000)]
+    return out + [None, None, "", " \t\n", "İ? İ, Aİ!! é? ²?", "x" * 900, "É¡ 中文 \x00 \x1c !", made_up(rng, 9000)]
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,12 @@ def test_small_source_reaches_its_limit_over_many_shards(spark, monkeypatch):
     assert sum(r.taken for r in small) == pytest.approx(3000, abs=mixing.BLOCK_WORDS)
 
 
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    rows = [(i, "word " * n, source) for i, (n, source) in enumerate([(20, "a"), (15, "b"), (30, "c")])]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(abs(r.taken - r.target) <= 1 for r in mixed) and sum(r.taken for r in mixed) == 65
+
+
 def test_sainte_lague_gives_highest_quotients():
     rng = random.Random(1)
     for _ in range(100):
@@ -305,7 +311,7 @@ def test_languages_and_quality_on_held_out_rows(spark, docs, empty):
     rng = random.Random(4)
     stems = {"aa": ("ba", "ke", "lo"), "bb": ("str", "ung", "ein"), "cc": ("oux", "eau", "é")}
     rows = [(i, made_up(rng, 40, stems[lang]), lang) for i, lang in enumerate(list(stems) * 60)]
-    frame = spark.createDataFrame(rows + [(999, None, "aa"), (998, "12 !", None)], "doc_id long, text string, lang string")
+    frame = spark.createDataFrame(rows + [(999, None, "aa"), (998, "12 ² ½ Ⅷ !", None)], "doc_id long, text string, lang string")
     model = language.train_languages(frame.where("doc_id % 4 <> 2"))
     got = {r.doc_id: r for r in language.predict_languages(frame, model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows) and got[999].lang_pred == got[998].lang_pred == "und"
