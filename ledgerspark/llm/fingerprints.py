@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +66,20 @@ def fingerprints_under_edit(docs: DataFrame, id_col: str = "doc_id",
     single row is its own next; an empty table gives an empty result.
 
     Texts are shuffled once, into ranges of doc_id. Each task works through its range and hands
-    on its first and last text, which a second step of two rows per range brings together.
+    on its first and last text. A second step brings each range's last text together with the
+    first of the next range, so that no task receives the texts of all ranges.
     """
     prepare(docs.sparkSession)
     rows = pick(docs, doc_id=id_col, text=text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"row_id long, doc_id {kind}, role string, text string, {RESULT}"
+    schema = f"row_id long, doc_id {kind}, role string, text string, part int, {RESULT}"
     kinds = [rows.schema["doc_id"].dataType]
 
     def compared(row: tuple, following: tuple) -> tuple:
         row_id, doc_id, text, own = row
         changed = edited(text, following[2])
         other = own if changed == text else fingerprint(changed)
-        return (row_id, doc_id, None, None, len(text),
+        return (row_id, doc_id, None, None, None, len(text),
                 hashlib.sha256(changed.encode()).hexdigest(), own.tobytes().hex(),
                 other.tobytes().hex(), likeness(own, other), likeness(own, following[3]))
 
@@ -88,7 +90,7 @@ def fingerprints_under_edit(docs: DataFrame, id_col: str = "doc_id",
                 yield (row_id.as_py(), doc_id.as_py(), text, fingerprint(text), *[r.as_py() for r in role])
 
     def end(row: tuple, role: str) -> tuple:
-        return (row[0], row[1], role, row[2], *[None] * 6)
+        return (row[0], row[1], role, row[2], TaskContext.get().partitionId(), *[None] * 6)
 
     def within(batches):
         def found():
@@ -102,32 +104,34 @@ def fingerprints_under_edit(docs: DataFrame, id_col: str = "doc_id",
 
     def across(batches):
         def found():
-            first = row = None
+            row = None
             for following in read(batches, with_role=True):
-                if following[4] == "last":
-                    row = following[:4]
-                elif first is None:
-                    first = following
-                else:
+                if following[4] == "first":
                     yield compared(row, following)
-            if first is not None:
-                yield compared(row, first)
+                row = following[:4]
         return _batches(found(), doc_type)
 
     from pyspark.sql.pandas.types import to_arrow_type
     doc_type = to_arrow_type(kinds[0])
     ranges = rows.repartitionByRange("doc_id", "row_id").sortWithinPartitions("doc_id", "row_id")
     done = stored(ranges.mapInArrow(within, schema))
-    ends = (done.where("role is not null").select("row_id", "doc_id", "text", "role")
-            .repartition(1).sortWithinPartitions("doc_id", "row_id", "role"))
-    return (done.where("role is null").unionByName(ends.mapInArrow(across, schema))
-            .drop("role", "text"))
+    ends = done.where("role is not null").select("row_id", "doc_id", "text", "role", "part")
+    parts = [r.part for r in ends.where("role = 'last'").select("part").orderBy("part").collect()]
+    # The first text of a range goes to the range before it, that of the first range to the last.
+    before = docs.sparkSession.createDataFrame(
+        [("last", p, p) for p in parts] + [("first", p, parts[i - 1]) for i, p in enumerate(parts)],
+        "role string, part int, meets int")
+    met = (ends.join(F.broadcast(before), ["role", "part"])  # two rows per range
+           .select("row_id", "doc_id", "text", "role", "meets")
+           .repartition("meets").sortWithinPartitions("meets", F.desc("role")))
+    return (done.where("role is null").unionByName(met.mapInArrow(across, schema))
+            .drop("role", "text", "part"))
 
 
 def _batches(found: Iterator[tuple], doc_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Rows of :func:`fingerprints_under_edit` in batches."""
     fields = [("row_id", pa.int64()), ("doc_id", doc_type), ("role", pa.string()),
-              ("text", pa.string()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
+              ("text", pa.string()), ("part", pa.int32()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
               ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
               ("near_edited", pa.float64()), ("near_next", pa.float64())]
     held: list[tuple] = []
@@ -156,22 +160,27 @@ def find_within(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataF
     one of ``prints`` within ``radius`` bits of it; both have a column ``fingerprint`` (hex).
 
     Fingerprints are cut into ``radius + 1`` blocks, of which two that close must agree in one.
-    There is a table per block, led by that block, and queries meet candidates on the lead. The
-    radius is at most 15, so that blocks keep two hex digits; null fingerprints find nothing.
+    There is a table per block, led by that block, and queries meet candidates on the lead. Those
+    that agree in several blocks count in the first of them, so finds need no shuffle of their own.
+    The radius is at most 15, so that blocks keep two hex digits; null fingerprints find nothing.
     """
     if not 0 <= radius <= 15:
         raise ValueError("radius must be from 0 to 15")
     digits = BITS // 4
     cuts = [digits * i // (radius + 1) for i in range(radius + 2)]
 
+    def block(name: str, i: int) -> F.Column:
+        return F.substring(name, cuts[i] + 1, cuts[i + 1] - cuts[i])
+
     def tables(df: DataFrame, name: str) -> DataFrame:
-        leads = [F.struct(F.lit(i).alias("block"),
-                          F.substring("fingerprint", low + 1, high - low).alias("lead"))
-                 for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+        leads = [F.struct(F.lit(i).alias("block"), block("fingerprint", i).alias("lead"))
+                 for i in range(radius + 1)]
         return (df.select("fingerprint").where("fingerprint is not null").distinct()
                 .select(F.col("fingerprint").alias(name), F.explode(F.array(*leads)).alias("at"))
                 .select(name, "at.block", "at.lead"))
 
+    first = F.coalesce(*[F.when(block("query", i) == block("found", i), i) for i in range(radius + 1)])
     met = tables(queries, "query").join(tables(prints, "found"), ["block", "lead"])
-    return (met.withColumn("bits", _bits_apart(F.col("query"), F.col("found"))).where(F.col("bits") <= radius)
-            .select(F.col("query").alias("fingerprint"), "found", "bits").distinct())
+    return (met.withColumn("bits", _bits_apart(F.col("query"), F.col("found")))
+            .where((F.col("bits") <= radius) & (F.col("block") == first))
+            .select(F.col("query").alias("fingerprint"), "found", "bits"))

@@ -66,13 +66,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint, how it holds up under an edit, and as ``near`` the other
-    fingerprints among all documents that differ from it in up to 3 bits."""
+    """Every document's fingerprint and how it holds up under an edit.
+
+    One document in 20, by id, also asks all documents for other fingerprints within 3 bits of its
+    own: ``near_found`` is their number and ``nearest`` the closest (the smallest of equally close
+    ones). Both are null for documents that don't ask. However many near copies there are, that
+    stays one row per document.
+    """
     rows = stored(fingerprints_under_edit(table(spark, folder, "documents")).drop("row_id"))
-    near = stored(find_within(rows, rows).where("found <> fingerprint").groupBy("fingerprint")
-                  .agg(F.sort_array(F.collect_list("found")).alias("near")))
-    none = F.array().cast("array<string>")
-    return rows.join(near, "fingerprint", "left").select(*rows.columns, F.coalesce("near", none).alias("near"))
+    asks = F.coalesce(F.col("doc_id") % 20 == 0, F.lit(False))
+    near = stored(find_within(rows.where(asks), rows).where("found <> fingerprint").groupBy("fingerprint")
+                  .agg(F.count("found").alias("near_found"), F.min(F.struct("bits", "found")).alias("closest")))
+    return rows.join(near, "fingerprint", "left").select(
+        *rows.columns, F.when(asks, F.coalesce("near_found", F.lit(0))).alias("near_found"),
+        F.when(asks, F.col("closest.found")).alias("nearest"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

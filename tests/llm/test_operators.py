@@ -294,17 +294,45 @@ def test_fingerprints(spark, docs, empty):
     assert found.count() == 60
 
 
+def test_fingerprints_of_edited_texts(spark):
+    rng = random.Random(5)
+    texts = [made_up(rng, rng.choice([0, 1, 40])) for _ in range(50)] + [None, "", "é" * 9]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rows in (frame, frame.limit(1)):
+        got = fingerprints.fingerprints_under_edit(rows.repartition(7)).collect()
+        whole = [t or "" for t in texts[:rows.count()]]
+        assert sorted(r.doc_id for r in got) == list(range(len(whole)))
+        for r in got:
+            text, following = whole[r.doc_id], whole[(r.doc_id + 1) % len(whole)]
+            quarter = len(text) // 4
+            changed = text[:len(text) - quarter] + following[:quarter]
+            assert r.edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
+            assert r.edited_fingerprint == fingerprints.fingerprint(changed).tobytes().hex()
+
+
 def test_near_fingerprints_match_all_pairs(spark, tmp_path):
     rng = random.Random(8)
     long = made_up(rng, 300)
     texts = [f"{long} {made_up(rng, 5)}" if i % 3 else made_up(rng, 50) for i in range(60)] + [None, ""]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
     prints = [fingerprints.fingerprint(t or "") for t in texts]
+
+    def close(one):
+        apart = {p.tobytes().hex(): int(np.bitwise_count(p ^ one).sum()) for p in prints}
+        return sorted((bits, p) for p, bits in apart.items() if bits <= 3)
+
+    own = spark.createDataFrame([(p.tobytes().hex(),) for p in prints], "fingerprint string")
+    found = fingerprints.find_within(own, own).collect()
+    assert sorted((r.fingerprint, r.bits, r.found) for r in found) == sorted(
+        (p, *other) for p, one in {p.tobytes().hex(): p for p in prints}.items() for other in close(one))
     rows = queries.document_fingerprints(spark, str(tmp_path)).collect()
-    assert len(rows) == len(texts) and any(r.near for r in rows)
+    assert len(rows) == len(texts) and any(r.near_found for r in rows)
     for r in rows:
-        apart = {p.tobytes().hex(): int(np.bitwise_count(p ^ prints[r.doc_id]).sum()) for p in prints}
-        assert r.near == sorted(p for p, bits in apart.items() if 0 < bits <= 3)
+        others = [found for found in close(prints[r.doc_id]) if found[0]]
+        asks = r.doc_id % 20 == 0
+        assert r.near_found == (len(others) if asks else None)
+        assert r.nearest == (others[0][1] if asks and others else None)
 
 
 def test_languages_and_quality_on_held_out_rows(spark, docs, empty):
