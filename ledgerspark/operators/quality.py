@@ -107,25 +107,23 @@ def _with_reason(name: str, rows: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def ingest_table(ledger, name: str) -> DataFrame:
-    """Distinct rows of one extract with ``_copies`` (how often each was read) and ``reason``."""
-    raw = ledger.table(name)
+    """Rows of one extract, copies included, with ``reason``: why a row is quarantined, or NULL."""
     cols = [f.name for f in SCHEMAS[name].fields]
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return _with_reason(name, distinct, ledger.table("bills"))
+    return _with_reason(name, ledger.table(name).select(*cols), ledger.table("bills"))
 
 
-def ingest_counts(flagged: DataFrame, name: str) -> DataFrame:
-    """rows_read, repeats, quarantined and kept of one table, from its flagged distinct rows."""
-    return flagged.agg(
-        F.sum("_copies").alias("rows_read"),
-        F.sum(F.col("_copies") - 1).alias("repeats"),
-        F.count(F.col("reason")).alias("quarantined"),
-        F.count(F.lit(1)).alias("_distinct"),
-    ).select(F.lit(name).alias("table_name"),
-             F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-             F.coalesce(F.col("repeats"), F.lit(0)).cast("bigint").alias("repeats"),
-             F.col("quarantined").cast("bigint").alias("quarantined"),
-             (F.col("_distinct") - F.col("quarantined")).cast("bigint").alias("kept"))
+def ingest_counts(name: str, raw: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """rows_read, repeats, quarantined and kept of one table, from its extract and what was written.
+
+    Spark counts stored Parquet rows without reading their columns.
+    """
+    sizes = reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(what).alias("what"), "n")
+        for what, rows in (("read", raw), ("kept", kept), ("quarantined", quarantined))])
+    n = {what: F.max(F.when(F.col("what") == what, F.col("n"))) for what in ("read", "kept", "quarantined")}
+    return sizes.agg(n["read"].alias("rows_read"), (n["read"] - n["kept"] - n["quarantined"]).alias("repeats"),
+                     n["quarantined"].alias("quarantined"), n["kept"].alias("kept")
+                     ).select(F.lit(name).alias("table_name"), "rows_read", "repeats", "quarantined", "kept")
 
 
 def ingest_ledger(ledger, target: str, tables=INGEST_TABLES) -> DataFrame:
@@ -135,22 +133,21 @@ def ingest_ledger(ledger, target: str, tables=INGEST_TABLES) -> DataFrame:
     ``<target>/clean`` opens as a ledger folder for these tables;
     ``<target>/quarantine/<table>.parquet`` holds quarantined rows with their ``reason``.
     Clean tables with a ledger side are partitioned by it, so a report of one side reads only its
-    files. Each table's distinct rows are checkpointed once and both outputs and the counts
-    read from that, so a rerun overwrites everything with the same result.
+    files. Every row is written once, to one of the two, and a rerun overwrites both with the same
+    result. The counts are those of the written tables, so ``target`` must not be a folder that the
+    ledger itself is read from.
     """
-    from ledgerspark.session import shared_dir
-    shared_dir(ledger.spark)
     counts = []
     for name in tables:
         cols = [f.name for f in SCHEMAS[name].fields]
         by = ["side"] if "side" in cols else []
-        flagged = ingest_table(ledger, name).checkpoint(eager=True)
-        clean = flagged.where(F.col("reason").isNull()).select(*cols)
-        clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by) \
-            .parquet(os.path.join(target, "clean", f"{name}.parquet"))
-        quarantined = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
+        flagged = ingest_table(ledger, name)
+        clean, quarantine = (os.path.join(target, kind, f"{name}.parquet") for kind in ("clean", "quarantine"))
+        flagged.where(F.col("reason").isNull()).select(*cols).distinct() \
+            .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(clean)
         # Not partitioned, so that a table without rows still has a file with its columns.
-        quarantined.write.mode("overwrite").parquet(
-            os.path.join(target, "quarantine", f"{name}.parquet"))
-        counts.append(ingest_counts(flagged, name))
+        flagged.where(F.col("reason").isNotNull()).select(*cols, "reason").distinct() \
+            .write.mode("overwrite").parquet(quarantine)
+        stored = ledger.spark.read.schema(SCHEMAS[name])
+        counts.append(ingest_counts(name, ledger.table(name), stored.parquet(clean), stored.parquet(quarantine)))
     return reduce(DataFrame.unionByName, counts)
