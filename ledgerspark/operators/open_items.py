@@ -139,28 +139,15 @@ def _join_by_item(items: DataFrame, sums: DataFrame, value: str) -> DataFrame:
     return items.join(s, cond, "left").drop("_k_side", "_k_kind", "_k_bill", "_k_line")
 
 
-def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
-               kinds=("invoice", "other", "cash", "refund"),
-               bills: DataFrame | None = None) -> DataFrame:
-    """Open items of one or both ledger sides at the cut, for the requested kinds.
-
-    One pipeline for all kinds: the qualifying bills are read and freed of copies once, the
-    settlement log is summed once (:func:`dated_match_sums`), and each further input is one
-    join keyed by item, so a report reads each extract once however many kinds it covers.
-    Invoices expand into their instalments (plan-less invoices drop out); receipts and
-    refunds must pass the ledger start rule and have a line that counts for parties.
+def unsettled_items(ledger, side, heads: DataFrame, kinds=tuple(KIND_RANK)) -> DataFrame:
+    """The items of the bills ``heads`` before any match: what a balance at any date starts from.
 
-    ``bills`` is the (possibly scoped) bill table; pending cash is always judged against the
-    whole ledger. Nothing is merged across kinds, so a bill id may occur under two kinds.
+    Invoices expand into their instalments, whose amounts and due dates they take; plan-less ones
+    drop out. Receipts and refunds must pass the ledger start rule and have a line that counts for
+    parties; ``unapplied`` is what is unmatched of them today. ``kinds`` are those in ``heads``.
     """
-    kinds = [k for k in KIND_RANK if k in kinds]
-    if not kinds:
-        raise ValueError(f"kinds must name at least one of {list(KIND_RANK)}")
-    cash_kinds = [k for k in kinds if k in ("cash", "refund")]
-    bills = ledger.bills if bills is None else bills
     kind = F.col("kind")
-    heads = bills.where(_on_sides(side) & kind.isin(kinds))
-    heads = dated_by(live_bills(heads, include_unapproved), as_of)
+    cash_kinds = [k for k in kinds if k in ("cash", "refund")]
     items = (heads.select("side", "kind", "bill_id", "due_date", "amount", "amount_base",
                           "is_opening", *[c for c in HEADER if c != "due_date"])
              # Copies agree in every column: a distinct row is hashed, not sorted like a first row.
@@ -200,7 +187,7 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
             "side", line_kind.alias("kind"), "bill_id", "line_id",
             F.col("due_date").alias("_line_due"), F.col("amount").alias("_line_amount"),
             F.col("amount_base").alias("_line_base"))
-        only_invoices = kinds == ["invoice"]
+        only_invoices = list(kinds) == ["invoice"]
         items = items.join(lines, ["side", "kind", "bill_id"],
                            "inner" if only_invoices else "left")
         if not only_invoices:
@@ -214,6 +201,33 @@ def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
             .alias("amount_base"))
     else:
         items = items.withColumn("line_id", F.lit(None).cast("bigint"))
+    return items
+
+
+def open_items(ledger, side, as_of: dt.date, include_unapproved: bool = False,
+               kinds=("invoice", "other", "cash", "refund"),
+               bills: DataFrame | None = None) -> DataFrame:
+    """Open items of one or both ledger sides at the cut, for the requested kinds.
+
+    One pipeline for all kinds: the qualifying bills are read and freed of copies once, the
+    settlement log is summed once (:func:`dated_match_sums`), and each further input is one
+    join keyed by item, so a report reads each extract once however many kinds it covers.
+    Invoices expand into their instalments (plan-less invoices drop out); receipts and
+    refunds must pass the ledger start rule and have a line that counts for parties.
+
+    ``bills`` is the (possibly scoped) bill table; pending cash is always judged against the
+    whole ledger. Nothing is merged across kinds, so a bill id may occur under two kinds.
+    """
+    kinds = [k for k in KIND_RANK if k in kinds]
+    if not kinds:
+        raise ValueError(f"kinds must name at least one of {list(KIND_RANK)}")
+    cash_kinds = [k for k in kinds if k in ("cash", "refund")]
+    bills = ledger.bills if bills is None else bills
+    kind = F.col("kind")
+    heads = bills.where(_on_sides(side) & kind.isin(kinds))
+    heads = dated_by(live_bills(heads, include_unapproved), as_of)
+    items = unsettled_items(ledger, side, heads, kinds)
+    is_cash = kind.isin(cash_kinds) if cash_kinds else F.lit(False)
 
     logs = ledger.settlements.where(_on_sides(side) & kind.isin(kinds))
     items = _join_by_item(items, B.dated_match_sums(logs, as_of), "matched")
