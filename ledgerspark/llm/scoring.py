@@ -237,15 +237,6 @@ def _swept(state: pd.DataFrame, totals: pd.DataFrame, bits: int, words: float, w
                   [customers.sum(), parent.sum()])
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` stored. Spark drops shuffle files once the driver collects what refers to them, so
-    this asks it to: else those of all sweeps would pile up."""
-    out = stored(df)
-    del df
-    out.sparkSession.sparkContext._jvm.System.gc()
-    return out
-
-
 def _answers(states: pd.DataFrame, totals: pd.DataFrame, wholes: list[tuple[float, float, float]]) -> pd.DataFrame:
     """What a shard answers each block: how often each pair's word was seen, and the pair's
     probability averaged over samples."""
@@ -322,8 +313,9 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
 
     message = "block long, shard long, message binary"
     blocks = stored(rows.mapInArrow(read, f"{message}, words binary"))
-    gathered = _stored(blocks.mapInArrow(asked, message).groupBy("shard").applyInPandas(
-        lambda frame: _gathered(frame, bits), STATE))
+    folder = job_dir(docs.sparkSession, f"seats-{uuid.uuid4().hex}")
+    gathered = saved_at(blocks.mapInArrow(asked, message).groupBy("shard").applyInPandas(
+        lambda frame: _gathered(frame, bits), STATE), f"{folder}/pairs")
     learned, words, *whole = _whole(gathered) or [0.0] * 4
 
     def together(states: DataFrame, totals: DataFrame):
@@ -333,7 +325,6 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
         return lambda state, totals: _swept(state, totals, bits, words, whole, sweep)
 
     # Only the last state is kept: all of them together would be larger than the texts.
-    folder = job_dir(docs.sparkSession, f"seats-{uuid.uuid4().hex}")
     state, wholes = saved_at(together(gathered, _totals(_parts(gathered))).applyInPandas(
         lambda state, totals: _started(state, totals, bits), STATE), f"{folder}/0"), []
     for sweep in range(SWEEPS):
@@ -345,8 +336,11 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id",
     tables = _parts(gathered).unionByName(_parts(state).withColumn("shard", F.lit(-1).cast("long")))
     both = (gathered.select("shard", "message", F.lit(0).alias("part"))
             .unionByName(state.select("shard", "message", F.lit(1).alias("part"))))
-    answers = together(both, _totals(tables).where("shard >= 0")).applyInPandas(
-        lambda states, totals: _answers(states, totals, wholes[-SAMPLES:]), message)
+    # Stored, so that the shards' pairs and states are gone before texts and answers are shuffled.
+    answers = saved_at(together(both, _totals(tables).where("shard >= 0")).applyInPandas(
+        lambda states, totals: _answers(states, totals, wholes[-SAMPLES:]), message), f"{folder}/answers")
+    for part in ("pairs", SWEEPS):
+        discard(docs.sparkSession, f"{folder}/{part}")
 
     def added(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("shard")
