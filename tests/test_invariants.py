@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import aging as A
+from ledgerspark.operators import credit as credit_check
 from ledgerspark.operators import enrich as E
 from ledgerspark.operators import filters as FL
 from ledgerspark.plans import aging, credit, open_items
@@ -219,6 +220,20 @@ def test_a_busy_party_is_spread_over_tasks(spark, monkeypatch, scope):
     assert len(busy) >= 6 and max(r["count"] for r in busy) < 0.4 * sum(r["count"] for r in busy)
 
 
+LOOKUP_JOBS = {
+    "aging_summary_scoped": aging.aging_summary_scoped,
+}
+
+
+@pytest.mark.parametrize("job", LOOKUP_JOBS)
+def test_lookups_over_the_bound_are_shuffled(spark, monkeypatch, job):
+    """Also when their files are small: their copies would fill the driver and every task."""
+    for module in (FL, credit_check):
+        monkeypatch.setattr(module, "is_small", lambda *_, **__: False)
+    plan = _plan(LOOKUP_JOBS[job](spark, data_dir("odd")))
+    assert "SortMergeJoin [_key" in plan and "BroadcastHashJoin [_key" not in plan
+
+
 def test_summary_shows_chosen_columns(spark, scratch):
     shown = ["party_name", "balance", "band4_interest"]
     report = aging.ar_aging_summary(spark, data_dir("odd"), target=scratch, columns=shown)
