@@ -14,7 +14,7 @@ from ledgerspark.operators import aging as A
 from ledgerspark.operators import credit as credit_check
 from ledgerspark.operators import enrich as E
 from ledgerspark.operators import filters as FL
-from ledgerspark.plans import aging, credit, open_items
+from ledgerspark.plans import aging, credit, enrichment, open_items, scope
 from ledgerspark.sources.ledger import Ledger, load_ledger
 from ledgerspark.sources.schemas import SCHEMAS
 from ledgerspark.spec import AgingSpec, Band
@@ -222,6 +222,7 @@ def test_a_busy_party_is_spread_over_tasks(spark, monkeypatch, scope):
 
 LOOKUP_JOBS = {
     "aging_summary_scoped": aging.aging_summary_scoped,
+    "bills_in_party_range": scope.bills_in_party_range,
     "deliveries_with_contract": credit.deliveries_with_contract,
 }
 
