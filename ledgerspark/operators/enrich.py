@@ -41,7 +41,8 @@ def dimension_sizes(names: DataFrame, locale: int) -> dict:
 
 
 def _sized(lookup: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
+    """``lookup`` marked for broadcast or, beyond the bound, for a shuffle join, whatever Spark estimates."""
+    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup.hint("merge")
 
 
 def names_of(names: DataFrame, dimension: str, locale: int, id_alias: str,

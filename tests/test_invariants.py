@@ -222,6 +222,7 @@ def test_a_busy_party_is_spread_over_tasks(spark, monkeypatch, scope):
 
 LOOKUP_JOBS = {
     "aging_summary_scoped": aging.aging_summary_scoped,
+    "party_enrich": enrichment.party_enrich,
     "bills_in_party_range": scope.bills_in_party_range,
     "deliveries_with_contract": credit.deliveries_with_contract,
 }
@@ -236,6 +237,12 @@ def test_lookups_over_the_bound_are_shuffled(spark, monkeypatch, job):
     assert "SortMergeJoin [_key" in plan and "BroadcastHashJoin [_key" not in plan
 
 
+def test_names_over_the_bound_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(FL, "is_small", lambda *_, **__: False)
+    monkeypatch.setattr(E, "BROADCAST_ROWS", 0)
+    assert "BroadcastHashJoin" not in _plan(enrichment.party_enrich(spark, data_dir("odd")))
+
+
 def test_summary_shows_chosen_columns(spark, scratch):
     shown = ["party_name", "balance", "band4_interest"]
     report = aging.ar_aging_summary(spark, data_dir("odd"), target=scratch, columns=shown)
