@@ -4,7 +4,8 @@ Three numbers that add up to a fourth can only be found by trying pairs. To keep
 distinct balances of a group (one party, currency and organisation) are sorted into blocks and its
 receipts into lots. A task takes a lot and as many blocks as there are debts in a solution, at most
 three, and tries them in memory. Blocks whose balances cannot add up to the lot's amounts never meet,
-and a group of any size is spread over tasks.
+and a group of any size is spread over tasks. The largest debts of a solution are tried first: most
+debts are small, so few can be the largest part of an amount.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerspark.operators.aging import number_rows
 from ledgerspark.session import shared_dir
 
 GROUP = ["party_type", "party_id", "currency_id", "settle_org_id"]
-BLOCK, LOT = 4096, 64  # balances in a block, receipts in a lot
+BLOCK, LOT = 65536, 4096  # balances in a block, receipts in a lot
 SPAN = 10 ** 8  # of money that a block's balances lie in: three of them, in units of 10**-10, fit 64 bits
 UNITS = 10 ** 10
 PAIRS = 1 << 20  # tried at a time
@@ -32,6 +33,38 @@ def _ways(times: np.ndarray, chosen: int) -> np.ndarray:
     return [times, times * (times - 1) // 2, times * (times - 1) * (times - 2) // 6][chosen - 1]
 
 
+def _fitting(total: int, values: list[np.ndarray], same: list[bool]):
+    """Places in the blocks of balances, one from each, that add up to ``total``, some at a time.
+
+    Given the last block's balance, those of the block before it are tried that leave something the
+    first block may hold.
+    """
+    first = values[0]
+    if len(values) == 1:
+        place = np.searchsorted(first, total)
+        yield [np.array([place] if place < len(first) and first[place] == total else [], np.int64)]
+        return
+    middle, rest = values[1], total - (values[2] if len(values) == 3 else np.zeros(1, np.int64))
+    low, high = rest - first[-1], rest - first[0]
+    if same[0]:
+        low = np.maximum(low, rest - rest // 2)
+    if same[1:] == [True]:
+        high = np.minimum(high, values[2])
+    start = np.searchsorted(middle, low)
+    tries = np.maximum(np.searchsorted(middle, high, side="right") - start, 0)
+    upto = np.cumsum(tries)
+    a = 0
+    while a < len(rest) and upto[-1] > (before := upto[a] - tries[a]):
+        b = max(a + 1, int(np.searchsorted(upto, before + PAIRS, side="right")))
+        i = np.repeat(np.arange(a, b), tries[a:b])
+        j = start[i] + np.arange(before, upto[b - 1]) - (upto - tries)[i]
+        wanted = rest[i] - middle[j]
+        k = np.minimum(np.searchsorted(first, wanted), len(first) - 1)
+        found = first[k] == wanted
+        yield [k[found], j[found], i[found]][:len(values)]
+        a = b
+
+
 def solutions(total: int, values: list[np.ndarray], times: list[np.ndarray],
               same: list[bool]) -> tuple[int, list[int]]:
     """How many sets of one debt from each block add up to ``total``, and one set's places in the blocks.
@@ -40,24 +73,8 @@ def solutions(total: int, values: list[np.ndarray], times: list[np.ndarray],
     the first whether it is the block before it; then balances are taken in order, so that no set is
     counted twice.
     """
-    last, count, example = values[-1], 0, []
-    if len(values) == 1:
-        firsts = [(np.zeros((1, 1), np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    elif len(values) == 2:
-        firsts = [(values[0][None, :], np.zeros(1, np.int64), np.arange(len(values[0])))]
-    else:
-        rows = max(1, PAIRS // len(values[1]))
-        firsts = [(values[0][a:a + rows, None] + values[1][None, :], np.arange(a, min(a + rows, len(values[0]))),
-                   np.arange(len(values[1]))) for a in range(0, len(values[0]), rows)]
-    for sums, i, j in firsts:
-        wanted = total - sums
-        k = np.minimum(np.searchsorted(last, wanted), len(last) - 1)
-        row, column = np.nonzero(last[k] == wanted)
-        places = [i[row], j[column], k[row, column]][3 - len(values):]
-        for n, together in enumerate(same):
-            if together:
-                kept = places[n] <= places[n + 1]
-                places = [p[kept] for p in places]
+    count, example = 0, []
+    for places in _fitting(total, values, same):
         ways = np.ones(len(places[0]), np.int64)
         equal = [together & (a == b) for together, a, b in zip(same, places, places[1:])]
         for n, own in enumerate(places):  # runs of one balance are chosen from the debts that have it
@@ -101,6 +118,8 @@ def _solved(lots: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
         "receipts", *[F.col(f"number{i}.base").alias(f"base{i}") for i in range(size)],
         *[(F.col(f"number{i - 1}") == F.col(f"number{i}")).alias(f"same{i}") for i in range(1, size)],
         *[F.col(f"{c}{i}") for c in ("values", "times") for i in range(size)])
+    # The joins leave a group in one task. A fixed number of tasks, as the rows are few but long to try.
+    rows = rows.repartition(int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def tried(batches):
         for batch in batches:

@@ -122,6 +122,21 @@ def test_equal_balances_are_different_debts():
             assert not count or sum(values[places]) == total
 
 
+def test_few_debts_are_tried_for_a_large_receipt(monkeypatch):
+    """Only the largest can be most of it, so not every pair of thousands is looked at."""
+    search, searched = np.searchsorted, []
+
+    def counted(values, wanted, **kw):
+        searched.append(np.size(wanted))
+        return search(values, wanted, **kw)
+
+    monkeypatch.setattr(np, "searchsorted", counted)
+    values = np.append(np.arange(1, 3001), [50_000, 60_000])
+    count, places = matching.solutions(65_999, [values] * 3, [np.ones(3002, np.int64)] * 3, [True, True])
+    assert count == 1 and list(values[places]) == [2999, 3000, 60_000]
+    assert sum(searched) < 10_000
+
+
 def test_circles_cancel():
     rng = random.Random(5)
     for _ in range(200):
