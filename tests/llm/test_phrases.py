@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from ledgerspark.llm import counting_filters as filters
 from ledgerspark.llm import phrases, queries
+from ledgerspark.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, words int, `A` string"
 
@@ -102,3 +104,17 @@ def test_filters_lose_nothing(bits):
         for phrase, times in want.items():
             short[phrase[:-1]] -= times
         assert not any(short.values())
+
+
+def test_words_of_texts_are_gone_before_phrases_are_counted(spark, monkeypatch):
+    tables = lambda: {done.parent for done in Path(shared_dir(spark).removeprefix("file:")).rglob("_SUCCESS")}
+    before, columns, count = tables(), [], phrases.count_phrases
+
+    def counted(*args):
+        columns.extend(set(spark.read.parquet(str(t)).columns) for t in tables() - before)
+        return count(*args)
+
+    monkeypatch.setattr(phrases, "count_phrases", counted)
+    docs = spark.createDataFrame([("one two three", "en")] * 120, "text string, lang string")
+    assert [(r.phrase, r.a) for r in phrases.mine_phrases(docs).collect()] == [("one two three", 120)]
+    assert columns and not any("words" in c for c in columns)
