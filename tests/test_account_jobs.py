@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import credit, duplicates, forecasts, matching, netting
 from ledgerspark.plans import daily, streams, views
@@ -85,6 +86,31 @@ def test_duplicate_invoices(spark):
         duplicates.duplicate_invoices(bills, D(1))
 
 
+def test_odd_invoices_have_duplicates_only_where_known(spark):
+    """Rows without a party, id or number meet none; an id with two numbers is compared under both."""
+    rows = [(1, 7, "X100"), (2, 7, "X101"), (2, 7, "Y555"), (3, 7, "Y55"), (4, None, "X100"), (5, None, "X100"),
+            (None, 7, "X100"), (6, 7, None), (8, 7, None), (9, 7, ""), (10, 7, " "), (11, 7, "ZZZZ")]
+    bills = frame(spark, "bills", [{"bill_id": i, "party_id": p, "bill_no": n} for i, p, n in rows], amount=D(50),
+                  side="AR", kind="invoice", cancel_status="A", party_type="BD_Customer", currency_id=1, bill_date=day(1, 1))
+    got = {(r.bill_id, r.other_bill_id, r.bill_no, r.other_bill_no) for r in duplicates.duplicate_invoices(bills).collect()}
+    assert got == {(1, 2, "X100", "X101"), (2, 3, "Y555", "Y55"), (9, 10, "", " ")}
+    assert duplicates.duplicate_invoices(bills.where("false")).count() == 0
+
+
+def test_only_invoices_in_company_are_shuffled_whole(spark):
+    """Of many unlike invoices and two alike, only the two go through the join by number."""
+    bills = frame(spark, "bills", [{"bill_id": i, "bill_no": f"{i * 1111}", "amount": D(2) ** (i % 40)} for i in range(1, 10)]
+                  + [{"bill_id": 20, "bill_no": "A-17", "amount": D(100)}, {"bill_id": 21, "bill_no": "A-71", "amount": D(104)}],
+                  side="AR", kind="invoice", cancel_status="A", party_type="BD_Customer", party_id=1, currency_id=1, bill_date=day(1, 1))
+    steps = F.log(F.col("amount").cast("double")) / 0.05
+    assert [r.bill_id for r in duplicates.in_company(bills.withColumn("number", F.col("bill_no")), steps).orderBy("bill_id").collect()] == [20, 21]
+    found = duplicates.duplicate_invoices(bills)
+    assert [(r.bill_id, r.other_bill_id) for r in found.collect()] == [(20, 21)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "BroadcastExchange" not in plan
+    assert plan.count("ReusedExchange") == 2  # the invoices, and those in company for the other side of the join
+
+
 @pytest.mark.parametrize("block, lot", [(matching.BLOCK, matching.LOT), (3, 2)])
 def test_exact_matches(spark, monkeypatch, block, lot):
     """Also where a group has more balances than a task takes."""
