@@ -2,8 +2,9 @@
 
 A day's state has one row per item: whose it is, when it is due and what it stood at. From there the
 following days need only bills and matches dated after it, so a history is extended without reading
-what went into it before. Each item gives spans of days with one balance and one band; a span adds its
-balance on its first day and takes it away after its last, and the sums of these steps are the changes.
+what went into it before. Each item gives spans of days with one balance and one band. A balance is added
+on its first day, moved on in one step when the item enters the next band, and taken away after its last.
+Steps are summed per account, day and kind of step, and only running sums have a column for every band.
 """
 
 from __future__ import annotations
@@ -108,19 +109,27 @@ def advance(ledger, state: DataFrame | None, after: dt.date | None, first: dt.da
     due = F.col("header.due")
     spans = band_spans(due, F.greatest("day", "header.since", low), F.least(F.coalesce(F.col("next") - 1, high), high),
                        lambda days: due + days + 1, bands)
-    runs = (runs.select("side", "header.*", "balance", F.explode(spans).alias("s")).where("s.a <= s.b")
-            .select(*ACCOUNT, "s.band", F.explode(F.array(
-                F.struct(F.col("s.a").alias("day"), money("balance").alias("step")),
-                F.struct((F.col("s.b") + 1).alias("day"), money(-F.col("balance")).alias("step")))).alias("e"))
-            .select(*ACCOUNT, "band", "e.*").where(F.col("day") <= high))
+    # A span begins with a new balance, or as the item moves on from the band before; the last one ends with the balance.
+    runs = (runs.select("side", "header.*", "balance", F.filter(spans, lambda s: s["a"] <= s["b"]).alias("spans"))
+            .select(*ACCOUNT, "balance", F.size("spans").alias("count"), F.posexplode("spans").alias("i", "s")))
+    begins = F.struct(F.col("s.a").alias("day"), (F.col("i") > 0).alias("moved"), F.col("balance").alias("step"))
+    ends = F.struct((F.col("s.b") + 1).alias("day"), F.lit(False).alias("moved"), money(-F.col("balance")).alias("step"))
+    steps = (runs.select(*ACCOUNT, "s.band", F.explode(
+                F.when(F.col("i") == F.col("count") - 1, F.array(begins, ends)).otherwise(F.array(begins))).alias("e"))
+             .select(*ACCOUNT, "band", "e.*").where(F.col("day") <= high)
+             .groupBy(*ACCOUNT, "day", "band", "moved").agg(money(F.sum("step")).alias("step")).where("step <> 0"))
     names = [*[f"band{i}_balance" for i in range(1, len(validate_bands(bands)) + 1)], "undated_balance"]
     inside = [*[F.col("band") == i for i in range(1, len(names))], F.col("band").isNull()]
-    steps = runs.groupBy(*ACCOUNT, "day").agg(*[
-        zero_if_null(money(F.sum(F.when(hit, F.col("step"))))).alias(name) for name, hit in zip(names, inside)])
-    so_far = Window.partitionBy(*ACCOUNT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    changed = reduce(Column.__or__, [F.col(name) != 0 for name in names])
-    levels = steps.select(*ACCOUNT, "day", changed.alias("changed"), *[money(F.sum(n).over(so_far)).alias(n) for n in names])
-    levels = levels.where("changed" if after is None else F.col("changed") & (F.col("day") > low))
+    by_day = Window.partitionBy(*ACCOUNT).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # What moves into a band leaves the one before it.
+    levels = steps.select(*ACCOUNT, "day", F.lead("day").over(by_day).alias("next"), *[
+        F.sum(F.when(hit, F.col("step")).when(F.col("moved") & left, -F.col("step"))).over(so_far).alias(name)
+        for name, hit, left in zip(names, inside, [*inside[1:], F.lit(False)])])
+    # The last row of a day has all of its steps.
+    levels = levels.where("next is null or next > day").select(*ACCOUNT, "day", *[zero_if_null(money(n)).alias(n) for n in names])
+    changed = reduce(Column.__or__, [F.col(n) != F.lag(n, 1, 0).over(by_day) for n in names])
+    levels = levels.withColumn("changed", changed).where("changed" if after is None else F.col("changed") & (F.col("day") > low))
 
     # Matches can be dated before their debt's bill; those of cash are part of what is unapplied.
     state = (rows.groupBy(*ITEM_KEY).agg(money(F.sum("amount")).alias("amount"), F.max("header").alias("header"))

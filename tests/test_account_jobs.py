@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import credit, duplicates, forecasts, matching, netting
+from ledgerspark.operators import credit, daily_aging, duplicates, forecasts, matching, netting
 from ledgerspark.plans import daily, streams, views
 from ledgerspark.sources.ledger import Ledger
+from ledgerspark.spec import Band
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.test_streams import land_in_pieces
@@ -43,6 +44,39 @@ def test_extending_reads_no_earlier_bills(spark, scratch):
     assert_same_rows(later, folder, daily.AGING_DAILY_CHANGES_SQL)
 
 
+@pytest.mark.parametrize("last_upper", [None, 90])
+def test_a_day_that_evens_out_is_no_change(spark, last_upper):
+    """100 grow older than 30 days as 100 of that age are paid and 100 are billed: the bands stay as they were."""
+    start = dt.date(2021, 1, 1)
+    # Items by the day of their bill, which is that they are due on too, with the day on which each is paid.
+    items = [(0, None), (-20, 31), (31, None), (None, 40)]
+    at = lambda n: dt.datetime.combine(start, dt.time()) + dt.timedelta(n)
+    same = dict(side="AR", kind="other")
+    bills = frame(spark, "bills", [
+        {"bill_id": i, "bill_date": at(n or 0), "due_date": None if n is None else at(n)} for i, (n, _) in enumerate(items)],
+        amount=D(100), party_type="BD_Customer", party_id=1, currency_id=1, doc_status="C", cancel_status="A", **same)
+    matches = frame(spark, "settlements", [
+        {"match_id": i, "bill_id": i, "report_date": at(n), "source_date": at(n)} for i, (_, n) in enumerate(items) if n],
+        amount=D(100), log_side="AR", **same)
+    ledger = Ledger.from_frames(spark, {"bills": bills, "settlements": matches})
+    bands = [Band("new", 30), Band("late", 60), Band("old", last_upper)]
+    changes, _ = daily_aging.advance(ledger, None, None, start - dt.timedelta(30), start + dt.timedelta(200), bands)
+    got = {(r.changed_on - start).days: [int(v) for v in r[5:]] for r in changes.collect()}
+
+    want, before = {}, [0, 0, 0, 0]
+    for today in range(-30, 201):
+        sums = [0, 0, 0, 0]
+        for born, paid in items:
+            if today >= (born or 0) and (paid is None or today < paid):
+                age = None if born is None else today - born
+                sums[3 if age is None or last_upper and age > 90 else 0 if age <= 30 else 1 if age <= 60 else 2] += 100
+        if sums != before:
+            want[today] = before = sums
+    assert got == want and 31 not in got and len(got) > 5
+    # One sum per step, however many bands there are: wider rows fill a task's memory sooner.
+    assert changes._jdf.queryExecution().sparkPlan().toString().count("partial_sum(") == 1
+
+
 def test_credit_check_history(spark):
     contracts = frame(spark, "contracts", [{"contract_id": 1, "cap": D(100)}, {"contract_id": 2},
                                            {"contract_id": 3, "cap": D(1), "credit_flag": "0"}])
